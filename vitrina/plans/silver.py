@@ -24,6 +24,7 @@ from vitrina.functions.json import parse_payload
 from vitrina.functions.scalar import breadcrumb_levels, discount_pct
 from vitrina.functions.text import href_product_id, join_list, normalize_whitespace
 from vitrina.operators.basic import bronze_valid, bronze_with_payload, typed
+from vitrina.plans import sqltext
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.nested import spec_map, star_counts
 from vitrina.session import dataset_path
@@ -327,3 +328,201 @@ def silver_enriched_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "reviews_enriched": _write_enriched(spark, reviews_enriched(b), "reviews_enriched"),
     }
     return layer_row_counts(written)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SILVER_PRODUCT_SQL = f"""
+WITH v AS (
+  SELECT commodity_id, {sqltext.payload()} AS j FROM bronze_raw_responses
+  WHERE endpoint = 'productDetail' AND http_status = 200 AND raw_response IS NOT NULL)
+SELECT commodity_id AS product_id,
+  j->>'$.data.name' AS name, j->>'$.data.code' AS code,
+  {sqltext.as_decimal("j->>'$.data.gaPrice'")} AS price,
+  {sqltext.as_decimal("j->>'$.data.cpriceNoCurrency'")} AS original_price,
+  j->>'$.data.categoryName' AS category, j->>'$.data.gaCategory' AS parent_category,
+  {sqltext.as_double("j->>'$.data.rating'")} AS rating,
+  {sqltext.as_int("j->>'$.data.sales'")} AS sales,
+  j->>'$.data.warranty' AS warranty,
+  {sqltext.as_bool("j->>'$.data.is_in_stock'")} AS in_stock,
+  j->>'$.data.avail' AS availability, j->>'$.data.spec' AS spec_summary, j->>'$.data.eshop' AS eshop,
+  {sqltext.as_int("j->>'$.data.producerId'")} AS producer_id,
+  {sqltext.as_int("j->>'$.data.categoryId'")} AS category_id,
+  j->>'$.data.breadcrumb[0].category.name' AS breadcrumb_section,
+  j->>'$.data.breadcrumb[1].category.name' AS breadcrumb_category,
+  j->>'$.data.breadcrumb[2].category.name' AS breadcrumb_subcategory
+FROM v
+"""
+
+SILVER_REVIEW_STATS_SQL = f"""
+WITH v AS (
+  SELECT commodity_id, {sqltext.payload()} AS j FROM bronze_raw_responses
+  WHERE endpoint = 'reviewStats' AND http_status = 200 AND raw_response IS NOT NULL)
+SELECT commodity_id AS product_id, j->>'$.name' AS name,
+  {sqltext.as_double("j->>'$.ratingAverage'")} AS avg_rating,
+  {sqltext.as_int("j->>'$.ratingCount'")} AS rating_count,
+  {sqltext.as_int("j->>'$.reviewCount'")} AS review_count,
+  {sqltext.as_double("j->>'$.recommendationRate'")} AS recommendation_rate,
+  j->>'$.purchaseCountFormatted' AS purchase_count_text,
+  {sqltext.as_double("j->>'$.complaint.rate'")} AS complaint_rate,
+  j->>'$.complaint.description' AS complaint_description
+FROM v
+"""
+
+_REVIEW_ELEMENTS = f"""
+  SELECT b.commodity_id, b.scraped_at, b.id, b.batch_id, b.source_url, b.http_status, e.pos, e.r,
+         {sqltext.href_id("b.j->>'$.self.href'")} AS href_product_id
+  FROM (SELECT *, {sqltext.payload()} AS j FROM bronze_raw_responses
+        WHERE endpoint = 'reviews' AND raw_response IS NOT NULL) b,
+  LATERAL (SELECT generate_subscripts(arr, 1) - 1 AS pos, unnest(arr) AS r
+           FROM (SELECT CASE WHEN json_type(b.j->'$.value') = 'ARRAY'
+                             THEN from_json(b.j->'$.value', '["json"]') END AS arr)) e
+"""
+
+
+def _text_list(expr: str) -> str:
+    return (f"(CASE WHEN json_type({expr}) = 'ARRAY' THEN "
+            f"list_transform(from_json({expr}, '[\"json\"]'), lambda x: x->>'$') END)")
+
+
+SILVER_REVIEW_SQL = f"""
+WITH e AS ({_REVIEW_ELEMENTS})
+SELECT commodity_id AS product_id, r->>'$.name' AS author,
+  {sqltext.as_double("r->>'$.rating'")} AS rating, r->>'$.description' AS review_text,
+  r->>'$.reviewDate' AS review_date,
+  {_text_list("r->'$.positives'")} AS pros, {_text_list("r->'$.negatives'")} AS cons,
+  {sqltext.as_int("r->>'$.likeCount'")} AS like_count,
+  {sqltext.as_bool("r->>'$.isTranslated'")} AS is_translated,
+  r->>'$.commodityName' AS product_name
+FROM e WHERE http_status = 200
+"""
+
+SILVER_FLAT_LAYER_SQL = f"""
+SELECT 'silver_product' AS table_name, (SELECT count(*) FROM ({SILVER_PRODUCT_SQL})) AS row_count
+UNION ALL SELECT 'silver_review_stats', (SELECT count(*) FROM ({SILVER_REVIEW_STATS_SQL}))
+UNION ALL SELECT 'silver_review', (SELECT count(*) FROM ({SILVER_REVIEW_SQL}))
+"""
+
+_LATEST_DETAIL = f"""
+  SELECT * FROM (
+    SELECT {sqltext.as_int("j->>'$.data.id'")} AS product_id, j, scraped_at, id,
+           row_number() OVER (PARTITION BY {sqltext.as_int("j->>'$.data.id'")} ORDER BY scraped_at DESC, id DESC) AS rn
+    FROM (SELECT *, {sqltext.payload()} AS j FROM bronze_raw_responses
+          WHERE endpoint = 'productDetail' AND raw_response IS NOT NULL))
+  WHERE rn = 1 AND product_id IS NOT NULL
+"""
+
+PRODUCTS_ENRICHED_SQL = f"""
+WITH d AS ({_LATEST_DETAIL}),
+params AS (
+  SELECT d.product_id, g.gpos, p.ppos, p.prm->>'$.name' AS name, p.prm->>'$.values[0].desc' AS value
+  FROM d,
+  LATERAL (SELECT generate_subscripts(ga, 1) AS gpos, unnest(ga) AS grp
+           FROM (SELECT CASE WHEN json_type(d.j->'$.data.parameterGroups') = 'ARRAY'
+                             THEN from_json(d.j->'$.data.parameterGroups', '["json"]') END AS ga)) g,
+  LATERAL (SELECT generate_subscripts(pa, 1) AS ppos, unnest(pa) AS prm
+           FROM (SELECT CASE WHEN json_type(g.grp->'$.params') = 'ARRAY'
+                             THEN from_json(g.grp->'$.params', '["json"]') END AS pa)) p
+),
+firsts AS (
+  SELECT product_id, name, arg_min(value, gpos * 1000000 + ppos) AS value
+  FROM params WHERE name IS NOT NULL AND value IS NOT NULL GROUP BY product_id, name
+),
+specs AS (SELECT product_id, map_from_entries(list(struct_pack(k := name, v := value))) AS specs
+          FROM firsts GROUP BY product_id)
+SELECT d.product_id, j->>'$.data.name' AS name, j->>'$.data.code' AS code,
+  j->>'$.data.catalog_number' AS catalog_number,
+  {sqltext.as_double("j->>'$.data.gaPrice'")} AS price,
+  {sqltext.as_double("j->>'$.data.cpriceNoCurrency'")} AS original_price,
+  {sqltext.as_int("j->>'$.data.categoryId'")} AS category_id,
+  j->>'$.data.categoryName' AS category, j->>'$.data.gaCategory' AS parent_category,
+  {sqltext.as_double("j->>'$.data.rating'")} AS rating,
+  {sqltext.as_int("j->>'$.data.ratingCount'")} AS rating_count,
+  {sqltext.as_int("j->>'$.data.sales'")} AS sales,
+  j->>'$.data.warranty' AS warranty,
+  {sqltext.as_bool("j->>'$.data.is_in_stock'")} AS is_in_stock,
+  j->>'$.data.avail' AS availability_text, j->>'$.data.spec' AS spec_summary,
+  j->>'$.data.eshop' AS eshop, {sqltext.as_int("j->>'$.data.producerId'")} AS producer_id,
+  CASE WHEN original_price > 0 THEN (original_price - price) / original_price * 100 END AS discount_pct,
+  j->>'$.data.breadcrumb[0].category.name' AS breadcrumb_section,
+  j->>'$.data.breadcrumb[1].category.name' AS breadcrumb_category,
+  j->>'$.data.breadcrumb[2].category.name' AS breadcrumb_subcategory,
+  specs.specs
+FROM d LEFT JOIN specs USING (product_id)
+"""
+
+SPEC_ROWS_SQL = f"""
+WITH d AS ({_LATEST_DETAIL})
+SELECT d.product_id, CAST(g.gpos - 1 AS INTEGER) AS group_pos, CAST(p.ppos - 1 AS INTEGER) AS param_pos,
+  p.prm->>'$.name' AS param_name, p.prm->>'$.values[0].desc' AS param_value
+FROM d,
+LATERAL (SELECT generate_subscripts(ga, 1) AS gpos, unnest(ga) AS grp
+         FROM (SELECT CASE WHEN json_type(d.j->'$.data.parameterGroups') = 'ARRAY'
+                           THEN from_json(d.j->'$.data.parameterGroups', '["json"]') END AS ga)) g,
+LATERAL (SELECT generate_subscripts(pa, 1) AS ppos, unnest(pa) AS prm
+         FROM (SELECT CASE WHEN json_type(g.grp->'$.params') = 'ARRAY'
+                           THEN from_json(g.grp->'$.params', '["json"]') END AS pa)) p
+WHERE p.prm->>'$.name' IS NOT NULL AND p.prm->>'$.values[0].desc' IS NOT NULL
+"""
+
+REVIEW_STATS_ENRICHED_SQL = f"""
+WITH s AS (
+  SELECT * FROM (
+    SELECT {sqltext.href_id("j->>'$.self.href'")} AS product_id, j,
+           row_number() OVER (PARTITION BY {sqltext.href_id("j->>'$.self.href'")} ORDER BY scraped_at DESC, id DESC) AS rn
+    FROM (SELECT *, {sqltext.payload()} AS j FROM bronze_raw_responses
+          WHERE endpoint = 'reviewStats' AND raw_response IS NOT NULL))
+  WHERE rn = 1 AND product_id IS NOT NULL),
+stars AS (
+  SELECT s.product_id, {sqltext.as_int("x->>'$.value'")} AS star, {sqltext.as_bigint("x->>'$.count'")} AS cnt
+  FROM s, LATERAL (SELECT unnest(CASE WHEN json_type(s.j->'$.ratings') = 'ARRAY'
+                                      THEN from_json(s.j->'$.ratings', '["json"]') END) AS x)),
+star_sums AS (
+  SELECT product_id,
+    sum(cnt) FILTER (WHERE star = 1) AS stars_1, sum(cnt) FILTER (WHERE star = 2) AS stars_2,
+    sum(cnt) FILTER (WHERE star = 3) AS stars_3, sum(cnt) FILTER (WHERE star = 4) AS stars_4,
+    sum(cnt) FILTER (WHERE star = 5) AS stars_5
+  FROM stars GROUP BY product_id)
+SELECT s.product_id, j->>'$.name' AS name,
+  {sqltext.as_double("j->>'$.ratingAverage'")} AS avg_rating,
+  {sqltext.as_int("j->>'$.ratingCount'")} AS rating_count,
+  {sqltext.as_int("j->>'$.reviewCount'")} AS review_count,
+  {sqltext.as_double("j->>'$.recommendationRate'")} AS recommendation_rate,
+  j->>'$.purchaseCountFormatted' AS purchase_count_text,
+  {sqltext.as_bool("j->>'$.showPurchaseCount'")} AS showPurchaseCount,
+  {sqltext.as_double("j->>'$.complaint.rate'")} AS complaint_rate,
+  j->>'$.complaint.description' AS complaint_description,
+  CAST(stars_1 AS BIGINT) AS stars_1, CAST(stars_2 AS BIGINT) AS stars_2, CAST(stars_3 AS BIGINT) AS stars_3,
+  CAST(stars_4 AS BIGINT) AS stars_4, CAST(stars_5 AS BIGINT) AS stars_5
+FROM s LEFT JOIN star_sums USING (product_id)
+"""
+
+REVIEWS_ENRICHED_SQL = f"""
+WITH e AS ({_REVIEW_ELEMENTS}),
+k AS (
+  SELECT href_product_id AS product_id, r, r->>'$.name' AS author, r->>'$.reviewDate' AS review_date, r->>'$.commodityName' AS product_name,
+         row_number() OVER (PARTITION BY r->>'$.name', r->>'$.reviewDate', r->>'$.commodityName'
+                            ORDER BY scraped_at DESC, id DESC, pos DESC) AS rn
+  FROM e)
+SELECT product_id, author, {sqltext.as_double("r->>'$.rating'")} AS rating,
+  trim(regexp_replace(r->>'$.description', '[ \\t\\n\\r\\f\\v]+', ' ', 'g'), ' ') AS review_text,
+  coalesce(array_to_string(list_filter({_text_list("r->'$.positives'")}, lambda x: x IS NOT NULL), '; '), '') AS pros,
+  coalesce(array_to_string(list_filter({_text_list("r->'$.negatives'")}, lambda x: x IS NOT NULL), '; '), '') AS cons,
+  review_date, {sqltext.as_int("r->>'$.likeCount'")} AS like_count,
+  {sqltext.as_bool("r->>'$.isTranslated'")} AS is_translated, product_name
+FROM k WHERE rn = 1
+"""
+
+LATEST_VALID_RESPONSES_SQL = """
+SELECT id, commodity_id, source_url, endpoint, request_params, http_status, raw_response, scraped_at, batch_id
+FROM (SELECT *, row_number() OVER (PARTITION BY commodity_id, endpoint ORDER BY scraped_at DESC, id DESC) AS rn
+      FROM bronze_raw_responses
+      WHERE endpoint IN ('productDetail', 'reviewStats') AND http_status = 200 AND raw_response IS NOT NULL)
+WHERE rn = 1
+"""
+
+SILVER_ENRICHED_LAYER_SQL = f"""
+SELECT 'products_enriched' AS table_name, (SELECT count(*) FROM ({PRODUCTS_ENRICHED_SQL})) AS row_count
+UNION ALL SELECT 'review_stats_enriched', (SELECT count(*) FROM ({REVIEW_STATS_ENRICHED_SQL}))
+UNION ALL SELECT 'reviews_enriched', (SELECT count(*) FROM ({REVIEWS_ENRICHED_SQL}))
+"""
