@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from vitrina.plans import silver
+from vitrina.plans import gold, profile, silver
 
 CASES = {
     "silver_product": (silver.silver_product_job, silver.SILVER_PRODUCT_SQL),
@@ -18,6 +18,18 @@ CASES = {
     "spec_rows": (silver.spec_rows_job, silver.SPEC_ROWS_SQL),
     "latest_valid_responses": (silver.latest_valid_responses_job, silver.LATEST_VALID_RESPONSES_SQL),
     "silver_enriched_layer": (silver.silver_enriched_layer_job, silver.SILVER_ENRICHED_LAYER_SQL),
+    "gold_price_features": (gold.gold_price_features_job, gold.GOLD_PRICE_FEATURES_SQL),
+    "gold_price_features_latest": (gold.gold_price_features_latest_job, gold.GOLD_PRICE_FEATURES_LATEST_SQL),
+    "table_profile": (profile.table_profile_job, profile.TABLE_PROFILE_SQL),
+    "null_summary": (profile.null_summary_job, profile.NULL_SUMMARY_SQL),
+    "price_describe": (profile.price_describe_job, profile.PRICE_DESCRIBE_SQL),
+    "price_histogram": (profile.price_histogram_job, profile.PRICE_HISTOGRAM_SQL),
+    "log_price_histogram": (profile.log_price_histogram_job, profile.LOG_PRICE_HISTOGRAM_SQL),
+    "feature_correlations": (profile.feature_correlations_job, profile.FEATURE_CORRELATIONS_SQL),
+    "price_by_section": (profile.price_by_section_job, profile.PRICE_BY_SECTION_SQL),
+    "price_by_eshop": (profile.price_by_eshop_job, profile.PRICE_BY_ESHOP_SQL),
+    "price_box_by_rating": (profile.price_box_by_rating_job, profile.PRICE_BOX_BY_RATING_SQL),
+    "top_warranties": (profile.top_warranties_job, profile.TOP_WARRANTIES_SQL),
 }
 
 

@@ -16,10 +16,15 @@ from vitrina.operators.basic import bronze_valid, left_enrich, priced_products
 from vitrina.operators.dedup import latest_by_key
 from vitrina.plans.silver import (
     LATEST,
+    SILVER_PRODUCT_SQL,
+    SILVER_REVIEW_STATS_SQL,
+    flat_product_sql,
+    flat_stats_sql,
     flatten_products,
     flatten_stats,
     silver_product,
     silver_review_stats,
+    valid_rows_sql,
     write_flat_table,
 )
 from vitrina.session import dataset_path
@@ -78,7 +83,28 @@ def gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_price_features_job(spark, data_dir)
 
 
-__all__ = [
-    "GOLD_COLUMNS", "gold_csv_load_job", "gold_price_features", "gold_price_features_job",
-    "gold_price_features_latest", "gold_price_features_latest_job", "gold_table",
-]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_GOLD_SELECT = """
+SELECT p.product_id, p.price, p.name, p.breadcrumb_section, p.breadcrumb_category, p.breadcrumb_subcategory,
+  p.producer_id, p.eshop, p.sales, p.warranty, p.spec_summary, p.rating, p.in_stock,
+  s.review_count, s.avg_rating, s.recommendation_rate, s.complaint_rate
+FROM p LEFT JOIN s ON p.product_id = s.product_id
+WHERE p.price > 0 AND p.breadcrumb_section IS NOT NULL
+"""
+
+GOLD_PRICE_FEATURES_SQL = f"WITH p AS ({SILVER_PRODUCT_SQL}), s AS ({SILVER_REVIEW_STATS_SQL}) {_GOLD_SELECT}"
+
+
+def _latest_valid_sql(endpoint: str) -> str:
+    return f"""SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY commodity_id ORDER BY scraped_at DESC, id DESC) AS _rn
+  FROM ({valid_rows_sql(endpoint)})) WHERE _rn = 1"""
+
+
+GOLD_PRICE_FEATURES_LATEST_SQL = (
+    f"WITH p AS ({flat_product_sql(_latest_valid_sql('productDetail'))}), "
+    f"s AS ({flat_stats_sql(_latest_valid_sql('reviewStats'))}) {_GOLD_SELECT}"
+)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.scalar import rating_bucket
 from vitrina.operators import stats
-from vitrina.plans.gold import gold_table
+from vitrina.plans.gold import GOLD_PRICE_FEATURES_SQL, gold_table
 from vitrina.plans.silver import products_enriched, silver_review
 from vitrina.sources import tables
 
@@ -180,3 +180,90 @@ def approx_price_quantiles_by_section_job(spark: SparkSession, data_dir: str) ->
 def approx_distinct_reviewers_by_section_job(spark: SparkSession, data_dir: str) -> DataFrame:
     b = tables.bronze(spark, data_dir)
     return approx_distinct_reviewers_by_section(silver_review(b), products_enriched(b))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_G = f"WITH g AS ({GOLD_PRICE_FEATURES_SQL})"
+_GOLD_TYPES = [
+    ("product_id", "int"), ("price", "decimal(18,4)"), ("name", "string"), ("breadcrumb_section", "string"),
+    ("breadcrumb_category", "string"), ("breadcrumb_subcategory", "string"), ("producer_id", "int"),
+    ("eshop", "string"), ("sales", "int"), ("warranty", "string"), ("spec_summary", "string"),
+    ("rating", "double"), ("in_stock", "boolean"), ("review_count", "int"), ("avg_rating", "double"),
+    ("recommendation_rate", "double"), ("complaint_rate", "double"),
+]
+
+TABLE_PROFILE_SQL = _G + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS dtype, count({c}) AS non_null, count(*) AS row_count FROM g"
+    for c, t in _GOLD_TYPES
+)
+
+_NULLS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "") + ") AS nulls FROM g"
+    for c, t in _GOLD_TYPES
+)
+NULL_SUMMARY_SQL = (
+    f"{_G}, n AS ({_NULLS}) SELECT CAST(row_number() OVER (ORDER BY nulls DESC, column_name) AS INTEGER) "
+    "AS position, column_name, nulls FROM n"
+)
+
+PRICE_DESCRIBE_SQL = f"""{_G}, v AS (SELECT CAST(price AS DOUBLE) AS x FROM g WHERE price IS NOT NULL)
+SELECT count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max FROM v"""
+
+
+def _histogram_sql(values: str) -> str:
+    return f"""{_G}, v AS ({values}),
+e AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo0,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi0 FROM v),
+w AS (SELECT lo0, (hi0 - lo0) / 50.0 AS width FROM e),
+c AS (SELECT CAST(least(floor((x - lo0) / width) + 1, 50) AS INTEGER) AS bin, count(*) AS n FROM v, w GROUP BY 1),
+b AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51))
+SELECT b.bin, lo0 + (b.bin - 1) * width AS lo, lo0 + b.bin * width AS hi, coalesce(c.n, 0) AS n
+FROM b CROSS JOIN w LEFT JOIN c ON b.bin = c.bin"""
+
+
+PRICE_HISTOGRAM_SQL = _histogram_sql("SELECT CAST(price AS DOUBLE) AS x FROM g WHERE price IS NOT NULL")
+LOG_PRICE_HISTOGRAM_SQL = _histogram_sql("SELECT log10(CAST(price AS DOUBLE)) AS x FROM g WHERE price > 0")
+
+
+def _corr_select(a: str, b: str) -> str:
+    n, sxx, syy = f"regr_count(y_{b}, x_{a})", f"regr_sxx(y_{b}, x_{a})", f"regr_syy(y_{b}, x_{a})"
+    value = "1.0" if a == b else f"regr_sxy(y_{b}, x_{a}) / sqrt({sxx} * {syy})"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN {n} >= 2 AND {sxx} > 0 AND {syy} > 0 "
+            f"THEN {value} END AS corr FROM v")
+
+
+_CORR_COLS = ", ".join(f"CAST({c} AS DOUBLE) AS x_{c}, CAST({c} AS DOUBLE) AS y_{c}" for c in NUMERIC_FEATURES)
+FEATURE_CORRELATIONS_SQL = f"{_G}, v AS (SELECT {_CORR_COLS} FROM g) " + " UNION ALL ".join(
+    _corr_select(a, b) for a in NUMERIC_FEATURES for b in NUMERIC_FEATURES
+)
+
+PRICE_BY_SECTION_SQL = f"""{_G}, s AS (
+  SELECT breadcrumb_section, median(CAST(price AS DOUBLE)) AS median, avg(CAST(price AS DOUBLE)) AS mean,
+         count(price) AS count FROM g WHERE price IS NOT NULL GROUP BY breadcrumb_section)
+SELECT CAST(row_number() OVER (ORDER BY mean DESC, breadcrumb_section) AS INTEGER) AS position,
+  breadcrumb_section, median, mean, count FROM s"""
+
+PRICE_BY_ESHOP_SQL = f"""{_G}, s AS (
+  SELECT eshop, median(CAST(price AS DOUBLE)) AS median, count(price) AS count
+  FROM g WHERE eshop IS NOT NULL AND price IS NOT NULL GROUP BY eshop)
+SELECT CAST(row_number() OVER (ORDER BY median DESC, eshop) AS INTEGER) AS position, eshop, median, count FROM s"""
+
+PRICE_BOX_BY_RATING_SQL = f"""{_G}, v AS (
+  SELECT CASE WHEN rating > 0 AND rating <= 2 THEN '(0, 2]' WHEN rating > 2 AND rating <= 3 THEN '(2, 3]'
+              WHEN rating > 3 AND rating <= 4 THEN '(3, 4]' WHEN rating > 4 AND rating <= 4.5 THEN '(4, 4.5]'
+              WHEN rating > 4.5 AND rating <= 5 THEN '(4.5, 5]' END AS bucket, CAST(price AS DOUBLE) AS x
+  FROM g WHERE price IS NOT NULL),
+q AS (SELECT bucket, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v WHERE bucket IS NOT NULL GROUP BY bucket)
+SELECT q.bucket, n, q1, median, q3,
+  min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+  max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
+  count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN v ON q.bucket = v.bucket GROUP BY q.bucket, n, q1, median, q3"""
+
+TOP_WARRANTIES_SQL = f"""{_G}, c AS (SELECT warranty, count(*) AS count FROM g WHERE warranty IS NOT NULL GROUP BY warranty)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, warranty) AS INTEGER) AS rank, warranty, count
+FROM c ORDER BY count DESC, warranty LIMIT 10"""

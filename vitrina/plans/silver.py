@@ -332,10 +332,10 @@ def silver_enriched_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-SILVER_PRODUCT_SQL = f"""
-WITH v AS (
-  SELECT commodity_id, {sqltext.payload()} AS j FROM bronze_raw_responses
-  WHERE endpoint = 'productDetail' AND http_status = 200 AND raw_response IS NOT NULL)
+def flat_product_sql(rows: str) -> str:
+    """Flat product columns over ``rows`` (SQL yielding commodity_id and raw_response)."""
+    return f"""
+WITH v AS (SELECT commodity_id, {sqltext.payload()} AS j FROM ({rows}))
 SELECT commodity_id AS product_id,
   j->>'$.data.name' AS name, j->>'$.data.code' AS code,
   {sqltext.as_decimal("j->>'$.data.gaPrice'")} AS price,
@@ -354,10 +354,19 @@ SELECT commodity_id AS product_id,
 FROM v
 """
 
-SILVER_REVIEW_STATS_SQL = f"""
-WITH v AS (
-  SELECT commodity_id, {sqltext.payload()} AS j FROM bronze_raw_responses
-  WHERE endpoint = 'reviewStats' AND http_status = 200 AND raw_response IS NOT NULL)
+
+def valid_rows_sql(endpoint: str) -> str:
+    return (f"SELECT * FROM bronze_raw_responses WHERE endpoint = '{endpoint}' "
+            "AND http_status = 200 AND raw_response IS NOT NULL")
+
+
+SILVER_PRODUCT_SQL = flat_product_sql(valid_rows_sql("productDetail"))
+
+
+def flat_stats_sql(rows: str) -> str:
+    """Flat review-statistics columns over ``rows`` (commodity_id, raw_response)."""
+    return f"""
+WITH v AS (SELECT commodity_id, {sqltext.payload()} AS j FROM ({rows}))
 SELECT commodity_id AS product_id, j->>'$.name' AS name,
   {sqltext.as_double("j->>'$.ratingAverage'")} AS avg_rating,
   {sqltext.as_int("j->>'$.ratingCount'")} AS rating_count,
@@ -369,6 +378,9 @@ SELECT commodity_id AS product_id, j->>'$.name' AS name,
 FROM v
 """
 
+
+SILVER_REVIEW_STATS_SQL = flat_stats_sql(valid_rows_sql("reviewStats"))
+
 _REVIEW_ELEMENTS = f"""
   SELECT b.commodity_id, b.scraped_at, b.id, b.batch_id, b.source_url, b.http_status, e.pos, e.r,
          {sqltext.href_id("b.j->>'$.self.href'")} AS href_product_id
