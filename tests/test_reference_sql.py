@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from vitrina.plans import gold, profile, silver
+from vitrina.plans import catalog, gold, monitoring, profile, reviews, silver
 
 CASES = {
     "silver_product": (silver.silver_product_job, silver.SILVER_PRODUCT_SQL),
@@ -30,6 +30,28 @@ CASES = {
     "price_by_eshop": (profile.price_by_eshop_job, profile.PRICE_BY_ESHOP_SQL),
     "price_box_by_rating": (profile.price_box_by_rating_job, profile.PRICE_BOX_BY_RATING_SQL),
     "top_warranties": (profile.top_warranties_job, profile.TOP_WARRANTIES_SQL),
+    "product_price_history": (catalog.product_price_history_job, catalog.PRODUCT_PRICE_HISTORY_SQL),
+    "price_change_events": (catalog.price_change_events_job, catalog.PRICE_CHANGE_EVENTS_SQL),
+    "discount_leaders": (catalog.discount_leaders_job, catalog.DISCOUNT_LEADERS_SQL),
+    "category_rollup": (catalog.category_rollup_job, catalog.CATEGORY_ROLLUP_SQL),
+    "producer_summary": (catalog.producer_summary_job, catalog.PRODUCER_SUMMARY_SQL),
+    "in_stock_share_by_section": (catalog.in_stock_share_by_section_job, catalog.IN_STOCK_SHARE_BY_SECTION_SQL),
+    "price_outliers_by_section": (catalog.price_outliers_by_section_job, catalog.PRICE_OUTLIERS_BY_SECTION_SQL),
+    "spec_param_coverage": (catalog.spec_param_coverage_job, catalog.SPEC_PARAM_COVERAGE_SQL),
+    "review_activity_monthly": (reviews.review_activity_monthly_job, reviews.REVIEW_ACTIVITY_MONTHLY_SQL),
+    "top_review_authors": (reviews.top_review_authors_job, reviews.TOP_REVIEW_AUTHORS_SQL),
+    "pros_cons_terms": (reviews.pros_cons_terms_job, reviews.PROS_CONS_TERMS_SQL),
+    "review_helpfulness_top": (reviews.review_helpfulness_top_job, reviews.REVIEW_HELPFULNESS_TOP_SQL),
+    "star_count_consistency": (reviews.star_count_consistency_job, reviews.STAR_COUNT_CONSISTENCY_SQL),
+    "stats_review_count_gap": (reviews.stats_review_count_gap_job, reviews.STATS_REVIEW_COUNT_GAP_SQL),
+    "failed_calls_retry": (monitoring.failed_calls_retry_job, monitoring.FAILED_CALLS_RETRY_SQL),
+    "incomplete_pagination": (monitoring.incomplete_pagination_job, monitoring.INCOMPLETE_PAGINATION_SQL),
+    "orphan_bronze_rows": (monitoring.orphan_bronze_rows_job, monitoring.ORPHAN_BRONZE_ROWS_SQL),
+    "bronze_quarantine": (monitoring.bronze_quarantine_job, monitoring.BRONZE_QUARANTINE_SQL),
+    "late_bronze_rows": (monitoring.late_bronze_rows_job, monitoring.LATE_BRONZE_ROWS_SQL),
+    "batch_endpoint_health": (monitoring.batch_endpoint_health_job, monitoring.BATCH_ENDPOINT_HEALTH_SQL),
+    "top_products_by_calls": (monitoring.top_products_by_calls_job, monitoring.TOP_PRODUCTS_BY_CALLS_SQL),
+    "product_first_seen": (monitoring.product_first_seen_job, monitoring.PRODUCT_FIRST_SEEN_SQL),
 }
 
 

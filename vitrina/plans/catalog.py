@@ -10,8 +10,15 @@ from vitrina.functions.json import parse_payload
 from vitrina.operators.basic import bronze_valid
 from vitrina.operators.ranking import top_k_per_group
 from vitrina.operators.stats import value_summary
-from vitrina.plans.gold import gold_price_features_latest
-from vitrina.plans.silver import products_enriched, spec_rows
+from vitrina.plans import sqltext
+from vitrina.plans.gold import GOLD_PRICE_FEATURES_LATEST_SQL, gold_price_features_latest
+from vitrina.plans.silver import (
+    PRODUCTS_ENRICHED_SQL,
+    SPEC_ROWS_SQL,
+    products_enriched,
+    spec_rows,
+    valid_rows_sql,
+)
 from vitrina.sources import tables
 
 PRICE_ONLY = T.StructType([T.StructField("data", T.StructType([T.StructField("gaPrice", T.StringType())]))])
@@ -183,3 +190,68 @@ def price_outliers_by_section_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def spec_param_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spec_param_coverage(spec_rows(tables.bronze(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_OBS = f"""obs AS (
+  SELECT commodity_id, id, scraped_at, {sqltext.as_decimal("j->>'$.data.gaPrice'")} AS price
+  FROM (SELECT *, {sqltext.payload()} AS j FROM ({valid_rows_sql('productDetail')}))
+  WHERE {sqltext.as_decimal("j->>'$.data.gaPrice'")} IS NOT NULL)"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""WITH {_OBS}
+SELECT commodity_id, count(*) AS observations,
+  first(price ORDER BY scraped_at, id) AS first_price, last(price ORDER BY scraped_at, id) AS last_price,
+  min(price) AS min_price, max(price) AS max_price, count(DISTINCT price) AS distinct_prices,
+  min(scraped_at) AS first_seen, max(scraped_at) AS last_seen
+FROM obs GROUP BY commodity_id"""
+
+PRICE_CHANGE_EVENTS_SQL = f"""WITH {_OBS},
+l AS (SELECT *, lag(price) OVER (PARTITION BY commodity_id ORDER BY scraped_at, id) AS previous_price FROM obs)
+SELECT commodity_id, id, scraped_at, previous_price, price,
+  CASE WHEN previous_price <> 0 THEN (CAST(price AS DOUBLE) - CAST(previous_price AS DOUBLE))
+       / CAST(previous_price AS DOUBLE) * 100 END AS change_pct
+FROM l WHERE previous_price IS NOT NULL AND price <> previous_price"""
+
+_PE = f"pe AS ({PRODUCTS_ENRICHED_SQL})"
+
+DISCOUNT_LEADERS_SQL = f"""WITH {_PE},
+r AS (SELECT *, row_number() OVER (PARTITION BY breadcrumb_section ORDER BY discount_pct DESC, product_id) AS rank
+      FROM pe WHERE discount_pct > 0 AND breadcrumb_section IS NOT NULL)
+SELECT breadcrumb_section, CAST(rank AS INTEGER) AS rank, product_id, name, price, original_price, discount_pct
+FROM r WHERE rank <= 5"""
+
+CATEGORY_ROLLUP_SQL = f"""WITH {_PE}
+SELECT CAST(3 - bit_count(CAST(GROUPING(breadcrumb_section, breadcrumb_category, breadcrumb_subcategory) AS INTEGER)) AS INTEGER) AS level,
+  breadcrumb_section, breadcrumb_category, breadcrumb_subcategory,
+  count(*) AS products, avg(price) AS avg_price, max(price) AS max_price
+FROM pe WHERE price > 0
+GROUP BY ROLLUP (breadcrumb_section, breadcrumb_category, breadcrumb_subcategory)"""
+
+PRODUCER_SUMMARY_SQL = f"""WITH {_PE}
+SELECT producer_id, count(*) AS products, median(price) FILTER (WHERE price > 0) AS median_price,
+  avg(rating) FILTER (WHERE rating > 0) AS avg_rating,
+  CASE WHEN count(is_in_stock) > 0 THEN count(*) FILTER (WHERE is_in_stock) / count(is_in_stock) END AS in_stock_share
+FROM pe WHERE producer_id IS NOT NULL GROUP BY producer_id"""
+
+IN_STOCK_SHARE_BY_SECTION_SQL = f"""WITH {_PE}
+SELECT breadcrumb_section, count(*) AS products, count(*) FILTER (WHERE is_in_stock) AS in_stock,
+  count(*) FILTER (WHERE NOT is_in_stock) AS out_of_stock, count(*) FILTER (WHERE is_in_stock IS NULL) AS unknown,
+  CASE WHEN count(is_in_stock) > 0 THEN count(*) FILTER (WHERE is_in_stock) / count(is_in_stock) END AS share
+FROM pe GROUP BY breadcrumb_section"""
+
+PRICE_OUTLIERS_BY_SECTION_SQL = f"""WITH g AS ({GOLD_PRICE_FEATURES_LATEST_SQL}),
+v AS (SELECT product_id, breadcrumb_section, CAST(price AS DOUBLE) AS price FROM g WHERE price IS NOT NULL),
+m AS (SELECT breadcrumb_section, median(price) AS section_median FROM v GROUP BY 1),
+d AS (SELECT v.*, section_median, abs(price - section_median) AS dev FROM v JOIN m USING (breadcrumb_section)),
+mad AS (SELECT breadcrumb_section, median(dev) AS mad FROM d GROUP BY 1),
+s AS (SELECT d.*, 0.6745 * (price - section_median) / mad AS score FROM d JOIN mad USING (breadcrumb_section) WHERE mad > 0)
+SELECT product_id, breadcrumb_section, price, section_median, score FROM s WHERE abs(score) > 3.5"""
+
+SPEC_PARAM_COVERAGE_SQL = f"""WITH sr AS ({SPEC_ROWS_SQL}),
+pv AS (SELECT param_name, param_value, count(*) AS n FROM sr GROUP BY 1, 2),
+top AS (SELECT param_name, param_value AS top_value, n AS top_value_rows,
+               row_number() OVER (PARTITION BY param_name ORDER BY n DESC, param_value) AS r FROM pv)
+SELECT sr.param_name, count(DISTINCT product_id) AS products, count(*) AS mentions,
+  count(DISTINCT param_value) AS distinct_values, any_value(top_value) AS top_value, any_value(top_value_rows) AS top_value_rows
+FROM sr JOIN top ON sr.param_name = top.param_name AND top.r = 1 GROUP BY sr.param_name"""

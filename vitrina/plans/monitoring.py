@@ -12,8 +12,9 @@ from vitrina.functions.text import COMMODITIES_NUMBER, first_capture
 from vitrina.operators.basic import bronze_valid
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.ranking import top_k
+from vitrina.plans import sqltext
 from vitrina.session import snapshot_path
-from vitrina.sources import schemas, tables
+from vitrina.sources import tables
 
 PAGE_SIZE = 100
 
@@ -181,4 +182,75 @@ def product_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_first_seen(tables.bronze(spark, data_dir))
 
 
-__all__ = ["schemas"]
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FAILED_CALLS_RETRY_SQL = """
+SELECT commodity_id, endpoint, source_url, http_status, scraped_at, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY commodity_id, endpoint ORDER BY scraped_at DESC, id DESC) AS rn
+  FROM bronze_raw_responses WHERE endpoint IN ('productDetail', 'reviewStats'))
+WHERE rn = 1 AND (http_status IS NULL OR http_status <> 200 OR raw_response IS NULL)"""
+
+INCOMPLETE_PAGINATION_SQL = f"""WITH p AS (
+  SELECT batch_id, source_url, commodity_id,
+    CASE WHEN http_status = 200 AND raw_response IS NOT NULL
+         THEN {sqltext.as_bigint(sqltext.payload() + "->>'$.paging.size'")} END AS size,
+    CASE WHEN http_status = 200 AND raw_response IS NOT NULL
+         THEN {sqltext.as_int(sqltext.payload('request_params') + "->>'$.offset'")} END AS page_offset
+  FROM bronze_raw_responses WHERE endpoint = 'reviews'),
+f AS (SELECT batch_id, source_url, min(commodity_id) AS commodity_id, coalesce(max(size), 0) AS total,
+             count(DISTINCT page_offset) AS present_pages FROM p GROUP BY batch_id, source_url)
+SELECT batch_id, source_url, commodity_id, total, greatest(1, CAST(ceil(total / 100) AS BIGINT)) AS expected_pages,
+  present_pages FROM f WHERE present_pages < greatest(1, CAST(ceil(total / 100) AS BIGINT))"""
+
+ORPHAN_BRONZE_ROWS_SQL = """
+SELECT b.id, b.commodity_id, b.source_url, q.commodity_id AS queue_commodity_id,
+  CASE WHEN q.url IS NULL THEN 'url_not_queued' WHEN q.commodity_id IS NULL THEN 'queue_id_missing'
+       WHEN q.commodity_id <> b.commodity_id THEN 'id_mismatch' END AS reason
+FROM bronze_raw_responses b LEFT JOIN url_queue q ON q.url = b.source_url
+WHERE q.url IS NULL OR q.commodity_id IS NULL OR q.commodity_id <> b.commodity_id"""
+
+_DETAIL_ID = sqltext.as_int("j->>'$.data.id'")
+_HREF_NUMBER = sqltext.as_int(sqltext.first_capture("j->>'$.self.href'", r"commodities/(\d+)"))
+_PAYLOAD_ID = f"CASE WHEN endpoint = 'productDetail' THEN {_DETAIL_ID} ELSE {_HREF_NUMBER} END"
+
+BRONZE_QUARANTINE_SQL = f"""WITH b AS (SELECT *, {sqltext.payload()} AS j FROM bronze_raw_responses),
+r AS (SELECT id, commodity_id, endpoint, batch_id,
+  CASE WHEN http_status IS NULL THEN 'transport_failure'
+       WHEN http_status <> 200 THEN 'http_error'
+       WHEN raw_response IS NULL THEN 'empty_payload'
+       WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'invalid_json'
+       WHEN endpoint = 'productDetail' AND coalesce(json_type(j->'$.data'), 'NULL') <> 'OBJECT' THEN 'no_data'
+       WHEN ({_PAYLOAD_ID}) IS NULL OR ({_PAYLOAD_ID}) <> commodity_id THEN 'id_mismatch'
+       WHEN endpoint = 'reviews' AND coalesce(json_type(j->'$.value'), 'NULL') <> 'ARRAY' THEN 'no_reviews_array'
+  END AS reason FROM b)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+LATE_BRONZE_ROWS_SQL = """WITH b AS (
+  SELECT id, commodity_id, batch_id, scraped_at,
+    CASE WHEN regexp_full_match(batch_id, '[0-9]{8}T[0-9]{6}Z')
+         THEN timezone('UTC', try_strptime(batch_id, '%Y%m%dT%H%M%SZ')) END AS start
+  FROM bronze_raw_responses)
+SELECT id, commodity_id, batch_id, scraped_at,
+  CAST(floor((epoch_us(start) - epoch_us(scraped_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM b WHERE start IS NOT NULL AND scraped_at < start"""
+
+BATCH_ENDPOINT_HEALTH_SQL = """
+SELECT batch_id, endpoint, count(*) AS calls,
+  count(*) FILTER (WHERE http_status = 200 AND raw_response IS NOT NULL) AS ok,
+  count(*) FILTER (WHERE http_status IS NULL) AS transport_failures,
+  count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS http_errors,
+  count(*) FILTER (WHERE http_status = 200 AND raw_response IS NULL) AS empty_ok,
+  count(*) FILTER (WHERE http_status = 200 AND raw_response IS NOT NULL) / count(*) AS success_rate
+FROM bronze_raw_responses GROUP BY batch_id, endpoint"""
+
+TOP_PRODUCTS_BY_CALLS_SQL = """WITH c AS (SELECT commodity_id, count(*) AS calls FROM bronze_raw_responses GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY calls DESC, commodity_id) AS INTEGER) AS rank, commodity_id, calls,
+  calls / (SELECT count(*) FROM bronze_raw_responses) AS share
+FROM c ORDER BY calls DESC, commodity_id LIMIT 10"""
+
+PRODUCT_FIRST_SEEN_SQL = """
+SELECT commodity_id, min(scraped_at) AS first_scraped_at, max(scraped_at) AS last_scraped_at,
+  min(batch_id) AS first_batch, max(batch_id) AS last_batch, count(DISTINCT batch_id) AS batches,
+  count(DISTINCT source_url) AS urls
+FROM bronze_raw_responses GROUP BY commodity_id"""

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrina.functions.json import parse_payload
 from vitrina.functions.text import href_product_id
@@ -14,7 +15,16 @@ from vitrina.operators.basic import bronze_valid
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.graph import connected_components
 from vitrina.operators.ranking import top_k, top_k_per_group
-from vitrina.plans.silver import products_enriched, review_stats_enriched, reviews_enriched
+from vitrina.plans import sqltext
+from vitrina.plans.silver import (
+    PRODUCTS_ENRICHED_SQL,
+    REVIEW_STATS_ENRICHED_SQL,
+    REVIEWS_ENRICHED_SQL,
+    products_enriched,
+    review_stats_enriched,
+    reviews_enriched,
+    valid_rows_sql,
+)
 from vitrina.sources import schemas, tables
 
 # A term is a maximal run of Unicode letters and digits (categories L and N).
@@ -22,7 +32,7 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_lower(text: pd.Series) -> pd.Series:
     """Unicode NFC, then lower case; Spark has no normalisation function, so this one runs in Python
     over Arrow batches."""
@@ -182,3 +192,62 @@ def star_count_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_review_count_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_review_count_gap(tables.bronze(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RE_PE = f"re AS ({REVIEWS_ENRICHED_SQL}), pe AS ({PRODUCTS_ENRICHED_SQL})"
+
+REVIEW_ACTIVITY_MONTHLY_SQL = f"""WITH {_RE_PE},
+j AS (SELECT re.*, pe.breadcrumb_section,
+        CASE WHEN regexp_matches(review_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              AND try_strptime(substr(review_date, 1, 10), '%Y-%m-%d') IS NOT NULL
+             THEN substr(review_date, 1, 7) END AS month
+      FROM re LEFT JOIN pe ON re.product_id = pe.product_id)
+SELECT breadcrumb_section, month, count(*) AS reviews, avg(rating) AS avg_rating,
+  CASE WHEN count(is_translated) > 0 THEN count(*) FILTER (WHERE is_translated) / count(is_translated) END AS translated_share
+FROM j GROUP BY breadcrumb_section, month"""
+
+TOP_REVIEW_AUTHORS_SQL = f"""WITH re AS ({REVIEWS_ENRICHED_SQL}),
+a AS (SELECT author, count(*) AS reviews, avg(rating) AS avg_rating, count(DISTINCT product_id) AS products
+      FROM re WHERE author IS NOT NULL GROUP BY author)
+SELECT CAST(row_number() OVER (ORDER BY reviews DESC, author) AS INTEGER) AS rank, author, reviews, avg_rating, products
+FROM a ORDER BY reviews DESC, author LIMIT 20"""
+
+PROS_CONS_TERMS_SQL = f"""WITH re AS ({REVIEWS_ENRICHED_SQL}),
+t AS (SELECT 'pros' AS kind, pros AS text FROM re UNION ALL SELECT 'cons', cons FROM re),
+terms AS (SELECT kind, unnest(list_distinct(regexp_extract_all(lower(nfc_normalize(text)), '[\\p{{L}}\\p{{N}}]+'))) AS term
+          FROM t WHERE text IS NOT NULL AND text <> ''),
+c AS (SELECT kind, term, count(*) AS reviews FROM terms GROUP BY kind, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY reviews DESC, term) AS rank FROM c)
+SELECT kind, CAST(rank AS INTEGER) AS rank, term, reviews FROM r WHERE rank <= 20"""
+
+REVIEW_HELPFULNESS_TOP_SQL = f"""WITH re AS ({REVIEWS_ENRICHED_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY like_count DESC NULLS LAST,
+        review_date ASC NULLS LAST, author ASC NULLS LAST, product_name ASC NULLS LAST) AS rank
+      FROM re WHERE product_id IS NOT NULL)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, author, review_date, product_name, like_count, rating FROM r WHERE rank <= 3"""
+
+STAR_COUNT_CONSISTENCY_SQL = f"""WITH s AS ({REVIEW_STATS_ENRICHED_SQL}),
+c AS (SELECT product_id, rating_count, avg_rating,
+        coalesce(stars_1, 0) + coalesce(stars_2, 0) + coalesce(stars_3, 0) + coalesce(stars_4, 0) + coalesce(stars_5, 0) AS star_total,
+        coalesce(stars_1, 0) + 2 * coalesce(stars_2, 0) + 3 * coalesce(stars_3, 0) + 4 * coalesce(stars_4, 0) + 5 * coalesce(stars_5, 0) AS weighted
+      FROM s)
+SELECT product_id, rating_count, star_total, avg_rating,
+  CASE WHEN star_total <> 0 THEN weighted / star_total END AS star_mean
+FROM c
+WHERE rating_count IS NULL OR star_total <> rating_count
+   OR (star_total <> 0 AND avg_rating IS NOT NULL AND abs(weighted / star_total - avg_rating) > 0.05)"""
+
+STATS_REVIEW_COUNT_GAP_SQL = f"""WITH st AS (
+  SELECT commodity_id, batch_id, source_url, {sqltext.as_int("j->>'$.reviewCount'")} AS announced FROM (
+    SELECT *, {sqltext.payload()} AS j,
+           row_number() OVER (PARTITION BY commodity_id ORDER BY scraped_at DESC, id DESC) AS rn
+    FROM ({valid_rows_sql('reviewStats')})) WHERE rn = 1),
+pages AS (
+  SELECT batch_id, source_url,
+    sum(CASE WHEN json_type(j->'$.value') = 'ARRAY' THEN json_array_length(j->'$.value') ELSE 0 END) AS stored
+  FROM (SELECT *, {sqltext.payload()} AS j FROM ({valid_rows_sql('reviews')})) GROUP BY batch_id, source_url)
+SELECT st.commodity_id, st.batch_id, st.announced, coalesce(pages.stored, 0) AS stored,
+  st.announced - coalesce(pages.stored, 0) AS gap
+FROM st LEFT JOIN pages ON st.batch_id IS NOT DISTINCT FROM pages.batch_id AND st.source_url = pages.source_url"""
