@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from vitrina.plans import catalog, gold, monitoring, profile, reviews, silver
+from vitrina.plans import catalog, discovery, gold, ingest, monitoring, profile, reviews, silver
 
 CASES = {
     "silver_product": (silver.silver_product_job, silver.SILVER_PRODUCT_SQL),
@@ -52,6 +52,18 @@ CASES = {
     "batch_endpoint_health": (monitoring.batch_endpoint_health_job, monitoring.BATCH_ENDPOINT_HEALTH_SQL),
     "top_products_by_calls": (monitoring.top_products_by_calls_job, monitoring.TOP_PRODUCTS_BY_CALLS_SQL),
     "product_first_seen": (monitoring.product_first_seen_job, monitoring.PRODUCT_FIRST_SEEN_SQL),
+    "queue_oldest_pending": (discovery.queue_oldest_pending_job, discovery.QUEUE_OLDEST_PENDING_SQL),
+    "queue_ready_batch": (discovery.queue_ready_batch_job, discovery.QUEUE_READY_BATCH_SQL),
+    "queue_drain_schedule": (discovery.queue_drain_schedule_job, discovery.QUEUE_DRAIN_SCHEDULE_SQL),
+    "queue_mark_processed": (discovery.queue_mark_processed_job, discovery.QUEUE_MARK_PROCESSED_SQL),
+    "queue_backfill_ids": (discovery.queue_backfill_ids_job, discovery.QUEUE_BACKFILL_IDS_SQL),
+    "queue_status_report": (discovery.queue_status_report_job, discovery.QUEUE_STATUS_REPORT_SQL),
+    "url_id_conflicts": (discovery.url_id_conflicts_job, discovery.URL_ID_CONFLICTS_SQL),
+    "page_tokens": (ingest.page_tokens_job, ingest.PAGE_TOKENS_SQL),
+    "batch_summary": (ingest.batch_summary_job, ingest.BATCH_SUMMARY_SQL),
+    "response_decode": (ingest.response_decode_job, ingest.RESPONSE_DECODE_SQL),
+    "bronze_dedup_replays": (ingest.bronze_dedup_replays_job, ingest.BRONZE_DEDUP_REPLAYS_SQL),
+    "plan_next_batch": (ingest.plan_next_batch_job, ingest.PLAN_NEXT_BATCH_SQL),
 }
 
 

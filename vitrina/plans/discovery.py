@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.text import url_product_id
 from vitrina.operators.ranking import top_k, with_global_position
+from vitrina.plans import sqltext
 from vitrina.session import snapshot_path
 from vitrina.sources import schemas, tables
 from vitrina.sources.files import add_column_if_missing
@@ -239,3 +240,39 @@ def queue_status_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_id_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_id_conflicts(tables.url_queue(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_READY = "SELECT * FROM url_queue WHERE processed = false AND commodity_id IS NOT NULL"
+
+QUEUE_OLDEST_PENDING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at ASC NULLS LAST, url) AS INTEGER) AS rank, url
+FROM url_queue WHERE processed = false ORDER BY created_at ASC NULLS LAST, url LIMIT 50"""
+
+QUEUE_READY_BATCH_SQL = f"""
+SELECT url, commodity_id FROM ({_READY}) ORDER BY created_at ASC NULLS LAST, url LIMIT 20000"""
+
+QUEUE_DRAIN_SCHEDULE_SQL = f"""WITH p AS (
+  SELECT url, commodity_id, row_number() OVER (ORDER BY created_at ASC NULLS LAST, url) AS position FROM ({_READY}))
+SELECT url, commodity_id, position, CAST((position - 1) // 20000 + 1 AS INTEGER) AS run FROM p"""
+
+QUEUE_MARK_PROCESSED_SQL = """
+SELECT url, CASE WHEN url IN (SELECT source_url FROM captured_responses WHERE source_url IS NOT NULL) THEN true
+                 ELSE processed END AS processed, created_at, commodity_id
+FROM url_queue"""
+
+QUEUE_BACKFILL_IDS_SQL = f"""
+SELECT url, processed, created_at, coalesce(commodity_id, {sqltext.url_id('url')}) AS commodity_id FROM url_queue"""
+
+QUEUE_STATUS_REPORT_SQL = """
+SELECT count(*) AS total_urls, count(*) FILTER (WHERE processed) AS processed_urls,
+  count(*) FILTER (WHERE NOT processed) AS pending_urls, count(*) FILTER (WHERE processed IS NULL) AS unknown_urls,
+  count(*) FILTER (WHERE NOT processed AND commodity_id IS NOT NULL) AS ready_urls,
+  count(*) FILTER (WHERE commodity_id IS NULL) AS missing_ids
+FROM url_queue"""
+
+URL_ID_CONFLICTS_SQL = """
+SELECT commodity_id, count(*) AS url_count, min(url) AS first_url, max(url) AS last_url,
+  count(*) FILTER (WHERE processed) AS processed_count
+FROM url_queue WHERE commodity_id IS NOT NULL GROUP BY commodity_id HAVING count(*) >= 2"""

@@ -15,6 +15,7 @@ from vitrina.functions.json import canonical_json, is_single_json, json_path, st
 from vitrina.functions.text import PGRIK_TOKEN, UCIK_TOKEN, token_or_empty
 from vitrina.operators.basic import bronze_valid
 from vitrina.operators.dedup import earliest_by_key, latest_by_key
+from vitrina.plans import sqltext
 from vitrina.plans.discovery import BATCH_SIZE, queue_mark_processed, queue_ready_batch, write_queue_snapshot
 from vitrina.session import dataset_path, snapshot_path
 from vitrina.sources import schemas, tables
@@ -214,3 +215,63 @@ def bronze_dedup_replays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = bronze_dedup_replays(tables.bronze(spark, data_dir))
     cleaned.write.mode("errorifexists").partitionBy(*BRONZE_PARTITIONS).parquet(path)
     return read_bronze_dataset(spark, path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PAGE_TOKENS_SQL = """
+SELECT session_id, fetched_at,
+  coalesce(regexp_extract(html, 'ucik=(u_[a-z0-9_]+)', 1), '') AS ucik,
+  coalesce(regexp_extract(html, 'pgrik=(p_[a-z0-9_]+)', 1), '') AS pgrik
+FROM home_pages"""
+
+BATCH_SUMMARY_SQL = """
+SELECT batch_id, count(*) FILTER (WHERE endpoint = 'reviewStats') AS stat_responses,
+  count(*) FILTER (WHERE endpoint = 'reviews') AS review_pages,
+  count(*) FILTER (WHERE endpoint = 'productDetail') AS detail_responses,
+  count(DISTINCT commodity_id) AS products
+FROM bronze_raw_responses GROUP BY batch_id"""
+
+_STRIPPED = "trim(body, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
+
+RESPONSE_DECODE_SQL = f"""WITH c AS (
+  SELECT *, {_STRIPPED} AS s FROM captured_responses),
+o AS (SELECT *, CASE WHEN body IS NULL OR s = '' OR s = 'null' THEN 'empty'
+                     WHEN json_valid(s) THEN 'json' ELSE 'invalid' END AS outcome FROM c)
+SELECT commodity_id, source_url, endpoint, request_params, captured_at, outcome,
+  CASE WHEN outcome <> 'invalid' THEN http_status END AS status,
+  CASE WHEN outcome = 'json' THEN s END AS payload,
+  NOT (endpoint = 'reviews' AND outcome IN ('empty', 'invalid')) AS keep
+FROM o"""
+
+_CANONICAL_PARAMS = (
+    "coalesce((SELECT string_agg(k || '=' || coalesce(request_params::JSON->>k, 'null'), ',' ORDER BY k) "
+    "FROM unnest(json_keys(request_params::JSON)) AS t(k)), '')"
+)
+
+BRONZE_DEDUP_REPLAYS_SQL = f"""
+SELECT id, commodity_id, source_url, endpoint, request_params, http_status, raw_response, scraped_at, batch_id
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, source_url, endpoint, {_CANONICAL_PARAMS}
+                                   ORDER BY scraped_at, id) AS rn FROM bronze_raw_responses)
+WHERE rn = 1"""
+
+PLAN_NEXT_BATCH_SQL = f"""WITH ready AS (
+  SELECT url, commodity_id FROM url_queue WHERE processed = false AND commodity_id IS NOT NULL
+  ORDER BY created_at ASC NULLS LAST, url LIMIT 20000),
+tok AS (SELECT coalesce(regexp_extract(html, 'ucik=(u_[a-z0-9_]+)', 1), '') AS ucik,
+               coalesce(regexp_extract(html, 'pgrik=(p_[a-z0-9_]+)', 1), '') AS pgrik
+        FROM home_pages ORDER BY fetched_at DESC, session_id DESC LIMIT 1),
+tokens AS (SELECT coalesce((SELECT ucik FROM tok), '') AS ucik, coalesce((SELECT pgrik FROM tok), '') AS pgrik),
+latest AS (SELECT commodity_id, raw_response FROM (
+  SELECT *, row_number() OVER (PARTITION BY commodity_id ORDER BY scraped_at DESC, id DESC) AS rn
+  FROM bronze_raw_responses WHERE endpoint = 'reviews' AND http_status = 200 AND raw_response IS NOT NULL) WHERE rn = 1),
+totals AS (SELECT commodity_id, coalesce({sqltext.as_bigint("raw_response::JSON->>'$.paging.size'")}, 0) AS total FROM latest)
+SELECT r.commodity_id, r.url AS source_url, 'reviewStats' AS endpoint,
+  '{{"ucik":' || to_json(t.ucik) || ',"pgrik":' || to_json(t.pgrik) || '}}' AS request_params
+FROM ready r, tokens t
+UNION ALL
+SELECT r.commodity_id, r.url, 'reviews', '{{"limit":100,"offset":' || o.off || '}}'
+FROM ready r LEFT JOIN totals USING (commodity_id),
+LATERAL (SELECT unnest(range(0, greatest(coalesce(totals.total, 0), 1), 100)) AS off) o
+UNION ALL
+SELECT r.commodity_id, r.url, 'productDetail', '{{}}' FROM ready r"""
