@@ -146,29 +146,27 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both values are present.
 
     NULL when fewer than two such rows or either column is constant over them; 1 on the diagonal
-    where defined. One aggregation computes all pairs.
+    where defined. Each row is unpivoted into one ``(a, b, x, y)`` row per unordered pair, and a
+    single grouped aggregation with partial aggregation computes the co-moments of all pairs.
     """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     src = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            key = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.regr_count(F.col(b), F.col(a)).alias(f"n_{key}"),
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{key}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{key}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{key}"),
-            ]
-    moments = src.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"{min(i, j)}_{max(i, j)}"
-            n, sxy, sxx, syy = (F.col(f"{m}_{key}") for m in ("n", "sxy", "sxx", "syy"))
-            defined = (n >= 2) & (sxx > 0) & (syy > 0)
-            corr = F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy)
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.when(defined, corr).alias("corr")))
-    return moments.select(F.inline(F.array(*rows)))
+    unpivoted = src.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for a, b in pairs
+    ]))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = unpivoted.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    corr = moments.select("a", "b", F.when(defined, value).alias("corr"))
+    all_pairs = df.sparkSession.createDataFrame(
+        [(a, b, min(a, b, key=cols.index), max(a, b, key=cols.index)) for a in cols for b in cols],
+        "col_a string, col_b string, a string, b string",
+    )
+    return all_pairs.join(corr, ["a", "b"], "left").select("col_a", "col_b", "corr")
 
 
 def table_profile(df: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from vitrina.plans.silver import (
     PRODUCTS_ENRICHED_SQL,
     REVIEW_STATS_ENRICHED_SQL,
     REVIEWS_ENRICHED_SQL,
+    parsed_pages,
     products_enriched,
     review_stats_enriched,
     reviews_enriched,
@@ -99,8 +100,8 @@ def review_helpfulness_top(reviews: DataFrame, k: int = 3) -> DataFrame:
 
 def review_listings(bronze: DataFrame) -> DataFrame:
     """``(product_id, review)``: every review on every valid page, with the page's product id."""
-    page = parse_payload(F.col("raw_response"), schemas.REVIEWS_PAGE)
-    items = bronze_valid(bronze, "reviews").select(
+    page = F.col("_page")
+    items = parsed_pages(bronze_valid(bronze, "reviews")).select(
         href_product_id(page.getField("self").getField("href")).alias("product_id"),
         F.explode(page.getField("value")).alias("r"),
     )

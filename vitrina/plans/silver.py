@@ -121,13 +121,20 @@ def silver_review_stats(bronze: DataFrame) -> DataFrame:
 
 def silver_review(bronze: DataFrame) -> DataFrame:
     """One typed row per review element on every valid review page, duplicates kept."""
-    page = parse_payload(F.col("raw_response"), schemas.REVIEWS_PAGE)
-    items = bronze_valid(bronze, "reviews").select(
-        F.col("commodity_id").alias("product_id"), F.explode(page.getField("value")).alias("r")
-    )
+    pages = parsed_pages(bronze_valid(bronze, "reviews"), F.col("commodity_id").alias("product_id"))
+    items = pages.select("product_id", F.explode(F.col("_page").getField("value")).alias("r"))
     return items.select("product_id", *[_field(F.col("r"), f, t).alias(a) for f, t, a in REVIEW_FIELDS])
 
 
+def parsed_pages(rows: DataFrame, *keep) -> DataFrame:
+    """Review-page rows with the payload parsed once into column ``_page``.
+
+    Later selects take both the link and the review array from that column; referencing the parse
+    expression twice next to a generator would make Spark parse each page again for every review.
+    """
+    return rows.select(*keep, parse_payload(F.col("raw_response"), schemas.REVIEWS_PAGE).alias("_page"))
+
+
 def layer_row_counts(named: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for each named table."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
@@ -144,8 +151,8 @@ def layer_row_counts(named: dict[str, DataFrame]) -> DataFrame:
 def current_details(bronze: DataFrame) -> DataFrame:
     """``(product_id, data)``: the latest detail payload of each product id found in ``data.id``."""
     data = parse_payload(F.col("raw_response"), schemas.PRODUCT_DETAIL).getField("data")
-    rows = bronze_with_payload(bronze, "productDetail").select(
-        typed(data.getField("id"), "int").alias("product_id"), data.alias("data"), *LATEST
+    rows = bronze_with_payload(bronze, "productDetail").select(data.alias("data"), *LATEST).select(
+        typed(F.col("data").getField("id"), "int").alias("product_id"), "data", *LATEST
     ).where(F.col("product_id").isNotNull())
     return latest_by_key(rows, ["product_id"], LATEST, values=["data"])
 
@@ -200,11 +207,10 @@ def spec_rows(bronze: DataFrame) -> DataFrame:
 
 def review_stats_enriched(bronze: DataFrame) -> DataFrame:
     """One current review-statistics row per product (id from ``self.href``), with star counts."""
-    payload = parse_payload(F.col("raw_response"), schemas.REVIEW_STATS)
     rows = bronze_with_payload(bronze, "reviewStats").select(
-        href_product_id(payload.getField("self").getField("href")).alias("product_id"),
-        payload.alias("p"),
-        *LATEST,
+        parse_payload(F.col("raw_response"), schemas.REVIEW_STATS).alias("p"), *LATEST
+    ).select(
+        href_product_id(F.col("p").getField("self").getField("href")).alias("product_id"), "p", *LATEST
     ).where(F.col("product_id").isNotNull())
     p = F.col("p")
     stats = stats_columns(p)
@@ -224,8 +230,8 @@ def reviews_enriched(bronze: DataFrame) -> DataFrame:
     not part of it, so a review listed under two ids survives once. The survivor comes from the row
     with the greatest ``(scraped_at, id)``, then the last array position.
     """
-    page = parse_payload(F.col("raw_response"), schemas.REVIEWS_PAGE)
-    items = bronze_with_payload(bronze, "reviews").select(
+    page = F.col("_page")
+    items = parsed_pages(bronze_with_payload(bronze, "reviews"), *LATEST).select(
         href_product_id(page.getField("self").getField("href")).alias("product_id"),
         F.posexplode(page.getField("value")).alias("pos", "r"),
         *LATEST,
