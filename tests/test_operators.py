@@ -148,3 +148,14 @@ def test_price_change_events_cross_bucket_boundaries(spark):
     bronze = spark.createDataFrame(rows, schemas.BRONZE)
     got = [(r.id, float(r.previous_price), float(r.price)) for r in price_change_events(bronze).orderBy("id").collect()]
     assert got == [(2, 100.0, 110.0), (4, 110.0, 90.0), (5, 90.0, 95.0)]
+
+
+def test_quantiles_exact_for_a_hot_group(spark):
+    rnd = random.Random(9)
+    rows = [("hot", round(rnd.random() * 1000, 2)) for _ in range(20000)] + [("cold", 1.0), ("cold", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    got = {r.g: r for r in value_summary(df, ["g"], "v", {"q01": 0.01, "q50": 0.5, "q99": 0.99}).collect()}
+    hot = np.array([v for g, v in rows if g == "hot"])
+    for name, p in [("q01", 0.01), ("q50", 0.5), ("q99", 0.99)]:
+        assert abs(getattr(got["hot"], name) - np.quantile(hot, p)) < 1e-9
+    assert got["cold"].q50 == 2.0 and got["hot"].n == 20000

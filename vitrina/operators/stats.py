@@ -2,9 +2,10 @@
 
 Exact quantiles (``value_summary``) are computed from the frequency table ``(group, value, rows)``
 instead of buffering every value of a group: the table is built by a partial aggregation (map-side
-combine), so its size is the number of distinct values per group, not the number of rows; a window
-over it yields running counts, and the quantile at position ``p·(n−1)`` is interpolated linearly
-between the two neighbouring values, as pandas and NumPy do. The window spills to disk like any sort.
+combine), so its size is the number of distinct values per group, not the number of rows; windows
+over value sub-ranges of each group yield running counts (see ``_with_running_counts``), and the
+quantile at position ``p·(n−1)`` is interpolated linearly between the two neighbouring values, as
+pandas and NumPy do. No group's values are ever sorted in a single task.
 
 Everything else is a single aggregation (``table_profile``, ``null_summary``, ``corr_matrix``) turned
 into rows with ``inline``, or a scalar subquery (histogram edges) that Spark evaluates once and
@@ -31,15 +32,40 @@ def value_frequencies(df: DataFrame, group_cols: Sequence[str], value: str) -> D
     )
 
 
-def _with_running_counts(freq: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
-    ordered = Window.partitionBy(*group_cols).orderBy(value)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        freq.withColumn("_cum", F.sum("_c").over(running))
-        .withColumn("_n", F.sum("_c").over(whole))
-        .withColumn("_mean", F.sum(F.col(value) * F.col("_c")).over(whole) / F.col("_n"))
+SUB_RANGES = 64
+
+
+def _with_running_counts(freq: DataFrame, group_cols: Sequence[str], value: str,
+                         sub_ranges: int = SUB_RANGES) -> DataFrame:
+    """Add ``_cum`` (rows up to and including this value), ``_n`` and ``_mean`` per group.
+
+    Each group's distinct values are cut into ``sub_ranges`` ranges at approximate quantiles of the
+    distinct values, so the running-count windows run per (group, range) in parallel even when one
+    group holds most of the data. Each range's offset comes from a small table of range totals (one
+    row per group and range), so the counts stay exact.
+    """
+    groups = list(group_cols)
+    v = F.col(value)
+    probs = [i / sub_ranges for i in range(1, sub_ranges)]
+    cuts = freq.groupBy(*groups).agg(F.percentile_approx(v, probs, 10000).alias("_cuts"))
+    tagged = freq.join(cuts, groups).select(
+        *groups, value, "_c", F.size(F.filter(F.col("_cuts"), lambda c: c < v)).alias("_sub")
+    )
+    within = Window.partitionBy(*groups, "_sub").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    running = tagged.withColumn("_cum_in", F.sum("_c").over(within))
+    ranges = tagged.groupBy(*groups, "_sub").agg(
+        F.sum("_c").alias("_sub_n"), F.sum(v * F.col("_c")).alias("_sub_sum")
+    )
+    before = Window.partitionBy(*groups).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    offsets = ranges.select(
+        *groups, "_sub",
+        F.coalesce(F.sum("_sub_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_sub_n").over(whole).alias("_n"),
+        (F.sum("_sub_sum").over(whole) / F.sum("_sub_n").over(whole)).alias("_mean"),
     )
+    return running.join(offsets, [*groups, "_sub"]).withColumn("_cum", F.col("_offset") + F.col("_cum_in"))
 
 
 def _value_at_rank(value: str, rank: Column) -> Column:
