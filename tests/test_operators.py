@@ -159,3 +159,9 @@ def test_quantiles_exact_for_a_hot_group(spark):
     for name, p in [("q01", 0.01), ("q50", 0.5), ("q99", 0.99)]:
         assert abs(getattr(got["hot"], name) - np.quantile(hot, p)) < 1e-9
     assert got["cold"].q50 == 2.0 and got["hot"].n == 20000
+
+
+def test_quantiles_keep_null_groups(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    got = {r.g: (r.n, r.median) for r in value_summary(df, ["g"], "v", {"median": 0.5}).collect()}
+    assert got == {None: (2, 2.0), "a": (1, 5.0)}

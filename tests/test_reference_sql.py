@@ -64,6 +64,10 @@ CASES = {
     "response_decode": (ingest.response_decode_job, ingest.RESPONSE_DECODE_SQL),
     "bronze_dedup_replays": (ingest.bronze_dedup_replays_job, ingest.BRONZE_DEDUP_REPLAYS_SQL),
     "plan_next_batch": (ingest.plan_next_batch_job, ingest.PLAN_NEXT_BATCH_SQL),
+    "queue_missing_ids": (discovery.queue_missing_ids_job, discovery.QUEUE_MISSING_IDS_SQL),
+    "gold_preview": (profile.gold_preview_job, profile.GOLD_PREVIEW_SQL),
+    "section_price_by_batch": (catalog.section_price_by_batch_job, catalog.SECTION_PRICE_BY_BATCH_SQL),
+    "review_length_by_rating": (reviews.review_length_by_rating_job, reviews.REVIEW_LENGTH_BY_RATING_SQL),
 }
 
 

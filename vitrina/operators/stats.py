@@ -35,6 +35,19 @@ def value_frequencies(df: DataFrame, group_cols: Sequence[str], value: str) -> D
 SUB_RANGES = 64
 
 
+def _join_on_groups(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on ``cols`` where NULL matches NULL (a NULL group is a group like any other)."""
+    if not cols:
+        raise ValueError("group columns are required")
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
+                           *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in cols])
+
+
 def _with_running_counts(freq: DataFrame, group_cols: Sequence[str], value: str,
                          sub_ranges: int = SUB_RANGES) -> DataFrame:
     """Add ``_cum`` (rows up to and including this value), ``_n`` and ``_mean`` per group.
@@ -48,7 +61,7 @@ def _with_running_counts(freq: DataFrame, group_cols: Sequence[str], value: str,
     v = F.col(value)
     probs = [i / sub_ranges for i in range(1, sub_ranges)]
     cuts = freq.groupBy(*groups).agg(F.percentile_approx(v, probs, 10000).alias("_cuts"))
-    tagged = freq.join(cuts, groups).select(
+    tagged = _join_on_groups(freq, cuts, groups).select(
         *groups, value, "_c", F.size(F.filter(F.col("_cuts"), lambda c: c < v)).alias("_sub")
     )
     within = Window.partitionBy(*groups, "_sub").orderBy(value).rowsBetween(Window.unboundedPreceding,
@@ -65,7 +78,8 @@ def _with_running_counts(freq: DataFrame, group_cols: Sequence[str], value: str,
         F.sum("_sub_n").over(whole).alias("_n"),
         (F.sum("_sub_sum").over(whole) / F.sum("_sub_n").over(whole)).alias("_mean"),
     )
-    return running.join(offsets, [*groups, "_sub"]).withColumn("_cum", F.col("_offset") + F.col("_cum_in"))
+    joined = _join_on_groups(running, offsets, [*groups, "_sub"])
+    return joined.withColumn("_cum", F.col("_offset") + F.col("_cum_in"))
 
 
 def _value_at_rank(value: str, rank: Column) -> Column:
@@ -131,12 +145,12 @@ def box_stats(df: DataFrame, group_col: str, value: str) -> DataFrame:
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     v = F.col(value)
-    whiskers = freq.join(fences, group_col).groupBy(group_col).agg(
+    whiskers = _join_on_groups(freq, fences, [group_col]).groupBy(group_col).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_lo"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_hi"),
         F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("_c")).otherwise(0)).alias("outliers"),
     )
-    return quart.join(whiskers, group_col).select(
+    return _join_on_groups(quart, whiskers, [group_col]).select(
         group_col, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi",
         F.col("outliers").cast("long").alias("outliers"),
     )

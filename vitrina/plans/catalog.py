@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.functions.json import parse_payload
+from vitrina.functions.scalar import breadcrumb_level
 from vitrina.operators.basic import bronze_valid
 from vitrina.operators.ranking import top_k_per_group
 from vitrina.operators.stats import value_summary
@@ -19,7 +20,7 @@ from vitrina.plans.silver import (
     spec_rows,
     valid_rows_sql,
 )
-from vitrina.sources import tables
+from vitrina.sources import schemas, tables
 
 PRICE_ONLY = T.StructType([T.StructField("data", T.StructType([T.StructField("gaPrice", T.StringType())]))])
 OBSERVATION_ORDER = ["scraped_at", "id"]
@@ -255,3 +256,32 @@ top AS (SELECT param_name, param_value AS top_value, n AS top_value_rows,
 SELECT sr.param_name, count(DISTINCT product_id) AS products, count(*) AS mentions,
   count(DISTINCT param_value) AS distinct_values, any_value(top_value) AS top_value, any_value(top_value_rows) AS top_value_rows
 FROM sr JOIN top ON sr.param_name = top.param_name AND top.r = 1 GROUP BY sr.param_name"""
+
+
+def section_price_by_batch(bronze: DataFrame) -> DataFrame:
+    """Per scraping batch and breadcrumb section: priced detail responses and their median and mean price.
+
+    Shows how a section's price level moves from run to run (repricing, promotions).
+    """
+    valid = bronze_valid(bronze, "productDetail").select("commodity_id", "raw_response", "batch_id")
+    data = parse_payload(F.col("raw_response"), schemas.PRODUCT_DETAIL).getField("data")
+    priced = valid.select(
+        "batch_id",
+        breadcrumb_level(data.getField("breadcrumb"), 0).alias("breadcrumb_section"),
+        data.getField("gaPrice").try_cast("decimal(18,4)").cast("double").alias("price"),
+    ).where((F.col("price") > 0) & F.col("breadcrumb_section").isNotNull())
+    summary = value_summary(priced, ["batch_id", "breadcrumb_section"], "price", {"median_price": 0.5})
+    return summary.select("batch_id", "breadcrumb_section", F.col("n").cast("long").alias("responses"),
+                          "median_price", F.col("mean").alias("mean_price"))
+
+
+def section_price_by_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return section_price_by_batch(tables.bronze(spark, data_dir))
+
+
+SECTION_PRICE_BY_BATCH_SQL = f"""WITH v AS (
+  SELECT batch_id, j->>'$.data.breadcrumb[0].category.name' AS breadcrumb_section,
+         CAST({sqltext.as_decimal("j->>'$.data.gaPrice'")} AS DOUBLE) AS price
+  FROM (SELECT *, {sqltext.payload()} AS j FROM ({valid_rows_sql('productDetail')})))
+SELECT batch_id, breadcrumb_section, count(*) AS responses, median(price) AS median_price, avg(price) AS mean_price
+FROM v WHERE price > 0 AND breadcrumb_section IS NOT NULL GROUP BY batch_id, breadcrumb_section"""

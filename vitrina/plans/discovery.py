@@ -276,3 +276,13 @@ URL_ID_CONFLICTS_SQL = """
 SELECT commodity_id, count(*) AS url_count, min(url) AS first_url, max(url) AS last_url,
   count(*) FILTER (WHERE processed) AS processed_count
 FROM url_queue WHERE commodity_id IS NOT NULL GROUP BY commodity_id HAVING count(*) >= 2"""
+
+
+def queue_missing_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After filling ids from URLs, how many queue rows still have no product id."""
+    return queue_missing_ids(queue_backfill_ids(tables.url_queue(spark, data_dir)))
+
+
+QUEUE_MISSING_IDS_SQL = f"""
+SELECT count(*) FILTER (WHERE coalesce(commodity_id, {sqltext.url_id('url')}) IS NULL) AS missing_after_update
+FROM url_queue"""

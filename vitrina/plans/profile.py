@@ -267,3 +267,17 @@ FROM q JOIN v ON q.bucket = v.bucket GROUP BY q.bucket, n, q1, median, q3"""
 TOP_WARRANTIES_SQL = f"""{_G}, c AS (SELECT warranty, count(*) AS count FROM g WHERE warranty IS NOT NULL GROUP BY warranty)
 SELECT CAST(row_number() OVER (ORDER BY count DESC, warranty) AS INTEGER) AS rank, warranty, count
 FROM c ORDER BY count DESC, warranty LIMIT 10"""
+
+
+def gold_preview(gold: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` gold rows in a total order (product, then every other column)."""
+    return stats.preview(gold, [F.col(c).asc_nulls_last() for c in gold.columns], n)
+
+
+def gold_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold_preview(gold_table(spark, data_dir))
+
+
+GOLD_PREVIEW_SQL = f"{_G} SELECT * FROM g ORDER BY " + ", ".join(
+    f"{c} ASC NULLS LAST" for c, _ in _GOLD_TYPES
+) + " LIMIT 5"

@@ -15,6 +15,7 @@ from vitrina.operators.basic import bronze_valid
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.graph import connected_components
 from vitrina.operators.ranking import top_k, top_k_per_group
+from vitrina.operators.stats import value_summary
 from vitrina.plans import sqltext
 from vitrina.plans.silver import (
     PRODUCTS_ENRICHED_SQL,
@@ -252,3 +253,24 @@ pages AS (
 SELECT st.commodity_id, st.batch_id, st.announced, coalesce(pages.stored, 0) AS stored,
   st.announced - coalesce(pages.stored, 0) AS gap
 FROM st LEFT JOIN pages ON st.batch_id IS NOT DISTINCT FROM pages.batch_id AND st.source_url = pages.source_url"""
+
+
+def review_length_by_rating(reviews: DataFrame) -> DataFrame:
+    """Per star rating: reviews, share with empty text, median and mean length of the cleaned text."""
+    src = reviews.select("rating", F.length("review_text").alias("_len"))
+    per = src.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        (F.count_if(F.col("_len") == 0) / F.count(F.lit(1))).alias("empty_share"),
+    )
+    lengths = value_summary(src.where(F.col("_len") > 0), ["rating"], "_len", {"median_length": 0.5})
+    return per.join(lengths.select("rating", "median_length", F.col("mean").alias("mean_length")), "rating", "left")
+
+
+def review_length_by_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_length_by_rating(reviews_enriched(tables.bronze(spark, data_dir)))
+
+
+REVIEW_LENGTH_BY_RATING_SQL = f"""WITH re AS ({REVIEWS_ENRICHED_SQL}), l AS (SELECT rating, length(review_text) AS len FROM re)
+SELECT rating, count(*) AS reviews, count(*) FILTER (WHERE len = 0) / count(*) AS empty_share,
+  median(len) FILTER (WHERE len > 0) AS median_length, avg(len) FILTER (WHERE len > 0) AS mean_length
+FROM l GROUP BY rating"""
