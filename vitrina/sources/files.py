@@ -27,6 +27,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
     )
     if schema is not None:
@@ -37,8 +39,12 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def csv_export(df: DataFrame, path: str) -> None:
-    """Write a DataFrame as CSV with a header, replacing what was at ``path``."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    """Write a DataFrame as CSV with a header, replacing what was at ``path``.
+
+    Leading and trailing white space of text is kept (Spark's CSV writer trims it by default).
+    """
+    (df.write.mode("overwrite").option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def path_overwrite(
