@@ -29,6 +29,9 @@ def _norm(v, digits: int):
         f = float(v)
         if math.isnan(f):
             return "nan"
+        # Nudge by far less than the rounding unit but far more than float noise, so values that sit
+        # exactly on a rounding half (money divided by a power of two) round the same way on both sides.
+        f = f * (1 + 1e-12) if f >= 0 else f * (1 - 1e-12)
         return round(f, digits) if abs(f) < 1e6 else float(f"{f:.{digits + 6}g}")
     if isinstance(v, int):
         return float(v)
