@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from vitrina.functions.json import is_json_object, json_path, parse_payload
 from vitrina.functions.scalar import batch_start
 from vitrina.functions.text import COMMODITIES_NUMBER, first_capture
-from vitrina.operators.basic import bronze_valid
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.ranking import top_k
 from vitrina.plans import sqltext
