@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrina.plans import discovery
@@ -105,3 +106,53 @@ def test_ready_batch_limit_and_order(spark):
     assert got == ["u000", "u001", "u002", "u003", "u004"]
     sched = discovery.queue_drain_schedule(queue, run_size=7).where(F.col("url") == "u014").first()
     assert (sched.position, sched.run) == (15, 3)
+
+
+def brute_force_pages(docs):
+    """Page URLs by the resolution rule, in plain Python over brute-force parsed documents."""
+    parsed = {d.sitemap_url: brute_force_locs(d.xml)[1] for d in docs}
+    listed = {loc for locs in parsed.values() for loc in locs}
+    pages = []
+    for url, locs in parsed.items():
+        if url in listed or not locs:
+            continue
+        if locs[0].endswith(".xml"):
+            for child in locs:
+                pages += parsed.get(child, [])
+        else:
+            pages += locs
+    return pages
+
+
+def brute_force_url_id(url: str):
+    for pattern in (r"-d([0-9]+)\.htm", r"dq=([0-9]+)"):
+        m = re.search(pattern, url)
+        if m:
+            n = int(m.group(1))
+            return n if n <= 2147483647 else None
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resolve_diff_and_discover_match_brute_force(spark, folder):
+    from conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
+    docs = tables.sitemap_docs(spark, data_dir)
+    queue = tables.url_queue(spark, data_dir)
+    pages = brute_force_pages(docs.collect())
+    assert sorted(r.url for r in discovery.sitemap_resolve(docs).collect()) == sorted(pages)
+
+    queued = {r.url: r for r in queue.collect()}
+    listed = set(pages)
+    want_diff = {(u, "new", None) for u in listed - set(queued)}
+    want_diff |= {(u, "unlisted", queued[u].commodity_id) for u in set(queued) - listed}
+    got_diff = {tuple(r) for r in discovery.sitemap_queue_diff(docs, queue).collect()}
+    assert got_diff == want_diff
+
+    want = {u: (r.processed, r.created_at, r.commodity_id) for u, r in queued.items()}
+    for u in listed - set(queued):
+        want[u] = (False, discovery.DISCOVERY_RUN_AT, None)
+    want = {u: (p, c, i if i is not None else brute_force_url_id(u)) for u, (p, c, i) in want.items()}
+    got = {r.url: (r.processed, r.created_at, r.commodity_id) for r in discovery.discover_urls(docs, queue).collect()}
+    assert got == want
