@@ -68,6 +68,7 @@ CASES = {
     "gold_preview": (profile.gold_preview_job, profile.GOLD_PREVIEW_SQL),
     "section_price_by_batch": (catalog.section_price_by_batch_job, catalog.SECTION_PRICE_BY_BATCH_SQL),
     "review_length_by_rating": (reviews.review_length_by_rating_job, reviews.REVIEW_LENGTH_BY_RATING_SQL),
+    "price_change_by_batch": (catalog.price_change_by_batch_job, catalog.PRICE_CHANGE_BY_BATCH_SQL),
 }
 
 

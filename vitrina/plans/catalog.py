@@ -30,7 +30,7 @@ def price_observations(bronze: DataFrame) -> DataFrame:
     """Valid detail rows with a price: ``(commodity_id, id, scraped_at, price decimal(18,4))``."""
     price = parse_payload(F.col("raw_response"), PRICE_ONLY).getField("data").getField("gaPrice")
     obs = bronze_valid(bronze, "productDetail").select(
-        "commodity_id", "id", "scraped_at", price.try_cast("decimal(18,4)").alias("price")
+        "commodity_id", "id", "scraped_at", "batch_id", price.try_cast("decimal(18,4)").alias("price")
     )
     return obs.where(F.col("price").isNotNull())
 
@@ -51,7 +51,12 @@ def product_price_history(bronze: DataFrame) -> DataFrame:
 
 
 def price_change_events(bronze: DataFrame, bucket: str = "hour") -> DataFrame:
-    """One event per observation whose price differs from the product's previous observation.
+    """One event per observation whose price differs from the product's previous observation."""
+    return price_changes(bronze, bucket).drop("batch_id")
+
+
+def price_changes(bronze: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Price change events with the batch of the changed observation.
 
     The previous observation is found without putting all of a product's rows in one window: rows are
     windowed per (product, time bucket), and the first row of a bucket takes the last price of the
@@ -67,7 +72,7 @@ def price_change_events(bronze: DataFrame, bucket: str = "hour") -> DataFrame:
     carried = last_per_bucket.select("commodity_id", "_bucket", F.lag("_last").over(by_bucket).alias("_carried"))
     joined = obs.join(carried, ["commodity_id", "_bucket"])
     previous = F.when(F.col("_rn") == 1, F.col("_carried")).otherwise(F.col("_prev"))
-    events = joined.select("commodity_id", "id", "scraped_at", previous.alias("previous_price"), "price")
+    events = joined.select("commodity_id", "id", "scraped_at", previous.alias("previous_price"), "price", "batch_id")
     events = events.where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
     prev_d, price_d = F.col("previous_price").cast("double"), F.col("price").cast("double")
     return events.withColumn(
@@ -196,7 +201,7 @@ def spec_param_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _OBS = f"""obs AS (
-  SELECT commodity_id, id, scraped_at, {sqltext.as_decimal("j->>'$.data.gaPrice'")} AS price
+  SELECT commodity_id, id, scraped_at, batch_id, {sqltext.as_decimal("j->>'$.data.gaPrice'")} AS price
   FROM (SELECT *, {sqltext.payload()} AS j FROM ({valid_rows_sql('productDetail')}))
   WHERE {sqltext.as_decimal("j->>'$.data.gaPrice'")} IS NOT NULL)"""
 
@@ -285,3 +290,32 @@ SECTION_PRICE_BY_BATCH_SQL = f"""WITH v AS (
   FROM (SELECT *, {sqltext.payload()} AS j FROM ({valid_rows_sql('productDetail')})))
 SELECT batch_id, breadcrumb_section, count(*) AS responses, median(price) AS median_price, avg(price) AS mean_price
 FROM v WHERE price > 0 AND breadcrumb_section IS NOT NULL GROUP BY batch_id, breadcrumb_section"""
+
+
+def price_change_by_batch(bronze: DataFrame) -> DataFrame:
+    """Per batch: price changes seen, products that changed, rises, falls and the median change in %."""
+    events = price_changes(bronze)
+    counts = events.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.countDistinct("commodity_id").alias("products"),
+        F.count_if(F.col("price") > F.col("previous_price")).alias("rises"),
+        F.count_if(F.col("price") < F.col("previous_price")).alias("falls"),
+    )
+    medians = value_summary(events, ["batch_id"], "change_pct", {"median_change_pct": 0.5}, moments=False)
+    return counts.join(medians.select("batch_id", "median_change_pct"), counts["batch_id"].eqNullSafe(medians["batch_id"]),
+                       "left").select(counts["batch_id"], "changes", "products", "rises", "falls", "median_change_pct")
+
+
+def price_change_by_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_change_by_batch(tables.bronze(spark, data_dir))
+
+
+PRICE_CHANGE_BY_BATCH_SQL = f"""WITH {_OBS},
+l AS (SELECT *, lag(price) OVER (PARTITION BY commodity_id ORDER BY scraped_at, id) AS previous_price FROM obs),
+e AS (SELECT *, CASE WHEN previous_price <> 0 THEN (CAST(price AS DOUBLE) - CAST(previous_price AS DOUBLE))
+                     / CAST(previous_price AS DOUBLE) * 100 END AS change_pct
+      FROM l WHERE previous_price IS NOT NULL AND price <> previous_price)
+SELECT batch_id, count(*) AS changes, count(DISTINCT commodity_id) AS products,
+  count(*) FILTER (WHERE price > previous_price) AS rises, count(*) FILTER (WHERE price < previous_price) AS falls,
+  median(change_pct) AS median_change_pct
+FROM e GROUP BY batch_id"""
