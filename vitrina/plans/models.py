@@ -65,8 +65,12 @@ def review_key_hash() -> F.Column:
     return F.xxhash64("author", "review_date", "product_name")
 
 
-def review_rating_model(reviews: DataFrame, num_features: int = 1 << 16) -> DataFrame:
-    """Predicted stars for every review with a rating; the holdout fifth is never trained on."""
+def review_rating_model(reviews: DataFrame, num_features: int = 1 << 16, reg_param: float = 0.3) -> DataFrame:
+    """Predicted stars for every review with a rating; the holdout fifth is never trained on.
+
+    The regularisation is strong on purpose: where wording carries little signal the model falls back
+    to the class prior instead of fitting noise.
+    """
     labelled = reviews.where(F.col("rating").isNotNull()).select(
         "product_id", "author", "review_date", "product_name", "rating",
         (F.pmod(review_key_hash(), F.lit(HOLDOUT_MOD)) == 0).alias("is_holdout"),
@@ -78,7 +82,7 @@ def review_rating_model(reviews: DataFrame, num_features: int = 1 << 16) -> Data
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}:]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param,
                            family="multinomial"),
     ])
     model = pipeline.fit(labelled.where(~F.col("is_holdout")))
