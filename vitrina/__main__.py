@@ -1,8 +1,7 @@
 """Run one job from the command line, e.g. under ``spark-submit``.
 
     zip -r vitrina.zip vitrina
-    spark-submit --py-files vitrina.zip vitrina/__main__.py price_by_section /data/shop \
-        --output /data/out/price_by_section
+    spark-submit --py-files vitrina.zip vitrina/__main__.py price_by_section /data/shop --output /data/out/pbs
     python -m vitrina --list
 
 The job reads the stored tables of ``data_dir``; its result is written as Parquet to ``--output`` or
