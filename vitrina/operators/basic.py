@@ -75,10 +75,17 @@ def left_enrich(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> D
     return left.join(right, on=on, how="left")
 
 
-def array_unnest(df: DataFrame, array_col: str | Column, keep: Sequence[str], alias: str = "item",
+def array_unnest(df: DataFrame, array_col: str | Column, keep: Sequence[str | Column], alias: str = "item",
                  with_position: bool = False) -> DataFrame:
-    """One row per array element (inner): NULL or empty arrays give no rows."""
+    """One row per array element (inner): NULL or empty arrays give no rows; NULL elements give rows.
+
+    Written as ``posexplode_outer`` followed by ``pos IS NOT NULL``, which has exactly these semantics.
+    A plain ``explode`` makes Spark infer a ``size(array) > 0`` filter and push it below the
+    projection, so an array that comes from ``from_json`` would be parsed a second time in that
+    filter.
+    """
     arr = F.col(array_col) if isinstance(array_col, str) else array_col
-    if with_position:
-        return df.select(*keep, F.posexplode(arr).alias("pos", alias))
-    return df.select(*keep, F.explode(arr).alias(alias))
+    rows = df.select(*keep, F.posexplode_outer(arr).alias("pos", alias)).where(F.col("pos").isNotNull())
+    names = [k if isinstance(k, str) else None for k in keep]
+    kept = [c for c in rows.columns if c not in ("pos", alias)] if None in names else names
+    return rows.select(*kept, *(["pos"] if with_position else []), alias)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from vitrina.functions.json import parse_payload
 from vitrina.functions.text import href_product_id
-from vitrina.operators.basic import bronze_valid
+from vitrina.operators.basic import array_unnest, bronze_valid
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.graph import connected_components
 from vitrina.operators.ranking import top_k, top_k_per_group
@@ -102,10 +102,10 @@ def review_helpfulness_top(reviews: DataFrame, k: int = 3) -> DataFrame:
 def review_listings(bronze: DataFrame) -> DataFrame:
     """``(product_id, review)``: every review on every valid page, with the page's product id."""
     page = F.col("_page")
-    items = parsed_pages(bronze_valid(bronze, "reviews")).select(
-        href_product_id(page.getField("self").getField("href")).alias("product_id"),
-        F.explode(page.getField("value")).alias("r"),
+    linked = parsed_pages(bronze_valid(bronze, "reviews")).select(
+        href_product_id(page.getField("self").getField("href")).alias("product_id"), "_page"
     )
+    items = array_unnest(linked, page.getField("value"), ["product_id"], "r")
     r = F.col("r")
     return items.select(
         "product_id",

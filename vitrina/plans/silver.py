@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.json import parse_payload
 from vitrina.functions.scalar import breadcrumb_levels, discount_pct
 from vitrina.functions.text import href_product_id, join_list, normalize_whitespace
-from vitrina.operators.basic import bronze_valid, bronze_with_payload, typed
+from vitrina.operators.basic import array_unnest, bronze_valid, bronze_with_payload, typed
 from vitrina.plans import sqltext
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.nested import spec_map, star_counts
@@ -122,7 +122,7 @@ def silver_review_stats(bronze: DataFrame) -> DataFrame:
 def silver_review(bronze: DataFrame) -> DataFrame:
     """One typed row per review element on every valid review page, duplicates kept."""
     pages = parsed_pages(bronze_valid(bronze, "reviews"), F.col("commodity_id").alias("product_id"))
-    items = pages.select("product_id", F.explode(F.col("_page").getField("value")).alias("r"))
+    items = array_unnest(pages, F.col("_page").getField("value"), ["product_id"], "r")
     return items.select("product_id", *[_field(F.col("r"), f, t).alias(a) for f, t, a in REVIEW_FIELDS])
 
 
@@ -231,11 +231,10 @@ def reviews_enriched(bronze: DataFrame) -> DataFrame:
     with the greatest ``(scraped_at, id)``, then the last array position.
     """
     page = F.col("_page")
-    items = parsed_pages(bronze_with_payload(bronze, "reviews"), *LATEST).select(
-        href_product_id(page.getField("self").getField("href")).alias("product_id"),
-        F.posexplode(page.getField("value")).alias("pos", "r"),
-        *LATEST,
+    linked = parsed_pages(bronze_with_payload(bronze, "reviews"), *LATEST).select(
+        href_product_id(page.getField("self").getField("href")).alias("product_id"), "_page", *LATEST
     )
+    items = array_unnest(linked, F.col("_page").getField("value"), ["product_id", *LATEST], "r", with_position=True)
     r = F.col("r")
     keyed = items.select(
         r.getField("name").alias("author"),
