@@ -20,9 +20,15 @@ from pyspark.sql.types import StructType
 JSON_WHITESPACE = " \t\n\r\x0b\x0c"
 
 
+# Spark's default parse mode, passed explicitly: Catalyst rewrites an option-less
+# ``from_json(...).field`` into its own single-field ``from_json`` for every field a query touches,
+# which parses the same payload once per column; with an option set, all columns share one parse.
+PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+
+
 def parse_payload(text: Column | str, schema: StructType) -> Column:
     """Parse JSON text into a struct of the declared schema; invalid text gives a NULL struct."""
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, PARSE_OPTIONS)
 
 
 def json_path(text: Column | str, path: str) -> Column:
