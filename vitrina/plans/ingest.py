@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.json import canonical_json, is_single_json, json_path, strip_body
+from vitrina.functions.json import canonical_json, is_single_json, json_encode, json_path, strip_body
 from vitrina.functions.text import PGRIK_TOKEN, UCIK_TOKEN, token_or_empty
 from vitrina.operators.basic import bronze_valid
 from vitrina.operators.dedup import earliest_by_key, latest_by_key
@@ -72,7 +72,7 @@ def request_plan(batch: DataFrame, totals: DataFrame, tokens: DataFrame,
     base = batch.select("commodity_id", F.col("url").alias("source_url"))
     stats = base.select(
         "commodity_id", "source_url", F.lit("reviewStats").alias("endpoint"),
-        F.to_json(F.struct(ucik.alias("ucik"), pgrik.alias("pgrik"))).alias("request_params"),
+        json_encode(ucik=ucik, pgrik=pgrik).alias("request_params"),
     )
     total = F.coalesce(F.col("total"), F.lit(0))
     offsets = F.sequence(F.lit(0).cast("bigint"), F.greatest(total, F.lit(1)) - 1, F.lit(page_size).cast("bigint"))
@@ -80,10 +80,10 @@ def request_plan(batch: DataFrame, totals: DataFrame, tokens: DataFrame,
         "commodity_id", "source_url", F.lit("reviews").alias("endpoint"), F.explode(offsets).alias("offset")
     ).select(
         "commodity_id", "source_url", "endpoint",
-        F.to_json(F.struct(F.lit(page_size).alias("limit"), F.col("offset").alias("offset"))).alias("request_params"),
+        json_encode(limit=F.lit(page_size), offset=F.col("offset")).alias("request_params"),
     )
     detail = base.select("commodity_id", "source_url", F.lit("productDetail").alias("endpoint"),
-                         F.lit("{}").alias("request_params"))
+                         json_encode().alias("request_params"))
     return stats.unionByName(reviews).unionByName(detail)
 
 
