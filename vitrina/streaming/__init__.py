@@ -1,0 +1 @@
+"""Structured Streaming jobs over captured API responses (see ``captures``)."""
