@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.json import parse_payload
+from vitrina.functions.json import json_path, parse_payload
 from vitrina.functions.scalar import breadcrumb_levels, discount_pct
 from vitrina.functions.text import href_product_id, join_list, normalize_whitespace
 from vitrina.operators.basic import array_unnest, bronze_valid, bronze_with_payload, typed
@@ -149,12 +149,17 @@ def layer_row_counts(named: dict[str, DataFrame]) -> DataFrame:
 
 
 def current_details(bronze: DataFrame) -> DataFrame:
-    """``(product_id, data)``: the latest detail payload of each product id found in ``data.id``."""
-    data = parse_payload(F.col("raw_response"), schemas.PRODUCT_DETAIL).getField("data")
-    rows = bronze_with_payload(bronze, "productDetail").select(data.alias("data"), *LATEST).select(
-        typed(F.col("data").getField("id"), "int").alias("product_id"), "data", *LATEST
+    """``(product_id, data)``: the latest detail payload of each product id found in ``data.id``.
+
+    The id is read with a path lookup, the latest raw row per product is kept, and only those
+    survivors are parsed in full: one full parse per product instead of one per fetch.
+    """
+    rows = bronze_with_payload(bronze, "productDetail").select(
+        typed(json_path(F.col("raw_response"), "$.data.id"), "int").alias("product_id"), "raw_response", *LATEST
     ).where(F.col("product_id").isNotNull())
-    return latest_by_key(rows, ["product_id"], LATEST, values=["data"])
+    latest = latest_by_key(rows, ["product_id"], LATEST, values=["raw_response"])
+    data = parse_payload(F.col("raw_response"), schemas.PRODUCT_DETAIL).getField("data")
+    return latest.select("product_id", data.alias("data"))
 
 
 def products_enriched(bronze: DataFrame) -> DataFrame:
@@ -208,13 +213,14 @@ def spec_rows(bronze: DataFrame) -> DataFrame:
 def review_stats_enriched(bronze: DataFrame) -> DataFrame:
     """One current review-statistics row per product (id from ``self.href``), with star counts."""
     rows = bronze_with_payload(bronze, "reviewStats").select(
-        parse_payload(F.col("raw_response"), schemas.REVIEW_STATS).alias("p"), *LATEST
-    ).select(
-        href_product_id(F.col("p").getField("self").getField("href")).alias("product_id"), "p", *LATEST
+        href_product_id(json_path(F.col("raw_response"), "$.self.href")).alias("product_id"), "raw_response", *LATEST
     ).where(F.col("product_id").isNotNull())
+    latest = latest_by_key(rows, ["product_id"], LATEST, values=["raw_response"]).select(
+        "product_id", parse_payload(F.col("raw_response"), schemas.REVIEW_STATS).alias("p")
+    )
     p = F.col("p")
     stats = stats_columns(p)
-    return latest_by_key(rows, ["product_id"], LATEST, values=["p"]).select(
+    return latest.select(
         "product_id",
         *stats[:6],
         typed(p.getField("showPurchaseCount"), "boolean").alias("showPurchaseCount"),
