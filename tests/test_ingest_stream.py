@@ -123,3 +123,54 @@ def test_stream_ingest_with_bounded_dedup_state(spark, sf001):
     got = ingest.read_bronze_dataset(spark, f"{run}/bronze")
     want = ingest.captures_to_bronze(caps, ingest.CAPTURE_BATCH_ID)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def _brute_force_current(bronze_rows, capture_rows):
+    """Newest candidate per product in plain Python (json.loads as the parser)."""
+    import json
+
+    def as_int(v):
+        if isinstance(v, bool) or v is None:
+            return None
+        if isinstance(v, int):
+            return v if -2**31 <= v < 2**31 else None
+        if isinstance(v, str) and v.strip().lstrip("+-").isdigit():
+            n = int(v.strip())
+            return n if -2**31 <= n < 2**31 else None
+        return None
+
+    best = {}
+    for r in bronze_rows:
+        if r.endpoint != "productDetail" or r.raw_response is None:
+            continue
+        data = (json.loads(r.raw_response) or {}).get("data")
+        pid = as_int(data.get("id")) if isinstance(data, dict) else None
+        if pid is not None:
+            key = (r.scraped_at, 0, r.id, "")
+            if pid not in best or key > best[pid][0]:
+                best[pid] = (key, data.get("name"), "bronze", r.scraped_at)
+    for c in capture_rows:
+        if c.endpoint != "productDetail" or c.body is None:
+            continue
+        text = c.body.strip(" \t\n\r\x0b\x0c")
+        try:
+            doc = json.loads(text)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not text.startswith("{"):
+            continue
+        data = doc.get("data")
+        pid = as_int(data.get("id")) if isinstance(data, dict) else None
+        if pid is not None:
+            key = (c.captured_at, 1, -1, c.body)
+            if pid not in best or key > best[pid][0]:
+                best[pid] = (key, data.get("name"), "capture", c.captured_at)
+    return {pid: (v[1], v[2], v[3]) for pid, v in best.items()}
+
+
+def test_batch_upsert_matches_brute_force(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        bronze, caps = tables.bronze(spark, data_dir), tables.captured_responses(spark, data_dir)
+        got = {r.product_id: (r.name, r.source, r.updated_at)
+               for r in upsert.current_view(upsert.products_upsert_batch(bronze, caps)).collect()}
+        assert got == _brute_force_current(bronze.collect(), caps.collect())

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.json import is_json_object, parse_payload, strip_body
+from vitrina.functions.json import is_json_object, json_path, parse_payload, strip_body
 from vitrina.functions.scalar import breadcrumb_level, discount_pct
 from vitrina.operators.basic import bronze_with_payload, typed
 from vitrina.operators.dedup import latest_by_key
@@ -54,8 +54,17 @@ def _candidate_rows(rows: DataFrame, text: str, time: str, is_capture: bool, tie
 
 
 def bronze_detail_candidates(bronze: DataFrame) -> DataFrame:
-    rows = bronze_with_payload(bronze, "productDetail")
-    return _candidate_rows(rows, "raw_response", "scraped_at", False, F.col("id"), F.lit(None))
+    """The newest bronze detail row of each product, as a candidate.
+
+    Older bronze rows of a product can never win a merge, so they are dropped before the payload is
+    parsed: the id comes from a path lookup, the latest raw row per product is kept, and only that
+    row is parsed in full.
+    """
+    rows = bronze_with_payload(bronze, "productDetail").select(
+        typed(json_path(F.col("raw_response"), "$.data.id"), "int").alias("_pid"), "raw_response", "scraped_at", "id"
+    ).where(F.col("_pid").isNotNull())
+    latest = latest_by_key(rows, ["_pid"], ["scraped_at", "id"], values=["raw_response", "scraped_at", "id"])
+    return _candidate_rows(latest, "raw_response", "scraped_at", False, F.col("id"), F.lit(None))
 
 
 def capture_detail_candidates(captures: DataFrame) -> DataFrame:
