@@ -274,3 +274,33 @@ REVIEW_LENGTH_BY_RATING_SQL = f"""WITH re AS ({REVIEWS_ENRICHED_SQL}), l AS (SEL
 SELECT rating, count(*) AS reviews, count(*) FILTER (WHERE len = 0) / count(*) AS empty_share,
   median(len) FILTER (WHERE len > 0) AS median_length, avg(len) FILTER (WHERE len > 0) AS mean_length
 FROM l GROUP BY rating"""
+
+
+# ISO-8601 review time with optional milliseconds and a UTC offset, e.g. 2022-04-17T09:22:13.000+01:00.
+REVIEW_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
+
+
+def reviews_per_utc_day(reviews: DataFrame) -> DataFrame:
+    """Reviews and mean stars per UTC calendar day of the review time.
+
+    Review dates are written with the writer's UTC offset (``2025-01-07T09:07:14+01:00``); parsing
+    them into instants and counting by UTC day keeps one day's activity together. Dates that do not
+    parse form a NULL day.
+    """
+    instant = F.try_to_timestamp(F.col("review_date"), F.lit(REVIEW_DATE_FORMAT))
+    utc_day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz")))
+    return reviews.groupBy(utc_day.alias("utc_day")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating")
+    )
+
+
+def reviews_per_utc_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews_per_utc_day(reviews_enriched(tables.bronze(spark, data_dir)))
+
+
+REVIEWS_PER_UTC_DAY_SQL = f"""WITH re AS ({REVIEWS_ENRICHED_SQL}),
+z AS (SELECT rating, regexp_replace(review_date, 'Z$', '+00:00') AS t FROM re),
+d AS (SELECT rating, CAST(timezone('UTC', coalesce(try_strptime(t, '%Y-%m-%dT%H:%M:%S%z'),
+                                                  try_strptime(t, '%Y-%m-%dT%H:%M:%S.%g%z'))) AS DATE) AS utc_day
+      FROM z)
+SELECT utc_day, count(*) AS reviews, avg(rating) AS avg_rating FROM d GROUP BY utc_day"""
