@@ -70,6 +70,7 @@ CASES = {
     "review_length_by_rating": (reviews.review_length_by_rating_job, reviews.REVIEW_LENGTH_BY_RATING_SQL),
     "price_change_by_batch": (catalog.price_change_by_batch_job, catalog.PRICE_CHANGE_BY_BATCH_SQL),
     "reviews_per_utc_day": (reviews.reviews_per_utc_day_job, reviews.REVIEWS_PER_UTC_DAY_SQL),
+    "stock_change_events": (catalog.stock_change_events_job, catalog.STOCK_CHANGE_EVENTS_SQL),
 }
 
 

@@ -23,6 +23,7 @@ from vitrina.plans.silver import (
 from vitrina.sources import schemas, tables
 
 PRICE_ONLY = T.StructType([T.StructField("data", T.StructType([T.StructField("gaPrice", T.StringType())]))])
+STOCK_ONLY = T.StructType([T.StructField("data", T.StructType([T.StructField("is_in_stock", T.StringType())]))])
 OBSERVATION_ORDER = ["scraped_at", "id"]
 
 
@@ -55,24 +56,31 @@ def price_change_events(bronze: DataFrame, bucket: str = "hour") -> DataFrame:
     return price_changes(bronze, bucket).drop("batch_id")
 
 
-def price_changes(bronze: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Price change events with the batch of the changed observation.
+def with_previous(obs: DataFrame, value: str, bucket: str = "hour") -> DataFrame:
+    """Add ``_previous``: the value of the product's preceding observation by ``(scraped_at, id)``.
 
     The previous observation is found without putting all of a product's rows in one window: rows are
-    windowed per (product, time bucket), and the first row of a bucket takes the last price of the
+    windowed per (product, time bucket), and the first row of a bucket takes the last value of the
     product's previous non-empty bucket, computed from one pre-aggregated row per bucket.
     """
-    obs = price_observations(bronze).withColumn("_bucket", F.date_trunc(bucket, F.col("scraped_at")))
+    obs = obs.withColumn("_bucket", F.date_trunc(bucket, F.col("scraped_at")))
     in_bucket = Window.partitionBy("commodity_id", "_bucket").orderBy(*OBSERVATION_ORDER)
-    obs = obs.withColumn("_prev", F.lag("price").over(in_bucket)).withColumn("_rn", F.row_number().over(in_bucket))
+    obs = obs.withColumn("_prev", F.lag(value).over(in_bucket)).withColumn("_rn", F.row_number().over(in_bucket))
     last_per_bucket = obs.groupBy("commodity_id", "_bucket").agg(
-        F.max_by("price", F.struct(*OBSERVATION_ORDER)).alias("_last")
+        F.max_by(value, F.struct(*OBSERVATION_ORDER)).alias("_last")
     )
     by_bucket = Window.partitionBy("commodity_id").orderBy("_bucket")
     carried = last_per_bucket.select("commodity_id", "_bucket", F.lag("_last").over(by_bucket).alias("_carried"))
     joined = obs.join(carried, ["commodity_id", "_bucket"])
     previous = F.when(F.col("_rn") == 1, F.col("_carried")).otherwise(F.col("_prev"))
-    events = joined.select("commodity_id", "id", "scraped_at", previous.alias("previous_price"), "price", "batch_id")
+    return joined.withColumn("_previous", previous).drop("_bucket", "_prev", "_rn", "_carried")
+
+
+def price_changes(bronze: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Price change events with the batch of the changed observation."""
+    events = with_previous(price_observations(bronze), "price", bucket).select(
+        "commodity_id", "id", "scraped_at", F.col("_previous").alias("previous_price"), "price", "batch_id"
+    )
     events = events.where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
     prev_d, price_d = F.col("previous_price").cast("double"), F.col("price").cast("double")
     return events.withColumn(
@@ -80,6 +88,22 @@ def price_changes(bronze: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
+def stock_change_events(bronze: DataFrame, bucket: str = "hour") -> DataFrame:
+    """One event each time a product's in-stock flag differs from its previous observation."""
+    flag = parse_payload(F.col("raw_response"), STOCK_ONLY).getField("data").getField("is_in_stock")
+    obs = bronze_valid(bronze, "productDetail").select(
+        "commodity_id", "id", "scraped_at", flag.try_cast("boolean").alias("in_stock")
+    ).where(F.col("in_stock").isNotNull())
+    events = with_previous(obs, "in_stock", bucket).select(
+        "commodity_id", "id", "scraped_at", F.col("_previous").alias("previous_in_stock"), "in_stock"
+    )
+    return events.where(F.col("previous_in_stock").isNotNull() & (F.col("in_stock") != F.col("previous_in_stock")))
+
+
+def stock_change_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_change_events(tables.bronze(spark, data_dir))
+
+
 def discount_leaders(products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most discounted current products per breadcrumb section."""
     candidates = products.where((F.col("discount_pct") > 0) & F.col("breadcrumb_section").isNotNull())
@@ -319,3 +343,12 @@ SELECT batch_id, count(*) AS changes, count(DISTINCT commodity_id) AS products,
   count(*) FILTER (WHERE price > previous_price) AS rises, count(*) FILTER (WHERE price < previous_price) AS falls,
   median(change_pct) AS median_change_pct
 FROM e GROUP BY batch_id"""
+
+
+STOCK_CHANGE_EVENTS_SQL = f"""WITH obs AS (
+  SELECT commodity_id, id, scraped_at, {sqltext.as_bool("j->>'$.data.is_in_stock'")} AS in_stock
+  FROM (SELECT *, {sqltext.payload()} AS j FROM ({valid_rows_sql('productDetail')}))),
+l AS (SELECT *, lag(in_stock) OVER (PARTITION BY commodity_id ORDER BY scraped_at, id) AS previous_in_stock
+      FROM obs WHERE in_stock IS NOT NULL)
+SELECT commodity_id, id, scraped_at, previous_in_stock, in_stock FROM l
+WHERE previous_in_stock IS NOT NULL AND in_stock <> previous_in_stock"""
