@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.llm import contamination, mixing, quality, sharding
+from vitrina.llm import contamination, mixing, near_duplicates, quality, sharding
 from vitrina.llm.common import stored
 from vitrina.llm.queries import SHARDS
 from vitrina.sources.tables import read_table
@@ -20,6 +20,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return quality.good_documents(docs)
 
 
+def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the first document of each near-duplicate group."""
+    return near_duplicates.first_documents(docs)
+
+
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain benchmark passages."""
     return contamination.clean_documents(docs, read_table(spark, data_dir, "benchmark"))
@@ -37,6 +42,7 @@ def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", good_quality),
+    ("near duplicates", without_copies),
     ("benchmark decontamination", without_benchmarks),
     ("source mixing", mixed_sources),
     ("sharding", sharded),

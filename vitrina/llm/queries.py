@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import contamination, language, mixing, quality, sharding, url_filter
+from vitrina.llm import contamination, language, mixing, near_duplicates, personal_data, quality, sharding, toxicity, url_filter
 from vitrina.sources.tables import read_table
 
 #: Sites that are let in or kept out, with their subdomains.
@@ -69,3 +69,34 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     profiles = language.learn(docs.where(F.col("doc_id").isNotNull() & ~held_out()))
     return language.predict(docs.select("doc_id", held_out().alias("held_out"), "text"), profiles).drop("text")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by three-word shingles that overlap by 85 %."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs, words=3, threshold=0.85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tagger = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    scored = toxicity.score(docs.withColumn("held_out", held_out()), tagger)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), F.size("spans").alias("n_spans"))
+
+
+def list_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of pattern finds by kind, and all spans, for every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    patterns = F.filter("spans", lambda s: s["pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(patterns, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, personal_data.KINDS),
+                        F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
