@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import contamination, language, mixing, near_duplicates, personal_data, quality, sharding, toxicity, url_filter
+from vitrina.llm import contamination, language, mixing, near_duplicates, personal_data, quality, repeats, sharding, toxicity, url_filter
 from vitrina.sources.tables import read_table
 
 #: Sites that are let in or kept out, with their subdomains.
@@ -100,3 +100,11 @@ def list_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(counted, personal_data.KINDS),
                         F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat an earlier one, and a checksum of the others."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
