@@ -5,12 +5,14 @@ A document is its set of word shingles; two documents are linked when their sets
 branch the documents: each branch picks a random order of all shingles and follows the document's
 first shingle in that order, so that similar documents mostly take the same branch. A node that is
 small enough is compared exhaustively on full sets; a larger one branches again, twice, by orders that
-depend on the path. Two sets at the threshold t share a first branch with probability t, so all of
+depend on the path. Within a node, documents are first compared by their first shingles in `TOKENS`
+orders; those with at least `LIKELY` equal ones form a cluster, which is compared on full sets (a link
+at 0.8 has fewer with probability 1e-5). Two sets at the threshold t share a first branch with probability t, so all of
 `TREES` trees miss them with probability (1 - t) ** TREES: 3e-7 at 0.85, 3e-6 at 0.8.
 
 How it scales: documents with equal sets are one row from the start, however many copies there are.
-Branching moves ids and a few tokens; nodes of one document drop out, and nodes with the same members
-are compared once. Full sets travel only to nodes that compare them. A node is compared within one
+Branching moves ids and a few tokens; nodes of one document drop out, and nodes or clusters with the
+same members are compared once. Full sets travel only to the clusters that compare them. A node is compared within one
 task only up to `NODE_SHINGLES`. Groups that stay larger after `LEVELS` branchings consist of close
 copies; they are compared in parts, each with the group's first document, and dealt anew by each tree.
 Links within a node leave it as one row per document. Components come from label propagation.
@@ -28,7 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from vitrina.llm.common import stored
 from vitrina.llm.shingles import mixed, shingle_set
@@ -36,7 +38,8 @@ from vitrina.operators.graph import connected_components
 
 WORDS, THRESHOLD = 5, 0.8
 TREES, LEVELS, TOKENS = 8, 5, 24
-NODE_SHINGLES = 1_000_000
+LIKELY = 10
+NODE_SHINGLES, LEAST_WEIGHT = 1_000_000, 100
 _ORDERS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64))
 
 
@@ -63,11 +66,11 @@ def fingerprint(text: Column, words: int) -> Column:
 def branch(classes: DataFrame) -> DataFrame:
     """Nodes to compare: ``(path, doc_id)`` from ``classes (doc_id, n_shingles, tokens)``."""
     first = F.transform(F.slice("tokens", 1, TREES), lambda token, tree: F.xxhash64(tree, token))
-    rows = classes.withColumn("path", F.explode(first))
+    rows = classes.select("doc_id", "n_shingles", F.explode(first).alias("path"))
     leaves = []
     for level in range(LEVELS + 1):
         nodes = stored(rows.groupBy("path").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"), F.min("doc_id").alias("first_id"),
+            F.count(F.lit(1)).alias("n"), F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT))).alias("weight"), F.min("doc_id").alias("first_id"),
             F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1"), "duplicate_nodes")
         small = nodes.where(F.col("weight") <= NODE_SHINGLES).groupBy("n", "members").agg(F.min("path").alias("path"))
         leaves.append(rows.join(small.select("path"), "path").select("path", "doc_id"))
@@ -83,7 +86,8 @@ def branch(classes: DataFrame) -> DataFrame:
             break
         children = F.transform(F.array(F.lit(0), F.lit(1)), lambda k: F.xxhash64(
             "path", k, F.get("tokens", F.pmod(F.xxhash64("path", k), F.lit(TOKENS)).cast("int"))))
-        rows = stored(rows.select("doc_id", "n_shingles", "tokens", F.explode(children).alias("path")), "duplicate_branches")
+        with_tokens = rows.select("path", "doc_id").join(classes, "doc_id")
+        rows = stored(with_tokens.select("doc_id", "n_shingles", F.explode(children).alias("path")), "duplicate_branches")
     every = leaves[0]
     for more in leaves[1:]:
         every = every.union(more)
@@ -116,6 +120,19 @@ def compare(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return result
 
 
+def likely(tokens: np.ndarray) -> np.ndarray:
+    """For each row of tokens the number of its cluster: rows with `LIKELY` equal tokens, and chains."""
+    component = np.arange(len(tokens))
+    for k in range(len(tokens) - 1):
+        if (component[k:] == component[k]).all():
+            continue
+        near = k + 1 + np.flatnonzero((tokens[k + 1:] == tokens[k]).sum(axis=1) >= LIKELY)
+        if (component[near] != component[k]).any():
+            joined = np.unique(component[np.append(near, k)])
+            component[np.isin(component, joined)] = joined[0]
+    return component
+
+
 def groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Whole groups from batches sorted by ``key``."""
     rest: list[pd.DataFrame] = []
@@ -147,7 +164,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     distinct = prints.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"))
     classes = stored(distinct, "duplicate_classes")
-    places = branch(classes.drop("digest")).groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
+
+    def clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for node in groups(batches, "path"):
+            component = likely(np.vstack(node["tokens"].to_list()))
+            order = np.argsort(component, kind="stable")
+            ids = node["doc_id"].to_numpy()[order]
+            found = np.split(ids, np.flatnonzero(np.diff(component[order])) + 1)
+            rows = [(xxh3_64_intdigest(np.sort(own).tobytes()) - 2**63, doc) for own in found if len(own) > 1 for doc in own]
+            if rows:
+                yield pd.DataFrame(rows, columns=["path", "doc_id"])
+
+    nodes = branch(classes.drop("digest")).join(classes.select("doc_id", "tokens"), "doc_id")
+    nodes = nodes.repartition("path").sortWithinPartitions("path")
+    places = nodes.select("path", "doc_id", "tokens").mapInPandas(clusters, "path long, doc_id long").groupBy("doc_id").agg(
+        F.collect_set("path").alias("paths"))
     wanted = stored(places.join(classes.select("doc_id", "digest"), "doc_id"), "duplicate_places")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +199,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pd.DataFrame({"doc_id": node["doc_id"], "link": names})[linked]
 
     texts = own.where("text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
-    full = texts.join(wanted, "doc_id").select("doc_id", "text", "paths", "digest").mapInPandas(sets, "path long, doc_id long, shingles binary")
+    full = texts.join(wanted.hint("merge"), "doc_id")  # that side grows with the corpus: no broadcast
+    full = full.select("doc_id", "text", "paths", "digest").mapInPandas(sets, "path long, doc_id long, shingles binary")
     found = full.repartition("path").sortWithinPartitions("path").mapInPandas(links, "doc_id long, link string")
     components = connected_components(stored(found, "duplicate_links"), "doc_id", "link")
     named = classes.select("doc_id", "digest").join(components, "doc_id", "left").select(
