@@ -35,10 +35,13 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 from vitrina.llm.common import stored
 from vitrina.llm.shingles import mixed
 
-LENGTH, SEED = 50, 16
+LENGTH, SEED = 50, 12
 #: Text that is cut into pieces at a time, and text whose pieces share a bucket, in bytes.
-BLOCK_BYTES, BUCKET_BYTES = 4_000_000, 8_000_000
-PARTS = ("text", "sizes", "docs", "starts", "copies", "copy_docs", "copy_starts")
+BLOCK_BYTES, BUCKET_BYTES = 2_000_000, 8_000_000
+#: A bucket is searched in so many parts, one after the other, to save memory.
+SHARES = 8
+PARTS = {"text": np.uint8, "sizes": np.int32, "docs": np.int64, "starts": np.int32,
+         "copies": np.int32, "copy_docs": np.int64, "copy_starts": np.int32}
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -49,7 +52,7 @@ def _words(data: np.ndarray) -> np.ndarray:
 def _seeds(data: np.ndarray) -> np.ndarray:
     """Hash of the `SEED` bytes from each position on."""
     eight = _words(data)
-    return mixed(eight[:-8] ^ mixed(eight[8:]))
+    return mixed(eight[:8 - SEED] ^ mixed(eight[SEED - 8:]))
 
 
 def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,82 +107,94 @@ def cut(docs: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[dict]:
     places = starts - np.concatenate([[0], ends[:-1]])[owner]
     bucket = (least % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    press = ZstdCompressor(level=3)
+    press = ZstdCompressor(level=6)
     for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         later = docs[owner[own]] != docs[owner[source[own]]]
         sent, copies = own[~later], own[later]
         columns = (_gather(data, starts[sent], sizes[sent]), sizes[sent], np.diff(docs[owner[sent]], prepend=0),
                    places[sent], np.searchsorted(sent, source[copies]), docs[owner[copies]], places[copies])
-        yield {"bucket": int(bucket[own[0]])} | {name: press.compress(np.ascontiguousarray(c).tobytes()) for name, c in zip(PARTS, columns)}
+        yield {"bucket": int(bucket[own[0]])} | {name: press.compress(c.astype(kind).tobytes()) for (name, kind), c in zip(PARTS.items(), columns)}
 
 
 class RunIndex:
-    """Run-length index of the `LENGTH`-byte strings of some pieces; see the module's description."""
+    """Run-length index of the `LENGTH`-byte strings at some places of a text; see the module's
+    description. ``docs`` has the document of each place."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray):
-        strings = sizes - LENGTH + 1
-        self.begins = np.cumsum(strings) - strings
-        at = np.repeat(starts - self.begins, strings) + np.arange(strings.sum())
+    def __init__(self, data: np.ndarray, at: np.ndarray, docs: np.ndarray):
         eight = _words(data)
         keys = [eight[at + k] for k in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
         order = np.lexsort(keys[::-1])
         differs = np.zeros(len(order), bool)
         differs[:1] = True
         for key in keys:
-            key = key[order]
-            differs[1:] |= key[1:] != key[:-1]
+            differs[1:] |= key[order[1:]] != key[order[:-1]]
         before = np.where(at > 0, data[at - 1], 0)[order]
-        before[np.isin(order, self.begins)] = 0  # nothing comes before a piece
         run = differs.copy()
         run[1:] |= before[1:] != before[:-1]
         self.runs = np.flatnonzero(run)
-        self.samples = np.minimum.reduceat(np.repeat(docs, strings)[order], self.runs) if len(order) else docs[:0]
-        # Runs of the same string share their smallest sample.
-        self.string = np.cumsum(differs[self.runs]) - 1
-        self.first = np.minimum.reduceat(self.samples, np.flatnonzero(differs[self.runs])) if len(order) else docs[:0]
+        self.bytes = before[self.runs]
+        self.samples = np.minimum.reduceat(docs[order], self.runs)
+        self.strings = np.flatnonzero(differs[self.runs])  # the first run of each string
         self.rows = np.empty(len(order), np.int64)
         self.rows[order] = np.arange(len(order))
 
     def first_documents(self) -> np.ndarray:
-        """The smallest document with each string, in the order of the pieces."""
-        return self.first[self.string[np.searchsorted(self.runs, self.rows, "right") - 1]]
+        """The smallest document with the string at each place."""
+        run = np.searchsorted(self.runs, self.rows, "right") - 1
+        return np.minimum.reduceat(self.samples, self.strings)[np.searchsorted(self.strings, run, "right") - 1]
+
+
+def search(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, start and size of the ranges of pieces that repeat pieces of earlier documents."""
+    begins = np.cumsum(sizes) - sizes
+    _, same = np.unique(_identity(text, begins, sizes), return_inverse=True)
+    first = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(first, same, docs)
+    later = np.flatnonzero(docs > first[same])  # whole pieces
+    rest = np.flatnonzero(docs == first[same])
+    strings = sizes[rest] - LENGTH + 1
+    owner = np.repeat(rest, strings)
+    at = np.repeat(begins[rest] - (np.cumsum(strings) - strings), strings) + np.arange(strings.sum())
+    # Only strings whose hash occurs twice can repeat; the index compares them byte by byte.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_seeds(text))])
+    hashes = sums[at + LENGTH - SEED + 1] - sums[at]
+    ranked = np.sort(hashes)
+    twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    if not len(twice):
+        return later, np.zeros(len(later), np.int64), sizes[later]
+    maybe = twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes
+    at, owner = at[maybe], owner[maybe]
+    hit = RunIndex(text, at, docs[owner]).first_documents() < docs[owner]
+    at, owner = at[hit], owner[hit]
+    new = np.ones(len(at), bool)
+    new[1:] = (at[1:] != at[:-1] + 1) | (owner[1:] != owner[:-1])
+    heads = np.flatnonzero(new)
+    lasts = np.append(heads[1:], len(at))[:len(heads)] - 1
+    return (np.append(later, owner[heads]), np.append(np.zeros(len(later), np.int64), at[heads] - begins[owner[heads]]),
+            np.append(sizes[later], at[lasts] - at[heads] + LENGTH))
 
 
 def marked(batch: pd.DataFrame) -> pd.DataFrame:
     """Ranges ``(doc_id, start, end)`` that a bucket marks."""
-    press = ZstdDecompressor()
-    read = lambda row, name: np.frombuffer(press.decompress(getattr(row, name)), np.uint8 if name == "text" else np.int64)
-    rows = [{name: read(row, name) for name in PARTS} for row in batch.itertuples(index=False)]
-    shift = np.cumsum([0, *(len(r["sizes"]) for r in rows)])
-    text, sizes, starts = (np.concatenate([r[name] for r in rows]) for name in ("text", "sizes", "starts"))
-    docs = np.concatenate([np.cumsum(r["docs"]) for r in rows])
-    at = np.cumsum(sizes) - sizes
-    _, same = np.unique(_identity(text, at, sizes), return_inverse=True)
-    first = np.full(same.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, same, docs)
-    earliest = first[same]
-    # Later copies of a piece are marked whole: copies within a batch, and between batches.
-    source = np.concatenate([r["copies"] + s for r, s in zip(rows, shift)])
-    copy_docs, copy_starts = (np.concatenate([r[name] for r in rows]) for name in ("copy_docs", "copy_starts"))
-    whole = docs > earliest
-    found = [(copy_docs, copy_starts, sizes[source]), (docs[whole], starts[whole], sizes[whole])]
-    # The rest is compared string by string, if another piece has the same smallest hash.
-    rest = np.flatnonzero(~whole)
-    seeds = np.minimum.reduceat(_seeds(np.append(text, np.zeros(SEED, np.uint8))), np.column_stack(
-        [at[rest], at[rest] + sizes[rest] - SEED + 1]).ravel())[::2] if len(rest) else np.empty(0, np.uint64)
-    _, group, times = np.unique(seeds, return_inverse=True, return_counts=True)
-    rest = rest[times[group] > 1]
-    if len(rest):
-        index = RunIndex(text, at[rest], sizes[rest], docs[rest])
-        strings = sizes[rest] - LENGTH + 1
-        owner = np.repeat(np.arange(len(rest)), strings)
-        hit = np.flatnonzero(index.first_documents() < docs[rest][owner])
-        new = np.ones(len(hit), bool)
-        new[1:] = (hit[1:] != hit[:-1] + 1) | (owner[hit[1:]] != owner[hit[:-1]])
-        heads = np.flatnonzero(new)
-        lasts = np.append(heads[1:], len(hit))[:len(heads)] - 1
-        own = owner[hit[heads]]
-        found.append((docs[rest][own], starts[rest][own] + hit[heads] - index.begins[own], hit[lasts] - hit[heads] + LENGTH))
+    press, found, shares = ZstdDecompressor(), [], [[] for _ in range(SHARES)]
+    for row in batch.itertuples(index=False):
+        own = {name: np.frombuffer(press.decompress(getattr(row, name)), kind) for name, kind in PARTS.items()}
+        text, sizes, docs, starts = own["text"], own["sizes"].astype(np.int64), np.cumsum(own["docs"]), own["starts"].astype(np.int64)
+        # Copies of a piece in later documents of the same block are marked whole.
+        found.append((own["copy_docs"], own["copy_starts"].astype(np.int64), sizes[own["copies"]]))
+        begins = np.cumsum(sizes) - sizes
+        seeds = np.append(_seeds(text), np.uint64(0))
+        least = np.minimum.reduceat(seeds, np.column_stack([begins, begins + sizes - SEED + 1]).ravel())[::2]
+        share = (least >> np.uint64(40)) % np.uint64(SHARES)
+        for k, kept in enumerate(shares):
+            mine = np.flatnonzero(share == k)
+            kept.append((_gather(text, begins[mine], sizes[mine]), sizes[mine], docs[mine], starts[mine]))
+    for kept in shares:
+        text, sizes, docs, starts = (np.concatenate(x) for x in zip(*kept))
+        if len(sizes):
+            piece, start, size = search(text, sizes, docs)
+            found.append((docs[piece], starts[piece] + start, size))
+        kept.clear()
     doc, start, size = (np.concatenate(x) for x in zip(*found))
     return pd.DataFrame({"doc_id": doc, "start": start, "end": start + size})
 
