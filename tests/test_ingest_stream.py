@@ -113,16 +113,10 @@ def test_late_older_capture_never_wins(spark):
     assert [r.name for r in a.collect()] == ["new"] == [r.name for r in b.collect()]
 
 
-def test_stream_ingest_with_bounded_dedup_state(spark, sf001):
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    caps = _split_captures(spark, sf001, f"{run}/src")
-    query = stream.start_capture_ingest(
-        stream.read_capture_stream(spark, f"{run}/src/*", "*.parquet", max_files_per_trigger=1),
-        f"{run}/bronze", f"{run}/ck", dedup_horizon="2 days")
-    query.awaitTermination()
-    got = ingest.read_bronze_dataset(spark, f"{run}/bronze")
-    want = ingest.captures_to_bronze(caps, ingest.CAPTURE_BATCH_ID)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+def test_captures_microseconds_apart_both_count(spark):
+    times = [T0, T0 + dt.timedelta(microseconds=300), T0]
+    rows = spark.createDataFrame([(1, "u", "reviews", "{}", 200, "{}", t) for t in times], schemas.CAPTURED_RESPONSES)
+    assert rows.select(stream.capture_digest()).distinct().count() == 2
 
 
 def _brute_force_current(bronze_rows, capture_rows):

@@ -26,6 +26,14 @@ JSON_WHITESPACE = " \t\n\r\x0b\x0c"
 PARSE_OPTIONS = {"mode": "PERMISSIVE"}
 
 
+STRICT_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_invalid",
+    "allowSingleQuotes": "false",
+    "allowUnquotedControlChars": "false",
+}
+
+
 def parse_payload(text: Column | str, schema: StructType) -> Column:
     """Parse JSON text into a struct of the declared schema; invalid text gives a NULL struct."""
     return F.from_json(text, schema, PARSE_OPTIONS)
@@ -49,11 +57,14 @@ def strip_body(text: Column | str) -> Column:
 
 
 def is_single_json(text: Column | str) -> Column:
-    """True when the whole text is exactly one JSON value (no trailing junk); NULL text gives false."""
+    """True when the whole text is exactly one JSON value (no trailing junk); NULL text gives false.
+
+    Strict JSON: single quotes and raw control characters are not accepted.
+    """
     t = F.col(text) if isinstance(text, str) else text
     in_array = F.get_json_object(F.concat(F.lit("["), t, F.lit("]")), "$")
-    in_object = F.get_json_object(F.concat(F.lit('{"v":'), t, F.lit("}")), "$")
-    return F.coalesce(in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
+    in_object = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "v string, _invalid string", STRICT_OPTIONS)
+    return F.coalesce(in_array.isNotNull() & in_object.isNotNull() & in_object["_invalid"].isNull(), F.lit(False))
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -89,7 +89,7 @@ def queue_insert_new(queue: DataFrame, urls: DataFrame, now: datetime) -> DataFr
         .select(
             "url",
             F.lit(False).alias("processed"),
-            F.lit(now).cast("timestamp_ntz").alias("created_at"),
+            F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"),
             F.lit(None).cast("int").alias("commodity_id"),
         )
     )

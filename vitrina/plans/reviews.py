@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from vitrina.functions.json import parse_payload
 from vitrina.functions.text import href_product_id
-from vitrina.operators.basic import array_unnest, bronze_valid
+from vitrina.operators.basic import bronze_valid
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.graph import connected_components
 from vitrina.operators.ranking import top_k, top_k_per_group
@@ -21,7 +21,7 @@ from vitrina.plans.silver import (
     PRODUCTS_ENRICHED_SQL,
     REVIEW_STATS_ENRICHED_SQL,
     REVIEWS_ENRICHED_SQL,
-    parsed_pages,
+    parsed_pages, unnest_reviews,
     products_enriched,
     review_stats_enriched,
     reviews_enriched,
@@ -105,7 +105,7 @@ def review_listings(bronze: DataFrame) -> DataFrame:
     linked = parsed_pages(bronze_valid(bronze, "reviews")).select(
         href_product_id(page.getField("self").getField("href")).alias("product_id"), "_page"
     )
-    items = array_unnest(linked, page.getField("value"), ["product_id"], "r")
+    items = unnest_reviews(linked, ["product_id"])
     r = F.col("r")
     return items.select(
         "product_id",
@@ -263,7 +263,8 @@ def review_length_by_rating(reviews: DataFrame) -> DataFrame:
         (F.count_if(F.col("_len") == 0) / F.count(F.lit(1))).alias("empty_share"),
     )
     lengths = value_summary(src.where(F.col("_len") > 0), ["rating"], "_len", {"median_length": 0.5})
-    return per.join(lengths.select("rating", "median_length", F.col("mean").alias("mean_length")), "rating", "left")
+    lengths = lengths.select(F.col("rating").alias("_rating"), "median_length", F.col("mean").alias("mean_length"))
+    return per.join(lengths, F.col("rating").eqNullSafe(F.col("_rating")), "left").drop("_rating")
 
 
 def review_length_by_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,10 +122,21 @@ def silver_review_stats(bronze: DataFrame) -> DataFrame:
 def silver_review(bronze: DataFrame) -> DataFrame:
     """One typed row per review element on every valid review page, duplicates kept."""
     pages = parsed_pages(bronze_valid(bronze, "reviews"), F.col("commodity_id").alias("product_id"))
-    items = array_unnest(pages, F.col("_page").getField("value"), ["product_id"], "r")
+    items = unnest_reviews(pages, ["product_id"])
     return items.select("product_id", *[_field(F.col("r"), f, t).alias(a) for f, t, a in REVIEW_FIELDS])
 
 
+def unnest_reviews(pages: DataFrame, keep: list[str], with_position: bool = False) -> DataFrame:
+    """One row per element of each page's review array, parsed into column ``r``.
+
+    Elements are parsed one by one: one that is no object gives a row of NULLs and leaves the others
+    of its page alone.
+    """
+    items = array_unnest(pages, F.col("_page").getField("value"), keep, "_item", with_position)
+    kept = [c for c in items.columns if c != "_item"]
+    return items.select(*kept, parse_payload(F.col("_item"), schemas.REVIEW_ITEM).alias("r"))
+
+
 def parsed_pages(rows: DataFrame, *keep) -> DataFrame:
     """Review-page rows with the payload parsed once into column ``_page``.
 
@@ -240,7 +251,7 @@ def reviews_enriched(bronze: DataFrame) -> DataFrame:
     linked = parsed_pages(bronze_with_payload(bronze, "reviews"), *LATEST).select(
         href_product_id(page.getField("self").getField("href")).alias("product_id"), "_page", *LATEST
     )
-    items = array_unnest(linked, F.col("_page").getField("value"), ["product_id", *LATEST], "r", with_position=True)
+    items = unnest_reviews(linked, ["product_id", *LATEST], with_position=True)
     r = F.col("r")
     keyed = items.select(
         r.getField("name").alias("author"),

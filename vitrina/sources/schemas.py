@@ -91,7 +91,7 @@ REVIEWS_PAGE = T.StructType(
     [
         T.StructField("self", _struct("href")),
         T.StructField("paging", _struct("size", "limit", "offset")),
-        T.StructField("value", T.ArrayType(REVIEW_ITEM)),
+        T.StructField("value", T.ArrayType(S)),
     ]
 )
 

@@ -20,27 +20,32 @@ BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
 # Name of the first element (after the XML declaration, comments and doctype), without prefix.
 ROOT_ELEMENT = r"<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 
-LOC_SCHEMA = "url array<struct<loc: string>>, sitemap array<struct<loc: string>>"
+LOC_SCHEMA = "url array<struct<loc: array<string>>>, sitemap array<struct<loc: array<string>>>"
+COMMENT = r"(?s)<!--.*?-->"
+# CDATA text is taken as written: leave out an ampersand whose next CDATA mark is an end.
+OUTSIDE_CDATA = r"(?!(?:(?!<!\[CDATA\[)[\s\S])*?\]\]>)"
 KINDS = ("sitemapindex", "urlset")
 
 
 def escape_bare_ampersands(xml: Column) -> Column:
-    return F.regexp_replace(xml, BARE_AMPERSAND, "&amp;")
+    with_cdata = F.regexp_replace(xml, BARE_AMPERSAND + OUTSIDE_CDATA, "&amp;")
+    return F.when(F.contains(xml, F.lit("<![CDATA[")), with_cdata).otherwise(F.regexp_replace(xml, BARE_AMPERSAND, "&amp;"))
 
 
 def root_kind(xml: Column) -> Column:
     """``sitemapindex``, ``urlset`` or NULL for other roots."""
-    root = F.regexp_extract(xml, ROOT_ELEMENT, 1)
+    root = F.regexp_extract(F.regexp_replace(xml, COMMENT, ""), ROOT_ELEMENT, 1)
     return F.when(root.isin(*KINDS), root)
 
 
 def document_locs(xml: Column, kind: Column) -> Column:
     """Array of the document's loc texts in document order (entries without a loc are skipped)."""
-    parsed = F.from_xml(escape_bare_ampersands(xml), LOC_SCHEMA, {"ignoreSurroundingSpaces": "false"})
+    parsed = F.from_xml(escape_bare_ampersands(xml), LOC_SCHEMA, {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"})
     entries = F.when(kind == "sitemapindex", parsed.getField("sitemap")).when(
         kind == "urlset", parsed.getField("url")
     )
-    return F.filter(F.transform(entries, lambda e: e.getField("loc")), lambda loc: loc.isNotNull())
+    locs = F.transform(entries, lambda e: F.coalesce(e.getField("loc"), F.array().cast("array<string>")))
+    return F.filter(F.flatten(locs), lambda loc: loc.isNotNull())
 
 
 def sitemap_parse(docs: DataFrame) -> DataFrame:

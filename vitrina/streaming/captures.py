@@ -42,29 +42,26 @@ def read_capture_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
 
 
 def capture_digest() -> Column:
-    """SHA-256 of every captured column; equal digests mean identical captures."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in schemas.CAPTURE_COLUMNS])), 256)
+    """SHA-256 of every captured column; equal digests mean identical captures.
+
+    Times enter as microseconds, because JSON text would cut them to milliseconds.
+    """
+    columns = {c: F.col(c) for c in schemas.CAPTURE_COLUMNS} | {"captured_at": F.unix_micros("captured_at")}
+    return F.sha2(F.to_json(F.struct(*[column.alias(name) for name, column in columns.items()])), 256)
 
 
-def distinct_captures(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drop repeated captures across micro-batches and restarts.
+def distinct_captures(stream: DataFrame) -> DataFrame:
+    """Drop repeated captures across micro-batches and restarts, however far apart they arrive.
 
-    Without ``horizon`` every digest is remembered (exact, state grows with the number of captures).
-    With a horizon such as ``"2 days"`` the state keeps digests only that long past the newest
-    capture time seen: repeats arriving further apart, and captures later than the horizon, are then
-    no longer recognised (the latter are dropped by the watermark).
+    Every digest is remembered, so the state grows with the number of captures.
     """
-    keyed = stream.withColumn("_digest", capture_digest())
-    if horizon is None:
-        return keyed.dropDuplicates(["_digest"]).drop("_digest")
-    return keyed.withWatermark("captured_at", horizon).dropDuplicatesWithinWatermark(["_digest"]).drop("_digest")
+    return stream.withColumn("_digest", capture_digest()).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def start_capture_ingest(stream: DataFrame, bronze_path: str, checkpoint: str,
-                         batch_id: str = CAPTURE_BATCH_ID, available_now: bool = True,
-                         dedup_horizon: str | None = None) -> StreamingQuery:
+                         batch_id: str = CAPTURE_BATCH_ID, available_now: bool = True) -> StreamingQuery:
     """Append decoded, deduplicated captures to bronze, partitioned by endpoint and batch."""
-    rows = captures_to_bronze(distinct_captures(stream, dedup_horizon), batch_id, deduplicate=False)
+    rows = captures_to_bronze(distinct_captures(stream), batch_id, deduplicate=False)
     writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy(*BRONZE_PARTITIONS).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
