@@ -27,9 +27,9 @@ from vitrina.plans.silver import (
     valid_rows_sql,
     write_flat_table,
 )
-from vitrina.session import dataset_path
+from vitrina.session import snapshot_path
 from vitrina.sources import schemas, tables
-from vitrina.sources.files import csv_export, csv_scan, table_replace
+from vitrina.sources.files import csv_export, csv_scan
 
 GOLD_COLUMNS = [
     "product_id", "price", "name", "breadcrumb_section", "breadcrumb_category",
@@ -63,7 +63,7 @@ def gold_price_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     products = write_flat_table(spark, silver_product(b), "silver_product")
     stats = write_flat_table(spark, silver_review_stats(b), "silver_review_stats")
     gold = gold_price_features(products, stats)
-    return table_replace(gold, "gold_ml_price_features", dataset_path(spark, "tables/gold_ml_price_features"))
+    return write_flat_table(spark, gold, "gold_ml_price_features")
 
 
 def gold_price_features_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,20 +71,12 @@ def gold_price_features_latest_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def gold_csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the gold table as CSV and load it back with the declared gold schema."""
-    gold = gold_price_features_job(spark, data_dir)
-    path = dataset_path(spark, "exports/gold_ml_price_features_csv")
-    csv_export(gold, path)
+    """Export the current price features of each product as CSV and load them with the declared schema."""
+    path = snapshot_path(spark, "gold_price_features_csv")
+    csv_export(gold_price_features_latest(tables.bronze(spark, data_dir)), path)
     return csv_scan(spark, path, schemas.GOLD)
 
 
-def gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table as profiled: rebuilt from bronze, then read by name."""
-    return gold_price_features_job(spark, data_dir)
-
-
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _GOLD_SELECT = """

@@ -1,19 +1,27 @@
 """Profiles of the gold price-feature table: the numbers behind the exploratory charts.
 
-Each ``*_job`` rebuilds the gold table from bronze (``gold_table``) and profiles what was written.
-The profile functions themselves take any DataFrame with the gold columns.
+The gold table pairs each detail row of a product with each of its statistics rows, so it grows with
+the square of a product's fetches. The jobs don't build it: `GoldRows` says for each detail row how
+many gold rows it stands for, and the profiles count it that often. The work grows with the fetches.
+
+The profile functions also take any DataFrame with the gold columns, each row then counting once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from vitrina.functions.scalar import rating_bucket
 from vitrina.operators import stats
-from vitrina.plans.gold import GOLD_PRICE_FEATURES_SQL, gold_table
-from vitrina.plans.silver import products_enriched, silver_review
-from vitrina.sources import tables
+from vitrina.operators.basic import left_enrich, priced_products
+from vitrina.plans.gold import GOLD_COLUMNS, GOLD_PRICE_FEATURES_SQL, STATS_FEATURES
+from vitrina.plans.silver import products_enriched, silver_product, silver_review, silver_review_stats
+from vitrina.sources import schemas, tables
 
 NUMERIC_FEATURES = [
     "price", "sales", "rating", "review_count", "avg_rating", "recommendation_rate", "complaint_rate",
@@ -21,15 +29,97 @@ NUMERIC_FEATURES = [
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def price_describe(gold: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class GoldRows:
+    """The gold table's two sides before they are paired.
+
+    ``products`` holds the priced, categorised detail rows and ``ROWS``, the number of gold rows of each:
+    the statistics rows of its product, at least one. ``stats`` holds the statistics rows.
+    """
+
+    products: DataFrame
+    stats: DataFrame
+
+
+ROWS = "gold_rows"
+DETAIL_FEATURES = [c for c in NUMERIC_FEATURES if c not in STATS_FEATURES]
+RATING_FEATURES = [c for c in NUMERIC_FEATURES if c in STATS_FEATURES]
+
+
+def gold_rows(bronze: DataFrame) -> GoldRows:
+    """Both sides of the gold table, from bronze."""
+    stats_rows = silver_review_stats(bronze).select(*STATS_FEATURES)
+    per_product = stats_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias(ROWS))
+    details = left_enrich(priced_products(silver_product(bronze)), per_product, "product_id")
+    columns = [c for c in GOLD_COLUMNS if c not in STATS_FEATURES or c == "product_id"]
+    return GoldRows(details.select(*columns, F.coalesce(ROWS, F.lit(1)).alias(ROWS)), stats_rows)
+
+
+def _gold_columns(gold: GoldRows, missing: Callable[[StructField], Column]) -> DataFrame:
+    """Profile of the gold columns; ``missing`` says which values don't count as present."""
+    fields = StructType.fromDDL(schemas.GOLD).fields
+    ratings = [f for f in fields if f.name in STATS_FEATURES and f.name != "product_id"]
+    per_product = gold.stats.groupBy("product_id").agg(*[F.count_if(~missing(f)).alias(f"{f.name}_present") for f in ratings])
+    joined = left_enrich(gold.products, per_product, "product_id")
+    present = {f.name: F.sum(F.when(~missing(f), F.col(ROWS)).otherwise(0)) for f in fields if f not in ratings}
+    present |= {f.name: F.sum(f"{f.name}_present") for f in ratings}
+    return stats.column_profile(joined, fields, present, F.sum(ROWS))
+
+
+def gold_column_profile(gold: GoldRows) -> DataFrame:
+    """`stats.table_profile` of the gold table."""
+    return _gold_columns(gold, lambda f: F.col(f.name).isNull())
+
+
+def gold_null_summary(gold: GoldRows) -> DataFrame:
+    """`stats.null_summary` of the gold table."""
+    return stats.ranked_nulls(_gold_columns(gold, stats.is_missing))
+
+
+def gold_correlations(gold: GoldRows) -> DataFrame:
+    """`feature_correlations` of the gold table, from sums per product.
+
+    Every detail row of a product meets every statistics row of it. So sums over one side are multiplied
+    by the other side's row count, and sums of products of both sides are products of sums.
+    """
+    fields = ["a", "b", *stats.PAIR_SUMS, *stats.PAIR_RANGES]
+
+    def per_product(df: DataFrame, keys: list[str], features: list[str], name: str) -> DataFrame:
+        """One row per product with a short list: the sums of each pair of ``features``."""
+        return stats.pair_sums(df, keys, features).groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias(name))
+
+    def times(sums: Column, count: Column) -> Column:
+        return F.transform(sums, lambda s: F.struct(
+            *[(s[c] * count if c in stats.PAIR_SUMS else s[c]).alias(c) for c in fields]))
+
+    def across(d: Column, r: Column) -> Column:
+        values = {"a": d["a"], "b": r["b"], "n": d["n"] * r["n"], "x": d["x"] * r["n"], "y": r["x"] * d["n"],
+                  "xx": d["xx"] * r["n"], "yy": r["xx"] * d["n"], "xy": d["x"] * r["x"],
+                  "x_min": d["x_min"], "x_max": d["x_max"], "y_min": r["x_min"], "y_max": r["x_max"]}
+        return F.struct(*[values[c].alias(c) for c in fields])
+
+    def single(sums: Column) -> Column:
+        return F.filter(sums, lambda s: s["a"] == s["b"])
+
+    details = per_product(gold.products, ["product_id", ROWS], DETAIL_FEATURES, "d")
+    ratings = per_product(gold.stats, ["product_id"], RATING_FEATURES, "r")
+    d, r = F.col("d"), F.coalesce("r", F.array())
+    n_details = F.array_max(F.transform(d, lambda s: s["n"]))  # the price is never missing
+    both = F.flatten(F.transform(single(d), lambda x: F.transform(single(r), lambda y: across(x, y))))
+    sums = left_enrich(details, ratings, "product_id").select(
+        F.inline(F.concat(times(d, F.col(ROWS)), times(r, n_details), both)))
+    return stats.correlations(sums, NUMERIC_FEATURES)
+
+
+def price_describe(gold: DataFrame, weight: str | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of the price."""
-    s = stats.value_summary(gold, [], "price", QUARTILES)
+    s = stats.value_summary(gold, [], "price", QUARTILES, weight=weight)
     return s.select(F.col("n").cast("long").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def price_by_section(gold: DataFrame) -> DataFrame:
+def price_by_section(gold: DataFrame, weight: str | None = None) -> DataFrame:
     """Median, mean and count of prices per breadcrumb section, by mean descending."""
-    s = stats.value_summary(gold, ["breadcrumb_section"], "price", {"median": 0.5})
+    s = stats.value_summary(gold, ["breadcrumb_section"], "price", {"median": 0.5}, weight=weight)
     order = Window.orderBy(F.col("mean").desc(), F.col("breadcrumb_section").asc())
     return s.select(
         F.row_number().over(order).cast("int").alias("position"),
@@ -37,10 +127,10 @@ def price_by_section(gold: DataFrame) -> DataFrame:
     )
 
 
-def price_by_eshop(gold: DataFrame) -> DataFrame:
+def price_by_eshop(gold: DataFrame, weight: str | None = None) -> DataFrame:
     """Median price and row count per sub-store (NULL store left out), highest median first."""
     s = stats.value_summary(gold.where(F.col("eshop").isNotNull()), ["eshop"], "price", {"median": 0.5},
-                            moments=False)
+                            moments=False, weight=weight)
     order = Window.orderBy(F.col("median").desc(), F.col("eshop").asc())
     return s.select(
         F.row_number().over(order).cast("int").alias("position"),
@@ -48,40 +138,35 @@ def price_by_eshop(gold: DataFrame) -> DataFrame:
     )
 
 
-def price_box_by_rating(gold: DataFrame) -> DataFrame:
+def price_box_by_rating(gold: DataFrame, weight: str | None = None) -> DataFrame:
     """Box-plot statistics of price per right-closed product-rating bucket."""
-    bucketed = gold.select(rating_bucket(F.col("rating")).alias("bucket"), "price")
-    return stats.box_stats(bucketed, "bucket", "price")
+    bucketed = gold.select(rating_bucket(F.col("rating")).alias("bucket"), "price", *([weight] if weight else []))
+    return stats.box_stats(bucketed, "bucket", "price", weight)
 
 
-def price_histogram(gold: DataFrame, bins: int = 50) -> DataFrame:
-    return stats.histogram(gold, "price", bins)
+def price_histogram(gold: DataFrame, bins: int = 50, weight: str | None = None) -> DataFrame:
+    return stats.histogram(gold, "price", bins, weight)
 
 
-def log_price_histogram(gold: DataFrame, bins: int = 50) -> DataFrame:
+def log_price_histogram(gold: DataFrame, bins: int = 50, weight: str | None = None) -> DataFrame:
     """Histogram of ``log10(price)`` over positive prices."""
-    logs = gold.where(F.col("price") > 0).select(F.log10(F.col("price").cast("double")).alias("log_price"))
-    return stats.histogram(logs, "log_price", bins)
+    logs = gold.where(F.col("price") > 0).select(F.log10(F.col("price").cast("double")).alias("log_price"),
+                                               *([weight] if weight else []))
+    return stats.histogram(logs, "log_price", bins, weight)
 
 
 def feature_correlations(gold: DataFrame) -> DataFrame:
     return stats.corr_matrix(gold, NUMERIC_FEATURES)
 
 
-def top_warranties(gold: DataFrame, k: int = 10) -> DataFrame:
-    return stats.top_values(gold, "warranty", k).select("rank", "warranty", "count")
+def top_warranties(gold: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
+    return stats.top_values(gold, "warranty", k, weight).select("rank", "warranty", "count")
 
 
-def approx_price_quantiles_by_section(gold: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles and 90th percentile per section with bounded memory per group."""
-    q = F.percentile_approx(F.col("price").cast("double"), [0.25, 0.5, 0.75, 0.9], accuracy)
-    per = gold.where(F.col("price").isNotNull()).groupBy("breadcrumb_section").agg(
-        F.count(F.lit(1)).alias("n"), q.alias("q")
-    )
-    return per.select(
-        "breadcrumb_section", "n",
-        *[F.col("q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75", "q90"])],
-    )
+def approx_price_quantiles_by_section(gold: DataFrame, weight: str | None = None) -> DataFrame:
+    """Quartiles and 90th percentile per section as prices that occur, for sections of any size."""
+    probs = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9}
+    return stats.nearest_ranks(gold, ["breadcrumb_section"], "price", probs, weight)
 
 
 def approx_distinct_reviewers_by_section(reviews: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -98,7 +183,7 @@ def approx_distinct_reviewers_by_section(reviews: DataFrame, products: DataFrame
     )
 
 
-def gold_profile_report(gold: DataFrame) -> DataFrame:
+def gold_profile_report(gold: GoldRows) -> DataFrame:
     """All profiles of the gold table in one long table: ``(report, item, metric, value)``."""
 
     def long(df: DataFrame, report: str, item_cols: list[str], metrics: list[str]) -> DataFrame:
@@ -107,18 +192,19 @@ def gold_profile_report(gold: DataFrame) -> DataFrame:
         pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
         return df.select(F.lit(report).alias("report"), item.alias("item"), F.inline(pairs))
 
+    products = gold.products
     parts = [
-        long(stats.table_profile(gold), "table_profile", ["column_name", "dtype"], ["non_null", "row_count"]),
-        long(stats.null_summary(gold), "null_summary", ["column_name"], ["nulls"]),
-        long(price_describe(gold), "price_describe", [], ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
-        long(price_histogram(gold), "price_histogram", ["bin"], ["lo", "hi", "n"]),
-        long(log_price_histogram(gold), "log_price_histogram", ["bin"], ["lo", "hi", "n"]),
-        long(feature_correlations(gold), "feature_correlations", ["col_a", "col_b"], ["corr"]),
-        long(price_by_section(gold), "price_by_section", ["breadcrumb_section"], ["median", "mean", "count"]),
-        long(price_by_eshop(gold), "price_by_eshop", ["eshop"], ["median", "count"]),
-        long(price_box_by_rating(gold), "price_box_by_rating", ["bucket"],
+        long(gold_column_profile(gold), "table_profile", ["column_name", "dtype"], ["non_null", "row_count"]),
+        long(gold_null_summary(gold), "null_summary", ["column_name"], ["nulls"]),
+        long(price_describe(products, weight=ROWS), "price_describe", [], ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+        long(price_histogram(products, weight=ROWS), "price_histogram", ["bin"], ["lo", "hi", "n"]),
+        long(log_price_histogram(products, weight=ROWS), "log_price_histogram", ["bin"], ["lo", "hi", "n"]),
+        long(gold_correlations(gold), "feature_correlations", ["col_a", "col_b"], ["corr"]),
+        long(price_by_section(products, weight=ROWS), "price_by_section", ["breadcrumb_section"], ["median", "mean", "count"]),
+        long(price_by_eshop(products, weight=ROWS), "price_by_eshop", ["eshop"], ["median", "count"]),
+        long(price_box_by_rating(products, weight=ROWS), "price_box_by_rating", ["bucket"],
              ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "outliers"]),
-        long(top_warranties(gold), "top_warranties", ["rank", "warranty"], ["count"]),
+        long(top_warranties(products, weight=ROWS), "top_warranties", ["rank", "warranty"], ["count"]),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -130,51 +216,51 @@ def gold_profile_report(gold: DataFrame) -> DataFrame:
 
 
 def table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.table_profile(gold_table(spark, data_dir))
+    return gold_column_profile(gold_rows(tables.bronze(spark, data_dir)))
 
 
 def null_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.null_summary(gold_table(spark, data_dir))
+    return gold_null_summary(gold_rows(tables.bronze(spark, data_dir)))
+
+
+def feature_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold_correlations(gold_rows(tables.bronze(spark, data_dir)))
+
+
+def gold_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold_profile_report(gold_rows(tables.bronze(spark, data_dir)))
 
 
 def price_describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_describe(gold_table(spark, data_dir))
+    return price_describe(gold_rows(tables.bronze(spark, data_dir)).products, weight=ROWS)
 
 
 def price_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_histogram(gold_table(spark, data_dir))
+    return price_histogram(gold_rows(tables.bronze(spark, data_dir)).products, weight=ROWS)
 
 
 def log_price_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_price_histogram(gold_table(spark, data_dir))
-
-
-def feature_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_correlations(gold_table(spark, data_dir))
+    return log_price_histogram(gold_rows(tables.bronze(spark, data_dir)).products, weight=ROWS)
 
 
 def price_by_section_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_by_section(gold_table(spark, data_dir))
+    return price_by_section(gold_rows(tables.bronze(spark, data_dir)).products, weight=ROWS)
 
 
 def price_by_eshop_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_by_eshop(gold_table(spark, data_dir))
+    return price_by_eshop(gold_rows(tables.bronze(spark, data_dir)).products, weight=ROWS)
 
 
 def price_box_by_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_box_by_rating(gold_table(spark, data_dir))
+    return price_box_by_rating(gold_rows(tables.bronze(spark, data_dir)).products, weight=ROWS)
 
 
 def top_warranties_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_warranties(gold_table(spark, data_dir))
-
-
-def gold_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_profile_report(gold_table(spark, data_dir))
+    return top_warranties(gold_rows(tables.bronze(spark, data_dir)).products, weight=ROWS)
 
 
 def approx_price_quantiles_by_section_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_price_quantiles_by_section(gold_table(spark, data_dir))
+    return approx_price_quantiles_by_section(gold_rows(tables.bronze(spark, data_dir)).products, weight=ROWS)
 
 
 def approx_distinct_reviewers_by_section_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +361,10 @@ def gold_preview(gold: DataFrame, n: int = 5) -> DataFrame:
 
 
 def gold_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_preview(gold_table(spark, data_dir))
+    """Each detail row gives at least one gold row, so the first detail rows hold the first gold rows."""
+    gold = gold_rows(tables.bronze(spark, data_dir))
+    first = gold_preview(gold.products.drop(ROWS))
+    return gold_preview(left_enrich(first, gold.stats, "product_id").select(*GOLD_COLUMNS))
 
 
 GOLD_PREVIEW_SQL = f"{_G} SELECT * FROM g ORDER BY " + ", ".join(

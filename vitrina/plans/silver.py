@@ -27,7 +27,7 @@ from vitrina.operators.basic import array_unnest, bronze_valid, bronze_with_payl
 from vitrina.plans import sqltext
 from vitrina.operators.dedup import latest_by_key
 from vitrina.operators.nested import spec_map, star_counts
-from vitrina.session import dataset_path
+from vitrina.session import snapshot_path
 from vitrina.sources import schemas, tables
 from vitrina.sources.files import path_overwrite, table_replace
 
@@ -286,7 +286,8 @@ def latest_valid_responses(bronze: DataFrame) -> DataFrame:
 
 
 def write_flat_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return table_replace(df, name, dataset_path(spark, f"tables/{name}"))
+    """Write a new version and let the table name point to it; results that read an earlier one stay readable."""
+    return table_replace(df, name, snapshot_path(spark, f"tables/{name}"))
 
 
 def silver_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +317,7 @@ def silver_flat_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_enriched(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = dataset_path(spark, f"enriched/{name}")
+    path = snapshot_path(spark, f"enriched/{name}")
     path_overwrite(df, path)
     return spark.read.parquet(path)
 

@@ -45,7 +45,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def dataset_path(spark: SparkSession, name: str) -> str:
-    """Stable location of a named dataset below the shared root (replaced on each rebuild)."""
+    """Stable location below the shared root, for datasets that grow by partitions."""
     return f"{shared_dir(spark)}/vitrina/{name}"
 
 
