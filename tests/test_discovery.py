@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,3 +157,24 @@ def test_resolve_diff_and_discover_match_brute_force(spark, folder):
     want = {u: (p, c, i if i is not None else brute_force_url_id(u)) for u, (p, c, i) in want.items()}
     got = {r.url: (r.processed, r.created_at, r.commodity_id) for r in discovery.discover_urls(docs, queue).collect()}
     assert got == want
+
+
+def test_canonical_urls_merge_variants(spark):
+    t1, t2 = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    queue = spark.createDataFrame([
+        ("https://h/b-d12.htm", None, t2, 12), (" https://h/a-d12.htm?ref=x\n", False, t1, 12),
+        ("https://h/A-d13.htm", None, None, 12), ("https://h/item.htm?dq=12", True, None, 12),
+        ("https://h/item.htm?x=1&dq=5", None, None, 5), ("https://h/item.htm?u=-d5.htm&dq=5", None, t2, 5),
+        (" https://h/c/ ", None, t1, None), ("https://h/d/", True, None, None),
+    ], "url string, processed boolean, created_at timestamp_ntz, commodity_id int")
+    assert {tuple(r) for r in discovery.canonical_urls(queue).collect()} == {
+        ("https://h/a-d12.htm", True, t1, 12, 4), ("https://h/item.htm?u=-d5.htm&dq=5", None, t2, 5, 2),
+        (" https://h/c/ ", None, t1, None, 1), ("https://h/d/", True, None, None, 1)}
+
+
+def test_canonical_queue_keeps_every_url_counted(spark, sf0001):
+    merged = discovery.queue_url_canonical_job(spark, sf0001)
+    found = discovery.discover_urls_job(spark, sf0001)
+    assert merged.agg({"variants": "sum"}).first()[0] == found.count()
+    ids = merged.where("commodity_id IS NOT NULL")
+    assert ids.count() == found.where("commodity_id IS NOT NULL").select("commodity_id").distinct().count()

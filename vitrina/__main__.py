@@ -5,7 +5,8 @@
     python -m vitrina --list
 
 The job reads the stored tables of ``data_dir``; its result is written as Parquet to ``--output`` or
-shown with ``--show``. Datasets the job itself writes go below ``spark.checkpoint.dir`` (or
+shown with ``--show``. Jobs that store a batch name it after the start of the run, unless ``--batch-id``
+is given: give the id of an earlier run to replace its rows. Datasets the job itself writes go below ``spark.checkpoint.dir`` (or
 ``spark.vitrina.output.dir``), as for any other use of the library.
 """
 
@@ -13,11 +14,14 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import sys
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 JOB_MODULES = [
     "vitrina.plans.discovery", "vitrina.plans.ingest", "vitrina.plans.silver", "vitrina.plans.gold",
     "vitrina.plans.profile", "vitrina.plans.catalog", "vitrina.plans.reviews", "vitrina.plans.monitoring",
@@ -37,11 +41,13 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    started = datetime.now(timezone.utc)
     parser = argparse.ArgumentParser(prog="vitrina", description="Run one vitrina job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result as Parquet to this path (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--batch-id", help="id of the batch that an ingest job stores (default: the start time)")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
 
@@ -53,7 +59,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"give a job name ({len(registry)} known, see --list) and a data folder")
 
     spark = SparkSession.builder.appName(f"vitrina-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    job, options = registry[args.job], {}
+    if "batch_id" in inspect.signature(job).parameters:
+        options["batch_id"] = args.batch_id or f"{started:{BATCH_ID_FORMAT}}"
+    result = job(spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:

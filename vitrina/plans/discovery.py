@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.text import url_product_id
+from vitrina.functions.text import PRODUCT_URL_ID, first_capture, url_product_id
 from vitrina.operators.ranking import top_k, with_global_position
 from vitrina.plans import sqltext
 from vitrina.session import snapshot_path
@@ -169,6 +169,25 @@ def url_id_conflicts(queue: DataFrame) -> DataFrame:
     return per_id.where(F.col("url_count") >= 2)
 
 
+def canonical_urls(queue: DataFrame) -> DataFrame:
+    """One row per product instead of one per URL variant, with the number of ``variants`` merged.
+
+    The URL is the product's smallest page address without query and fragment that names its id
+    (``…-d<id>.htm``), or else its smallest URL. A product counts as processed once any variant was.
+    Rows without a product id stay as they are. Merging is a plain aggregation with partial sums, so a
+    product queued under very many variants sends one row per map task.
+    """
+    url = F.btrim("url", F.lit(" \t\r\n"))
+    page = F.regexp_extract(url, "^[^?#]*", 0)
+    short = F.when(first_capture(page, PRODUCT_URL_ID).try_cast("long") == F.col("commodity_id"), page)
+    merged = queue.where(F.col("commodity_id").isNotNull()).groupBy("commodity_id").agg(
+        F.coalesce(F.min(short), F.min(url)).alias("url"), F.bool_or("processed").alias("processed"),
+        F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("variants"))
+    others = queue.where(F.col("commodity_id").isNull()).withColumn("variants", F.lit(1).cast("long"))
+    columns = ["url", "processed", "created_at", "commodity_id", "variants"]
+    return merged.select(*columns).unionByName(others.select(*columns))
+
+
 def discover_urls(docs: DataFrame, queue: DataFrame, now: datetime = DISCOVERY_RUN_AT) -> DataFrame:
     """Next queue snapshot: unseen page URLs added, then missing product ids filled from URLs."""
     return queue_backfill_ids(queue_insert_new(queue, sitemap_resolve(docs), now))
@@ -242,6 +261,13 @@ def url_id_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_id_conflicts(tables.url_queue(spark, data_dir))
 
 
+def queue_url_canonical_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover new URLs, then write the queue with one URL per product as a new snapshot."""
+    path = snapshot_path(spark, "url_queue_canonical")
+    canonical_urls(discover_urls_job(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _READY = "SELECT * FROM url_queue WHERE processed = false AND commodity_id IS NOT NULL"
