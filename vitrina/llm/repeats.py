@@ -15,7 +15,7 @@ sorted text (a Burrows-Wheeler transform by runs):
 How it scales: pieces that repeat within a batch are sent once, with their places, and so are pieces
 that only one document has dropped before sorting: a passage in a third of all documents costs a bucket
 one piece for each batch. The number of buckets grows with the text, so that a bucket fits in a task.
-Pieces travel compressed. Marked ranges are joined back to the texts by id.
+Pieces and texts travel compressed. Marked ranges are joined back to the texts by id.
 
 Odd input: null and empty texts, and texts shorter than `LENGTH`, keep all bytes; rows with a null id
 are left as they are; rows that share an id count as one document, and the ranges found in any of them
@@ -37,10 +37,10 @@ from vitrina.llm.shingles import mixed
 
 LENGTH, SEED = 50, 12
 #: Text that is cut into pieces at a time, and text whose pieces share a bucket, in bytes.
-BLOCK_BYTES, BUCKET_BYTES = 2_000_000, 8_000_000
+BLOCK_BYTES, BUCKET_BYTES = 4_000_000, 8_000_000
 #: A bucket is searched in so many parts, one after the other, to save memory.
 SHARES = 8
-PARTS = {"text": np.uint8, "sizes": np.int32, "docs": np.int64, "starts": np.int32,
+PARTS = {"text": np.uint8, "shares": np.int32, "sizes": np.int32, "docs": np.int64, "starts": np.int32,
          "copies": np.int32, "copy_docs": np.int64, "copy_starts": np.int32}
 
 
@@ -52,14 +52,14 @@ def _words(data: np.ndarray) -> np.ndarray:
 def _seeds(data: np.ndarray) -> np.ndarray:
     """Hash of the `SEED` bytes from each position on."""
     eight = _words(data)
-    return mixed(eight[:8 - SEED] ^ mixed(eight[SEED - 8:]))
+    seeds = eight[:8 - SEED] * np.uint64(0x9E3779B97F4A7C15)
+    seeds ^= eight[SEED - 8:]
+    return mixed(seeds)
 
 
-def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pieces(seeds: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, size and smallest hash of each piece of the texts that end at ``ends``."""
-    if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    least, span, wanted = _seeds(data), 1, LENGTH - SEED + 1
+    least, span, wanted = seeds, 1, LENGTH - SEED + 1
     while span * 2 <= wanted:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -79,10 +79,15 @@ def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, np.flatnonzero(last) - starts + LENGTH, least[starts]
 
 
-def _identity(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _sums(seeds: np.ndarray) -> np.ndarray:
+    """Sum of the seeds before each position."""
+    sums = np.zeros(len(seeds) + 1, np.uint64)
+    np.cumsum(seeds, out=sums[1:])
+    return sums
+
+
+def _identity(seeds: np.ndarray, sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash of each piece's text: of all its seeds, and of the first and last for their order."""
-    seeds = _seeds(data)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(seeds)])
     ends = starts + sizes - SEED
     return mixed(mixed(mixed(sums[ends + 1] - sums[starts]) ^ seeds[starts]) ^ seeds[ends])
 
@@ -98,22 +103,27 @@ def cut(docs: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[dict]:
     order = np.argsort(docs, kind="stable")
     docs, texts = docs[order], [texts[k] for k in order]
     data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
-    starts, sizes, least = pieces(data, ends)
+    if len(data) < LENGTH:
+        return
+    seeds = _seeds(data)
+    starts, sizes, least = pieces(seeds, ends)
     if not len(starts):
         return
-    _, first, same = np.unique(_identity(data, starts, sizes), return_index=True, return_inverse=True)
+    _, first, same = np.unique(_identity(seeds, _sums(seeds), starts, sizes), return_index=True, return_inverse=True)
     source = first[same]  # each piece's first copy, which has the smallest id
     owner = np.searchsorted(ends, starts, "right")
     places = starts - np.concatenate([[0], ends[:-1]])[owner]
-    bucket = (least % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
+    slot = (least % np.uint64(buckets * SHARES)).astype(np.int64)
+    bucket, share = np.divmod(slot, SHARES)
+    order, rank = np.argsort(slot, kind="stable"), np.empty(len(slot), np.int64)
     press = ZstdCompressor(level=6)
     for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         later = docs[owner[own]] != docs[owner[source[own]]]
         sent, copies = own[~later], own[later]
-        columns = (_gather(data, starts[sent], sizes[sent]), sizes[sent], np.diff(docs[owner[sent]], prepend=0),
-                   places[sent], np.searchsorted(sent, source[copies]), docs[owner[copies]], places[copies])
-        yield {"bucket": int(bucket[own[0]])} | {name: press.compress(c.astype(kind).tobytes()) for (name, kind), c in zip(PARTS.items(), columns)}
+        rank[sent] = np.arange(len(sent))
+        columns = (_gather(data, starts[sent], sizes[sent]), np.bincount(share[sent], minlength=SHARES), sizes[sent],
+                   np.diff(docs[owner[sent]], prepend=0), places[sent], rank[source[copies]], docs[owner[copies]], places[copies])
+        yield {"bucket": int(bucket[own[0]])} | {name: press.compress(c.astype(kind, copy=False)) for (name, kind), c in zip(PARTS.items(), columns)}
 
 
 class RunIndex:
@@ -146,23 +156,29 @@ class RunIndex:
 
 def search(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Piece, start and size of the ranges of pieces that repeat pieces of earlier documents."""
-    begins = np.cumsum(sizes) - sizes
-    _, same = np.unique(_identity(text, begins, sizes), return_inverse=True)
+    begins, seeds = np.cumsum(sizes) - sizes, _seeds(text)
+    sums = _sums(seeds)
+    _, same = np.unique(_identity(seeds, sums, begins, sizes), return_inverse=True)
     first = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(first, same, docs)
     later = np.flatnonzero(docs > first[same])  # whole pieces
     rest = np.flatnonzero(docs == first[same])
+    # Equal strings have equal smallest hashes, so a piece whose hash is the only one of its kind is new.
+    bounds = np.column_stack([begins[rest], begins[rest] + sizes[rest] - SEED + 1]).ravel()
+    least = np.minimum.reduceat(np.append(seeds, np.uint64(0)), bounds)[::2]
+    _, kind, count = np.unique(least, return_inverse=True, return_counts=True)
+    rest = rest[count[kind] > 1]
     strings = sizes[rest] - LENGTH + 1
     owner = np.repeat(rest, strings)
     at = np.repeat(begins[rest] - (np.cumsum(strings) - strings), strings) + np.arange(strings.sum())
     # Only strings whose hash occurs twice can repeat; the index compares them byte by byte.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_seeds(text))])
     hashes = sums[at + LENGTH - SEED + 1] - sums[at]
-    ranked = np.sort(hashes)
-    twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
-    if not len(twice):
+    ranked = np.argsort(hashes)
+    equal = np.flatnonzero(np.diff(hashes[ranked]) == 0)
+    if not len(equal):
         return later, np.zeros(len(later), np.int64), sizes[later]
-    maybe = twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes
+    maybe = np.zeros(len(at), bool)
+    maybe[ranked[equal]] = maybe[ranked[equal + 1]] = True
     at, owner = at[maybe], owner[maybe]
     hit = RunIndex(text, at, docs[owner]).first_documents() < docs[owner]
     at, owner = at[hit], owner[hit]
@@ -182,13 +198,11 @@ def marked(batch: pd.DataFrame) -> pd.DataFrame:
         text, sizes, docs, starts = own["text"], own["sizes"].astype(np.int64), np.cumsum(own["docs"]), own["starts"].astype(np.int64)
         # Copies of a piece in later documents of the same block are marked whole.
         found.append((own["copy_docs"], own["copy_starts"].astype(np.int64), sizes[own["copies"]]))
-        begins = np.cumsum(sizes) - sizes
-        seeds = np.append(_seeds(text), np.uint64(0))
-        least = np.minimum.reduceat(seeds, np.column_stack([begins, begins + sizes - SEED + 1]).ravel())[::2]
-        share = (least >> np.uint64(40)) % np.uint64(SHARES)
+        piece = np.append(0, np.cumsum(own["shares"]))
+        byte = np.append(0, np.cumsum(sizes))[piece]
         for k, kept in enumerate(shares):
-            mine = np.flatnonzero(share == k)
-            kept.append((_gather(text, begins[mine], sizes[mine]), sizes[mine], docs[mine], starts[mine]))
+            mine = slice(piece[k], piece[k + 1])
+            kept.append((text[byte[k]:byte[k + 1]], sizes[mine], docs[mine], starts[mine]))
     for kept in shares:
         text, sizes, docs, starts = (np.concatenate(x) for x in zip(*kept))
         if len(sizes):
@@ -237,10 +251,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
     ranges = stored(repeated_ranges(own), "repeat_ranges")
 
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return texts.map(ZstdCompressor(level=3).compress)
+
     @F.pandas_udf("struct<kept: binary, spans: array<struct<start: bigint, end: bigint>>>")
     def remove(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, begin, end in zip(texts, starts, ends):
+        press, rows = ZstdDecompressor(), []
+        for packed, begin, end in zip(texts, starts, ends):
+            value = press.decompress(packed)
             spans = merged(begin, np.minimum(end, len(value))) if begin is not None else []
             kept, done = [], 0
             for a, b in spans:
@@ -249,5 +268,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             rows.append((b"".join([*kept, value[done:]]), [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(rows, columns=["kept", "spans"])
 
-    joined = own.join(ranges, "doc_id", "left").withColumn("r", remove("text", "starts", "ends"))
-    return joined.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "r.kept", "r.spans")
+    packed = own.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), pack("text").alias("text"))
+    joined = packed.join(ranges, "doc_id", "left").withColumn("r", remove("text", "starts", "ends"))
+    return joined.select("doc_id", "n_bytes", "r.kept", "r.spans")

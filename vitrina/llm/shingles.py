@@ -8,9 +8,12 @@ from xxhash import xxh3_64_intdigest
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that every bit depends on all others."""
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
+    factor, half = np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
+    x = x ^ x >> half
+    for _ in range(2):  # in place: new memory would cost more than the arithmetic
+        x *= factor
+        x ^= x >> half
+    return x
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
