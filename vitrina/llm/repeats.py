@@ -210,7 +210,7 @@ def marked(batch: pd.DataFrame) -> pd.DataFrame:
             found.append((docs[piece], starts[piece] + start, size))
         kept.clear()
     doc, start, size = (np.concatenate(x) for x in zip(*found))
-    return pd.DataFrame({"doc_id": doc, "start": start, "end": start + size})
+    return pd.DataFrame({"doc_id": doc, "start": start.astype(np.int32), "end": (start + size).astype(np.int32)})
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -234,15 +234,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows)
 
-    def mark(_: tuple, batch: pd.DataFrame) -> pd.DataFrame:
-        ranges = marked(batch)
-        by_doc = ranges.sort_values(["doc_id", "start"]).groupby("doc_id", sort=False)
-        return by_doc.agg(starts=("start", list), ends=("end", list)).reset_index()
-
     sent = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(
         send, "bucket long, " + ", ".join(f"{name} binary" for name in PARTS))
-    found = sent.repartition(min(buckets, 100_000), "bucket").groupBy("bucket").applyInPandas(mark, "doc_id long, starts array<long>, ends array<long>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
+    found = sent.repartition(min(buckets, 100_000), "bucket").groupBy("bucket").applyInPandas(marked, "doc_id long, start int, end int")
+    return found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
