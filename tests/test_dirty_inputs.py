@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrina.functions.json import is_single_json
-from vitrina.plans import silver
+from vitrina.plans import monitoring, silver
 from vitrina.plans.discovery import queue_insert_new
 from vitrina.sources import schemas
 from vitrina.sources.sitemap import sitemap_parse
@@ -52,3 +52,18 @@ def test_queue_times_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", usual)
     assert added["created_at"] == dt.datetime(2026, 3, 30)
+
+
+@pytest.mark.parametrize("endpoint, payload, reason", [
+    ("productDetail", '{"data":{"id":3}}', None),
+    ("productDetail", '{"data":{}}', "id_mismatch"),
+    ("productDetail", '{"data":"{\\"id\\":3}"}', "no_data"),
+    ("productDetail", '{"data":[{"id":3}]}', "no_data"),
+    ("productDetail", '{"other":1}', "no_data"),
+    ("reviews", '{"self":{"href":"/commodities/3/reviews"},"value":[]}', None),
+    ("reviews", '{"self":{"href":"/commodities/3/reviews"},"value":[7,{"rating":5}]}', None),
+    ("reviews", '{"self":{"href":"/commodities/3/reviews"},"value":"[1]"}', "no_reviews_array"),
+])
+def test_text_that_looks_like_json_is_no_payload(spark, endpoint, payload, reason):
+    row = spark.createDataFrame([(3, endpoint, 200, payload)], "commodity_id int, endpoint string, http_status int, raw_response string")
+    assert row.select(monitoring.quarantine_reason()).first()[0] == reason

@@ -23,6 +23,11 @@ PAYLOAD_PARTS = T.StructType([
     T.StructField("self", T.StructType([T.StructField("href", T.StringType())])),
     T.StructField("value", T.StringType()),
 ])
+#: Parts that are NULL unless they are a JSON object and a JSON array; text that looks like one is neither.
+PAYLOAD_SHAPE = T.StructType([
+    T.StructField("data", T.StructType([T.StructField("id", T.StringType())])),
+    T.StructField("value", T.ArrayType(T.StringType())),
+])
 
 
 def failed_calls_retry(bronze: DataFrame) -> DataFrame:
@@ -74,13 +79,14 @@ def orphan_bronze_rows(bronze: DataFrame, queue: DataFrame) -> DataFrame:
 def quarantine_reason() -> F.Column:
     """First reason a bronze row is unusable, or NULL for a valid row."""
     parts = parse_payload(F.col("raw_response"), PAYLOAD_PARTS)
+    shape = parse_payload(F.col("raw_response"), PAYLOAD_SHAPE)
     data = parts.getField("data")
     ep = F.col("endpoint")
     detail_id = json_path(data, "$.id").try_cast("int")
     href_id = first_capture(parts.getField("self").getField("href"), COMMODITIES_NUMBER).try_cast("int")
     payload_id = F.when(ep == "productDetail", detail_id).otherwise(href_id)
-    no_data = (ep == "productDetail") & ~F.coalesce(data.startswith("{"), F.lit(False))
-    no_array = (ep == "reviews") & ~F.coalesce(parts.getField("value").startswith("["), F.lit(False))
+    no_data = (ep == "productDetail") & shape.getField("data").isNull()
+    no_array = (ep == "reviews") & shape.getField("value").isNull()
     return (
         F.when(F.col("http_status").isNull(), F.lit("transport_failure"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
