@@ -60,3 +60,11 @@ def test_path_overwrite_replaces(spark):
     path_overwrite(spark.range(5), path)
     path_overwrite(spark.range(2), path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_partitioned_writes_make_few_files(spark, tmp_path):
+    path = str(tmp_path / "parts")
+    rows = spark.range(0, 800, 1, 8).withColumn("part", F.col("id") % 2)
+    path_overwrite(rows, path, partition_by=["part"])
+    assert len(list((tmp_path / "parts").rglob("*.parquet"))) == 2
+    assert spark.read.parquet(path).count() == 800

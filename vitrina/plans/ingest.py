@@ -19,7 +19,7 @@ from vitrina.plans import sqltext
 from vitrina.plans.discovery import BATCH_SIZE, queue_mark_processed, queue_ready_batch, write_queue_snapshot
 from vitrina.session import dataset_path, snapshot_path
 from vitrina.sources import schemas, tables
-from vitrina.sources.files import replace_partitions
+from vitrina.sources.files import gathered, replace_partitions
 
 # Batch id of the stored capture run.
 CAPTURE_BATCH_ID = "20260328T010000Z"
@@ -213,7 +213,7 @@ def bronze_dedup_replays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned bronze as a new dataset partitioned by endpoint and batch; return it."""
     path = snapshot_path(spark, "bronze_deduplicated")
     cleaned = bronze_dedup_replays(tables.bronze(spark, data_dir))
-    cleaned.write.mode("errorifexists").partitionBy(*BRONZE_PARTITIONS).parquet(path)
+    gathered(cleaned, BRONZE_PARTITIONS).write.mode("errorifexists").partitionBy(*BRONZE_PARTITIONS).parquet(path)
     return read_bronze_dataset(spark, path)
 
 

@@ -47,11 +47,19 @@ def csv_export(df: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
+def gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, so that not every task writes a file into every folder.
+
+    Large partitions are still split between tasks.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def path_overwrite(
     df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None
 ) -> None:
     """Replace the dataset at ``path``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = (gathered(df, partition_by) if partition_by else df).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -63,7 +71,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     Replaying the same batch therefore replaces its rows instead of adding them again.
     """
     (
-        df.write.mode("overwrite")
+        gathered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
