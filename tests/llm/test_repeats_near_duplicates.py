@@ -76,6 +76,18 @@ def test_groups_match_brute_force_also_when_nodes_branch(spark, monkeypatch, lim
     assert {r["doc_id"]: r["component_id"] for r in found} == components(rows, 3, 0.8)
 
 
+def test_each_near_copy_is_found_among_many_pages_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_SHINGLES", 250)
+    monkeypatch.setattr(near_duplicates, "LEVELS", 0)
+    monkeypatch.setattr(near_duplicates, "LEAST_WEIGHT", 1)
+    template, rows = [f"t{k}" for k in range(38)], []
+    for page in range(100):
+        own = [f"p{page}x{k}" for k in range(6)]
+        rows += [(page, " ".join(template + own)), (1000 + page, " ".join([*template[:9], "edited", *template[10:], *own]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, threshold=0.8).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == components(rows, 3, 0.8) == {i: i % 1000 for i, _ in rows}
+
+
 def test_first_documents_stay_unchanged(spark):
     text = " ".join(f"w{k}" for k in range(30))
     rows = [(5, text, 1), (2, text, 2), (9, text + " more", 3), (None, text, 4), (7, None, 5), (8, "", 6)]

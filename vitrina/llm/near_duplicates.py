@@ -13,9 +13,12 @@ at 0.8 has fewer with probability 1e-5). Two sets at the threshold t share a fir
 How it scales: documents with equal sets are one row from the start, however many copies there are.
 Branching moves ids and a few tokens; nodes of one document drop out, and nodes or clusters with the
 same members are compared once. Full sets travel only to the clusters that compare them. A node is compared within one
-task only up to `NODE_SHINGLES`. Groups that stay larger after `LEVELS` branchings consist of close
-copies; they are compared in parts, each with the group's first document, and dealt anew by each tree.
-Links within a node leave it as one row per document. Components come from label propagation.
+task only up to `NODE_SHINGLES`. Groups that stay larger after `LEVELS` branchings, such as pages of one
+template, are first compared in parts, each with the group's first document. That joins most close
+copies. Then their documents meet once more at each of their rarest shingles: two sets that overlap
+enough always share one of those. Shingles whose documents are joined already are left out; where one has
+too many documents for a task, those outside its largest component are compared with all others, block
+against block. Links within a node leave it as one row per document. Components come from label propagation.
 
 Odd input: null, empty and blank texts have no shingles and are linked with nothing; rows with a null
 id are left alone; rows that share an id share its component; very long texts are compared whole;
@@ -40,6 +43,8 @@ WORDS, THRESHOLD = 5, 0.8
 TREES, LEVELS, TOKENS = 8, 5, 24
 LIKELY = 10
 NODE_SHINGLES, LEAST_WEIGHT = 1_000_000, 100
+#: Shingles are counted by so many hash values to tell rare ones from common ones.
+COUNTERS = 1 << 18
 _ORDERS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64))
 
 
@@ -63,11 +68,12 @@ def fingerprint(text: Column, words: int) -> Column:
     return of(text.cast("binary"))
 
 
-def branch(classes: DataFrame) -> DataFrame:
-    """Nodes to compare: ``(path, doc_id)`` from ``classes (doc_id, n_shingles, tokens)``."""
+def branch(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes to compare: ``(path, doc_id)`` from ``classes (doc_id, n_shingles, tokens)``; and the
+    ``doc_id`` of documents in nodes that were cut into parts, if there are any."""
     first = F.transform(F.slice("tokens", 1, TREES), lambda token, tree: F.xxhash64(tree, token))
     rows = classes.select("doc_id", "n_shingles", F.explode(first).alias("path"))
-    leaves = []
+    leaves, crowded = [], None
     for level in range(LEVELS + 1):
         nodes = stored(rows.groupBy("path").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT))).alias("weight"), F.min("doc_id").alias("first_id"),
@@ -79,6 +85,7 @@ def branch(classes: DataFrame) -> DataFrame:
             break
         rows = rows.join(large, "path")
         if level == LEVELS:
+            crowded = rows.select("doc_id").distinct()
             parts = F.ceil(F.col("weight") * 2 / NODE_SHINGLES).cast("int")
             own = F.array(F.pmod(F.xxhash64("path", "doc_id"), parts).cast("int"))
             part = F.explode(F.when(F.col("doc_id") == F.col("first_id"), F.sequence(F.lit(0), parts - 1)).otherwise(own))
@@ -91,7 +98,56 @@ def branch(classes: DataFrame) -> DataFrame:
     every = leaves[0]
     for more in leaves[1:]:
         every = every.union(more)
-    return every
+    return every, crowded
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
+    """The rarest shingles of a set, so many that each set that overlaps enough has one of them among
+    its own rarest."""
+    needed = -(-round(threshold * 1000) * len(shingles) // 1000)
+    order = np.lexsort((shingles, counts[shingles % np.uint64(COUNTERS)]))
+    return shingles[order[:len(shingles) - needed + 1]]
+
+
+def meet_at_rarest(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Nodes ``(path, doc_id)`` in which all pairs of ``docs (doc_id, text, component)`` meet that
+    overlap enough and are in different components."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for value in batch["text"]:
+                counts += np.bincount(shingle_set(value, words) % np.uint64(COUNTERS), minlength=COUNTERS)
+        yield pd.DataFrame({"k": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    counts = np.zeros(COUNTERS, np.int64)
+    for k, n in docs.select("text").mapInPandas(count, "k long, n long").groupBy("k").agg(F.sum("n")).collect():
+        counts[k] = n
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, value, component in batch.itertuples(index=False):
+                own = shingle_set(value, words)
+                paths = rarest(own, counts, threshold).view(np.int64)
+                yield pd.DataFrame({"path": paths, "doc_id": doc, "component": component, "weight": max(len(own), LEAST_WEIGHT)})
+
+    rows = stored(docs.select("doc_id", "text", "component").mapInPandas(
+        places, "path long, doc_id long, component long, weight long"), "duplicate_rarest")
+    joined = rows.groupBy("path", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    nodes = joined.groupBy("path").agg(
+        F.count(F.lit(1)).alias("components"), F.sum("n").alias("n"), F.sum("weight").alias("all"),
+        F.max(F.struct("weight", "component")).alias("largest"), F.bit_xor("members").alias("members")).where("components > 1")
+    nodes = nodes.groupBy("n", "members").agg(F.min(F.struct("path", "all", "largest")).alias("node")).select("node.*")
+    blocks = lambda weight: F.when(F.col("all") <= NODE_SHINGLES, 1).otherwise(F.ceil(weight * 2 / NODE_SHINGLES)).cast("long")
+    outside = F.col("all") - F.col("largest.weight")
+    nodes = nodes.select("path", F.col("largest.component").alias("largest"), blocks(F.col("all")).alias("columns"), blocks(outside).alias("lines"))
+    column, line = F.pmod(F.xxhash64("doc_id"), "columns"), F.pmod(F.xxhash64("doc_id"), "lines")
+    with_outside = F.transform(F.sequence(F.lit(0).cast("long"), F.col("lines") - 1), lambda k: k * F.col("columns") + column)
+    with_all = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda k: line * F.col("columns") + k)
+    block = F.when(F.col("component") == F.col("largest"), with_outside).otherwise(F.array_union(with_outside, with_all))
+    return rows.join(nodes, "path").select("path", "doc_id", F.explode(block).alias("block")).select(
+        F.xxhash64("path", "block").alias("path"), "doc_id")
 
 
 def compare(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -175,12 +231,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             if rows:
                 yield pd.DataFrame(rows, columns=["path", "doc_id"])
 
-    nodes = branch(classes.drop("digest")).join(classes.select("doc_id", "tokens"), "doc_id")
-    nodes = nodes.repartition("path").sortWithinPartitions("path")
-    places = nodes.select("path", "doc_id", "tokens").mapInPandas(clusters, "path long, doc_id long").groupBy("doc_id").agg(
-        F.collect_set("path").alias("paths"))
-    wanted = stored(places.join(classes.select("doc_id", "digest"), "doc_id"), "duplicate_places")
-
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k in range(0, len(batch), 500):
@@ -199,10 +249,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pd.DataFrame({"doc_id": node["doc_id"], "link": names})[linked]
 
     texts = own.where("text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
-    full = texts.join(wanted.hint("merge"), "doc_id")  # that side grows with the corpus: no broadcast
-    full = full.select("doc_id", "text", "paths", "digest").mapInPandas(sets, "path long, doc_id long, shingles binary")
-    found = full.repartition("path").sortWithinPartitions("path").mapInPandas(links, "doc_id long, link string")
-    components = connected_components(stored(found, "duplicate_links"), "doc_id", "link")
+
+    def linked(nodes: DataFrame) -> DataFrame:
+        nodes = nodes.join(classes.select("doc_id", "tokens"), "doc_id").repartition("path").sortWithinPartitions("path")
+        places = nodes.select("path", "doc_id", "tokens").mapInPandas(clusters, "path long, doc_id long").groupBy("doc_id").agg(
+            F.collect_set("path").alias("paths"))
+        wanted = stored(places.join(classes.select("doc_id", "digest"), "doc_id"), "duplicate_places")
+        full = texts.join(wanted.hint("merge"), "doc_id")  # that side grows with the corpus: no broadcast
+        full = full.select("doc_id", "text", "paths", "digest").mapInPandas(sets, "path long, doc_id long, shingles binary")
+        found = full.repartition("path").sortWithinPartitions("path").mapInPandas(links, "doc_id long, link string")
+        return stored(found, "duplicate_links")
+
+    nodes, crowded = branch(classes.drop("digest"))
+    components = connected_components(linked(nodes), "doc_id", "link")
+    if crowded is not None:
+        known = crowded.join(components, "doc_id", "left").select(
+            "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        more = linked(meet_at_rarest(texts.join(known.hint("merge"), "doc_id"), words, threshold))
+        before = components.select("doc_id", F.col("component").cast("string").alias("link"))
+        components = connected_components(before.union(more), "doc_id", "link")
     named = classes.select("doc_id", "digest").join(components, "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id"))
     return prints.join(named, "digest", "left").select(
