@@ -33,6 +33,8 @@ def made_texts(seed: int) -> list[tuple[int | None, str | None]]:
 def test_removed_bytes_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 2_000)
     rows = made_texts(5)
+    for i, c in enumerate("0123456789-=_.* "):  # the same parts in another order
+        rows += [(2000 + 2 * i + k, c * 20 + a + c * 20 + b + c * 20) for k, (a, b) in enumerate(["ab", "ba"])]
     docs = spark.createDataFrame([(i, t, "extra") for i, t in rows], "doc_id long, text string, kept string").repartition(3)
     found = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
     earlier: set[bytes] = set()

@@ -30,6 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from vitrina.llm.common import stored
@@ -86,10 +87,10 @@ def _sums(seeds: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _identity(seeds: np.ndarray, sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash of each piece's text: of all its seeds, and of the first and last for their order."""
-    ends = starts + sizes - SEED
-    return mixed(mixed(mixed(sums[ends + 1] - sums[starts]) ^ seeds[starts]) ^ seeds[ends])
+def _identity(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each piece's bytes in their order."""
+    text, places = memoryview(data), zip(starts.tolist(), (starts + sizes).tolist())
+    return np.fromiter((xxh3_64_intdigest(text[begin:end]) for begin, end in places), np.uint64, len(starts))
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -109,7 +110,7 @@ def cut(docs: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[dict]:
     starts, sizes, least = pieces(seeds, ends)
     if not len(starts):
         return
-    _, first, same = np.unique(_identity(seeds, _sums(seeds), starts, sizes), return_index=True, return_inverse=True)
+    _, first, same = np.unique(_identity(data, starts, sizes), return_index=True, return_inverse=True)
     source = first[same]  # each piece's first copy, which has the smallest id
     owner = np.searchsorted(ends, starts, "right")
     places = starts - np.concatenate([[0], ends[:-1]])[owner]
@@ -158,7 +159,7 @@ def search(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.nd
     """Piece, start and size of the ranges of pieces that repeat pieces of earlier documents."""
     begins, seeds = np.cumsum(sizes) - sizes, _seeds(text)
     sums = _sums(seeds)
-    _, same = np.unique(_identity(seeds, sums, begins, sizes), return_inverse=True)
+    _, same = np.unique(_identity(text, begins, sizes), return_inverse=True)
     first = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(first, same, docs)
     later = np.flatnonzero(docs > first[same])  # whole pieces
