@@ -81,3 +81,18 @@ def test_repeated_mentions_get_the_same_label(spark):
     rows = spark.createDataFrame([(text,), (None,), ("",)], "text string")
     found = [[(text[s["start"]:s["end"]], s["kind"], s["pattern"]) for s in r["spans"]] for r in personal_data.find_personal_data(rows).collect()]
     assert found == [[("+420 777 123 457", "phone", True), ("777 123 457", "phone", False)], [], []]
+
+
+def added(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
+    """What is found beyond the patterns in each text."""
+    found = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    return [[(r["text"][s["start"]:s["end"]], s["kind"]) for s in r["spans"] if not s["pattern"]] for r in found]
+
+
+def test_repeated_mentions_are_found_however_common_their_format_is(spark):
+    # Invented numbers.
+    texts = [f"Call +1 (415) 555-{k} now. Again: (415) 555-{k}, or later (415) 555-{k}." for k in range(1000, 1400)]
+    texts += [f"Parts (415) 555-{k} are sold out." for k in range(2000, 2400)]
+    expected = [[(f"415) 555-{k}", "phone")] * 2 for k in range(1000, 1400)] + [[]] * 400
+    assert added(spark, texts) == expected
+    assert added(spark, texts[:1]) == expected[:1]

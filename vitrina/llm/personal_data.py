@@ -3,16 +3,13 @@
 Four patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Other mentions look
 less certain: a phone number without its ``+``, a card number with a slip, the name part of an address
 on its own. Each of them is a node of a random field over the document, next to the pattern finds. A
-node's own weight says how often mentions of its shape are personal data. Neighbouring nodes share a
-weak potential, and distant mentions of the same digits or the same name share a strong one (the
-skips). Loopy belief propagation lets them agree; mentions that end up with a label become spans of
-that kind. Pattern finds always stay.
+mention's own weight speaks against a label. Neighbouring nodes share a weak potential, and distant
+mentions share a strong one with a pattern find of the same digits or the same name (the skips). Loopy
+belief propagation lets them agree; mentions that end up with a label become spans of that kind. Pattern
+finds always stay. The weights are fixed, so that a document has the same spans in every table.
 
-The node weights are counted on at most `SAMPLE` documents, chosen by a hash of their text: the
-shapes of pattern finds are the positive cases, those of other mentions the negative ones.
-
-How it scales: each document is a field of its own, so there is no shuffle. Repeated mentions are
-linked in a row, each with the next, so that the work is in proportion to their number. All patterns
+How it scales: each document is a field of its own, so there is no shuffle. A mention has one skip at
+most, so that the work is in proportion to their number. All patterns
 run in linear time, also over very long texts without spaces.
 
 Odd input: null and empty texts have no spans; existing columns called like the results are replaced.
@@ -21,9 +18,7 @@ Odd input: null and empty texts have no spans; existing columns called like the
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pandas as pd
@@ -31,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 20_000
+#: Log-odds that a mention is personal data when nothing else speaks for it.
+ALONE = -3.0
 #: Potentials (log scale) for equal labels of repeated mentions and of neighbours, and when to stop.
 SKIP, NEXT, ROUNDS, CHANGE = 4.0, 0.2, 30, 1e-3
 
@@ -110,15 +106,7 @@ def identity(text: str, span: Span) -> str:
     return own if span[2] == "ip" else own.translate(_DIGITS)[-9:]
 
 
-def shape(text: str, span: Span) -> str:
-    """Number of digits and the separators used; names are one shape."""
-    own = text[span[0]:span[1]]
-    if re.search(r"[A-Za-z@]", own):
-        return "name"
-    return f"{len(own.translate(_DIGITS))}{''.join(sorted(set(own) & set(' ()./-')))}"
-
-
-def added_spans(text: str, found: list[Span], weights: dict[str, float]) -> list[Span]:
+def added_spans(text: str, found: list[Span]) -> list[Span]:
     """Uncertain mentions that belief propagation gives a label, with their kinds."""
     unsure = mentions(text, found)
     if not unsure or not found:
@@ -131,14 +119,13 @@ def added_spans(text: str, found: list[Span], weights: dict[str, float]) -> list
             own[k] = -50.0
             own[k, known[k]] = 0.0
         else:
-            own[k, 1:] = weights.get(shape(text, node), weights.get("", -3.0))
-    last: dict[str, int] = {}
+            own[k, 1:] = ALONE
+    keys = [identity(text, node) for node in nodes]
+    sure: dict[str, int] = {}
+    for k in np.flatnonzero(known):
+        sure.setdefault(keys[k], k)
     edges = [(k, k + 1, NEXT) for k in range(len(nodes) - 1)]
-    for k, node in enumerate(nodes):
-        key = identity(text, node)
-        if key in last:
-            edges.append((last[key], k, SKIP))
-        last[key] = k
+    edges += [(sure[keys[k]], k, SKIP) for k in np.flatnonzero(known == 0) if keys[k] in sure]
     a, b = (np.array([e[side] for e in edges]) for side in (0, 1))
     source, target = np.concatenate([a, b]), np.concatenate([b, a])
     gain = np.exp(np.tile([e[2] for e in edges], 2))[:, None] - 1
@@ -159,42 +146,16 @@ def added_spans(text: str, found: list[Span], weights: dict[str, float]) -> list
     return [(begin, end, KINDS[best[k] - 1]) for k, (begin, end, kind) in enumerate(nodes) if not kind and best[k]]
 
 
-def learn_weights(docs: DataFrame, text: str = "text") -> dict[str, float]:
-    """Log-odds that a mention of each shape is personal data; under "" for shapes never seen."""
-    n = docs.count()
-    share = min(1.0, SAMPLE / max(1, n))
-    chosen = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen: Counter = Counter()
-            for value in batch["text"]:
-                if value and _WORTH.search(value):
-                    found = pattern_spans(value)
-                    seen.update((shape(value, s), 1) for s in found)
-                    seen.update((shape(value, s), 0) for s in mentions(value, found))
-            yield pd.DataFrame([(s, hit, k) for (s, hit), k in seen.items()], columns=["shape", "hit", "n"])
-
-    counted = chosen.mapInPandas(count, "shape string, hit int, n long").groupBy("shape").agg(
-        F.sum(F.col("n") * F.col("hit")).alias("hits"), F.sum("n").alias("n"))
-    rows = counted.collect()  # a few hundred shapes at most: 7 to 19 digits and six separators
-    hits, every = sum(r["hits"] for r in rows), sum(r["n"] for r in rows)
-    odds = lambda hit, all_: max(-6.0, min(-1.0, log((hit + 1) / (all_ - hit + 10))))
-    return {"": odds(hits, every)} | {r["shape"]: odds(r["hits"], r["n"]) for r in rows}
-
-
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``spans``: start, end (code points, end exclusive), kind, and whether a pattern
     found it; by start and then kind in the order of `KINDS`."""
-    weights = learn_weights(docs, text)
-
     @F.pandas_udf("array<struct<start: bigint, end: bigint, kind: string, pattern: boolean>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             rows = []
             for value in texts:
                 found = pattern_spans(value) if value and _WORTH.search(value) else []
-                every = [(*s, True) for s in found] + [(*s, False) for s in (added_spans(value, found, weights) if found else ())]
+                every = [(*s, True) for s in found] + [(*s, False) for s in (added_spans(value, found) if found else ())]
                 every.sort(key=lambda s: (s[0], KINDS.index(s[2])))
                 rows.append([dict(zip(("start", "end", "kind", "pattern"), s)) for s in every])
             yield pd.Series(rows, dtype=object)
