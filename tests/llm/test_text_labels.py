@@ -96,3 +96,18 @@ def test_repeated_mentions_are_found_however_common_their_format_is(spark):
     expected = [[(f"415) 555-{k}", "phone")] * 2 for k in range(1000, 1400)] + [[]] * 400
     assert added(spark, texts) == expected
     assert added(spark, texts[:1]) == expected[:1]
+
+
+def test_a_word_before_a_number_is_enough():
+    # Invented numbers; the card numbers have a wrong check digit.
+    texts = {
+        "My tel. is 777 123 457.": [("777 123 457", "phone")],
+        "Paid by card 4111 1111 1111 1112, order 12345678.": [("4111 1111 1111 1112", "card")],
+        "Order 777123457, hotel 777123457.": [],
+        "777 123 457? Yes, phone 777 123 457, or 777 123 457.": [("777 123 457", "phone")] * 3,
+        "tel 777 123 457" + " and 777 123 457" * 30: [("777 123 457", "phone")] * 31,
+        "Visa 12345678": [],
+    }
+    for text, expected in texts.items():
+        found = personal_data.added_spans(text, personal_data.pattern_spans(text))
+        assert [(text[begin:end], kind) for begin, end, kind in found] == expected, text
