@@ -102,3 +102,12 @@ def test_longest_site_rule_wins(spark):
     df = spark.createDataFrame([(u, "old") for u in cases], "url string, rule string")
     found = {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(df, "url", rules, spam).collect()}
     assert found == cases
+
+
+def test_spam_hosts_are_blocked_with_and_without_a_path(spark):
+    from vitrina.llm.queries import SITE_RULES, SPAM_RULES
+
+    urls = {"https://casino.example.com": "block", "https://casino.example.com?x=1": "block", "https://casino.example.com/": "block",
+            "https://casino.example.com/a/b": "block", "https://example.com/casino": "allow", "https://example.com": "allow"}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r["url"]: r["verdict"] for r in url_filter.judge_urls(rows, "url", SITE_RULES, SPAM_RULES).collect()} == urls

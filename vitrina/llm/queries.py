@@ -19,8 +19,9 @@ SITE_RULES = (
     url_filter.site_rule(url_filter.BLOCK, "example.com/de/"),
     url_filter.site_rule(url_filter.ALLOW, "org/fr/"),
 )
-#: Hosts of link farms, for URLs that no site rule covers.
-SPAM_RULES = tuple(url_filter.Rule(name, url_filter.BLOCK, f"*{name}*/**") for name in ("spam", "casino", "free-download"))
+#: Hosts of link farms, for URLs that no site rule covers, with a path and without one.
+SPAM_RULES = tuple(url_filter.Rule(name, url_filter.BLOCK, f"*{name}*{path}")
+                   for name in ("spam", "casino", "free-download") for path in ("/**", ""))
 SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
 
 
