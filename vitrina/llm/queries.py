@@ -6,10 +6,25 @@ results; these queries derive compact columns from them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import contamination, language, mixing, near_duplicates, personal_data, quality, repeats, sharding, toxicity, url_filter
+from vitrina.llm import (
+    contamination,
+    infill,
+    language,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeats,
+    sharding,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from vitrina.sources.tables import read_table
 
 #: Sites that are let in or kept out, with their subdomains.
@@ -22,6 +37,8 @@ SITE_RULES = (
 #: Hosts of link farms, for URLs that no site rule covers, with a path and without one.
 SPAM_RULES = tuple(url_filter.Rule(name, url_filter.BLOCK, f"*{name}*{path}")
                    for name in ("spam", "casino", "free-download") for path in ("/**", ""))
+#: File in the folder that the environment variable TOKENIZER_DIR names, and the longest text that a model reads at once.
+TOKENIZER, TOKEN_LIMIT = "word_bpe_49k.json", 2048
 SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
 
 
@@ -109,3 +126,19 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size in bytes and tokens of every document, and whether it is longer than a model reads at once."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = token_counts.with_token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def cut_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with checksums of the example and of the text made from it."""
+    cut = infill.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    text = infill.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
