@@ -5,7 +5,9 @@ from vitrina.functions.json import (
     is_json_object,
     is_single_json,
     json_encode,
+    json_items,
     json_path,
+    object_array,
     parse_payload,
     strip_body,
 )
@@ -29,6 +31,6 @@ from vitrina.functions.text import (
 __all__ = [
     "batch_stamp", "batch_start", "breadcrumb_level", "breadcrumb_levels", "canonical_json",
     "discount_pct", "first_capture", "href_product_id", "is_json_object", "is_single_json",
-    "join_list", "json_encode", "json_path", "normalize_whitespace", "parse_payload",
+    "join_list", "json_encode", "json_items", "json_path", "normalize_whitespace", "object_array", "parse_payload",
     "rating_bucket", "strip_body", "token_or_empty", "url_product_id",
 ]

@@ -39,6 +39,20 @@ def parse_payload(text: Column | str, schema: StructType) -> Column:
     return F.from_json(text, schema, PARSE_OPTIONS)
 
 
+def json_items(text: Column | str, path: str) -> Column:
+    """The elements of the JSON array at ``path`` as an array of texts; NULL when there is no array."""
+    return F.from_json(F.get_json_object(text, path), "array<string>", PARSE_OPTIONS)
+
+
+def object_array(parsed: Column, text: Column | str, path: str, item: StructType) -> Column:
+    """``parsed``, the array of objects at ``path`` of ``text``, with its good elements kept in any case.
+
+    Spark's parser gives up a whole array of objects that holds anything else. Only then its elements are
+    parsed one by one; one that is no object gives NULL fields.
+    """
+    return F.coalesce(parsed, F.transform(json_items(text, path), lambda i: F.from_json(i, item, PARSE_OPTIONS)))
+
+
 def json_path(text: Column | str, path: str) -> Column:
     """Text of the value at a JSONPath such as ``$.data.id``; NULL when absent or JSON null."""
     return F.get_json_object(text, path)

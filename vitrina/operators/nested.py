@@ -9,6 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrina.functions.json import json_items, json_path
+
+
+def whole_parameter_groups(parsed: Column, text: Column, path: str) -> Column:
+    """``parsed`` parameter groups, or those at ``path`` of ``text`` element by element where a part is missing.
+
+    An element that is no object makes the parser drop the array around it. Reading the groups,
+    their parameters and the values one by one keeps all others.
+    """
+    def group(g: Column) -> Column:
+        return F.struct(json_path(g, "$.name").alias("name"), F.transform(json_items(g, "$.params"), param).alias("params"))
+
+    def param(p: Column) -> Column:
+        values = F.transform(json_items(p, "$.values"), lambda v: F.struct(json_path(v, "$.desc").alias("desc")))
+        return F.struct(json_path(p, "$.name").alias("name"), values.alias("values"))
+
+    complete = F.forall(parsed, lambda g: g["params"].isNotNull() & F.forall(g["params"], lambda p: p["values"].isNotNull()))
+    return F.when(complete, parsed).otherwise(F.transform(json_items(text, path), group))
+
 
 def spec_entries(parameter_groups: Column) -> Column:
     """Array of ``(name, value)`` over groups then params in document order.

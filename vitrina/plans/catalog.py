@@ -16,6 +16,7 @@ from vitrina.plans.gold import GOLD_PRICE_FEATURES_LATEST_SQL, gold_price_featur
 from vitrina.plans.silver import (
     PRODUCTS_ENRICHED_SQL,
     SPEC_ROWS_SQL,
+    breadcrumb,
     products_enriched,
     spec_rows,
     valid_rows_sql,
@@ -296,7 +297,7 @@ def section_price_by_batch(bronze: DataFrame) -> DataFrame:
     data = parse_payload(F.col("raw_response"), schemas.PRODUCT_DETAIL).getField("data")
     priced = valid.select(
         "batch_id",
-        breadcrumb_level(data.getField("breadcrumb"), 0).alias("breadcrumb_section"),
+        breadcrumb_level(breadcrumb(data, F.col("raw_response")), 0).alias("breadcrumb_section"),
         data.getField("gaPrice").try_cast("decimal(18,4)").cast("double").alias("price"),
     ).where((F.col("price") > 0) & F.col("breadcrumb_section").isNotNull())
     summary = value_summary(priced, ["batch_id", "breadcrumb_section"], "price", {"median_price": 0.5})

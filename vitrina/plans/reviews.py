@@ -103,7 +103,7 @@ def review_listings(bronze: DataFrame) -> DataFrame:
     """``(product_id, review)``: every review on every valid page, with the page's product id."""
     page = F.col("_page")
     linked = parsed_pages(bronze_valid(bronze, "reviews")).select(
-        href_product_id(page.getField("self").getField("href")).alias("product_id"), "_page"
+        href_product_id(page.getField("self").getField("href")).alias("product_id"), "_reviews"
     )
     items = unnest_reviews(linked, ["product_id"])
     r = F.col("r")

@@ -20,13 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions.json import json_path, parse_payload
+from vitrina.functions.json import json_path, object_array, parse_payload
 from vitrina.functions.scalar import breadcrumb_levels, discount_pct
 from vitrina.functions.text import href_product_id, join_list, normalize_whitespace
 from vitrina.operators.basic import array_unnest, bronze_valid, bronze_with_payload, typed
 from vitrina.plans import sqltext
 from vitrina.operators.dedup import latest_by_key
-from vitrina.operators.nested import spec_map, star_counts
+from vitrina.operators.nested import spec_map, star_counts, whole_parameter_groups
 from vitrina.session import snapshot_path
 from vitrina.sources import schemas, tables
 from vitrina.sources.files import path_overwrite, table_replace
@@ -82,10 +82,15 @@ def _field(struct_col, name: str, data_type: str | None):
 # ---------------------------------------------------------------- flat layer
 
 
-def product_columns(data) -> list:
-    """Typed flat product columns of a ``data`` struct (without the id)."""
+def breadcrumb(data, text):
+    """Breadcrumb entries of a parsed detail payload, given with its text; entries that are no objects are NULL."""
+    return object_array(data.getField("breadcrumb"), text, "$.data.breadcrumb", schemas.BREADCRUMB.elementType)
+
+
+def product_columns(data, text) -> list:
+    """Typed flat product columns of a payload's ``data`` struct and its text (without the id)."""
     cols = [_field(data, f, t).alias(a) for f, t, a in PRODUCT_FIELDS]
-    return cols + breadcrumb_levels(data.getField("breadcrumb"))
+    return cols + breadcrumb_levels(breadcrumb(data, text))
 
 
 def stats_columns(payload) -> list:
@@ -100,7 +105,7 @@ def stats_columns(payload) -> list:
 def flatten_products(rows: DataFrame) -> DataFrame:
     """Typed product rows from ``(commodity_id, raw_response)`` rows."""
     data = parse_payload(F.col("raw_response"), schemas.PRODUCT_DETAIL).getField("data")
-    return rows.select(F.col("commodity_id").alias("product_id"), *product_columns(data))
+    return rows.select(F.col("commodity_id").alias("product_id"), *product_columns(data, F.col("raw_response")))
 
 
 def flatten_stats(rows: DataFrame) -> DataFrame:
@@ -127,23 +132,22 @@ def silver_review(bronze: DataFrame) -> DataFrame:
 
 
 def unnest_reviews(pages: DataFrame, keep: list[str], with_position: bool = False) -> DataFrame:
-    """One row per element of each page's review array, parsed into column ``r``.
+    """One row per element of each page's review array, in column ``r``.
 
-    Elements are parsed one by one: one that is no object gives a row of NULLs and leaves the others
-    of its page alone.
+    An element that is no object gives a row of NULLs and leaves the others of its page alone.
     """
-    items = array_unnest(pages, F.col("_page").getField("value"), keep, "_item", with_position)
-    kept = [c for c in items.columns if c != "_item"]
-    return items.select(*kept, parse_payload(F.col("_item"), schemas.REVIEW_ITEM).alias("r"))
+    return array_unnest(pages, "_reviews", keep, "r", with_position)
 
 
 def parsed_pages(rows: DataFrame, *keep) -> DataFrame:
-    """Review-page rows with the payload parsed once into column ``_page``.
+    """Review-page rows with the payload parsed once into column ``_page`` and its reviews in ``_reviews``.
 
-    Later selects take both the link and the review array from that column; referencing the parse
+    Later selects take both the link and the review array from columns; referencing the parse
     expression twice next to a generator would make Spark parse each page again for every review.
     """
-    return rows.select(*keep, parse_payload(F.col("raw_response"), schemas.REVIEWS_PAGE).alias("_page"))
+    parsed = rows.select(*keep, "raw_response", parse_payload(F.col("raw_response"), schemas.PARSED_REVIEWS_PAGE).alias("_page"))
+    reviews = object_array(F.col("_page").getField("value"), F.col("raw_response"), "$.value", schemas.REVIEW_ITEM)
+    return parsed.withColumn("_reviews", reviews).drop("raw_response")
 
 
 def layer_row_counts(named: dict[str, DataFrame]) -> DataFrame:
@@ -160,7 +164,7 @@ def layer_row_counts(named: dict[str, DataFrame]) -> DataFrame:
 
 
 def current_details(bronze: DataFrame) -> DataFrame:
-    """``(product_id, data)``: the latest detail payload of each product id found in ``data.id``.
+    """``(product_id, data, breadcrumb, groups)``: the latest detail payload of each product id found in ``data.id``.
 
     The id is read with a path lookup, the latest raw row per product is kept, and only those
     survivors are parsed in full: one full parse per product instead of one per fetch.
@@ -169,8 +173,10 @@ def current_details(bronze: DataFrame) -> DataFrame:
         typed(json_path(F.col("raw_response"), "$.data.id"), "int").alias("product_id"), "raw_response", *LATEST
     ).where(F.col("product_id").isNotNull())
     latest = latest_by_key(rows, ["product_id"], LATEST, values=["raw_response"])
-    data = parse_payload(F.col("raw_response"), schemas.PRODUCT_DETAIL).getField("data")
-    return latest.select("product_id", data.alias("data"))
+    data, text = F.col("data"), F.col("raw_response")
+    parsed = latest.select("product_id", text, parse_payload(text, schemas.PRODUCT_DETAIL).getField("data").alias("data"))
+    groups = whole_parameter_groups(data.getField("parameterGroups"), text, "$.data.parameterGroups")
+    return parsed.select("product_id", "data", breadcrumb(data, text).alias("breadcrumb"), groups.alias("groups"))
 
 
 def products_enriched(bronze: DataFrame) -> DataFrame:
@@ -198,15 +204,15 @@ def products_enriched(bronze: DataFrame) -> DataFrame:
         d.getField("eshop").alias("eshop"),
         typed(d.getField("producerId"), "int").alias("producer_id"),
         discount_pct(original, price).alias("discount_pct"),
-        *breadcrumb_levels(d.getField("breadcrumb")),
-        spec_map(d.getField("parameterGroups")).alias("specs"),
+        *breadcrumb_levels("breadcrumb"),
+        spec_map(F.col("groups")).alias("specs"),
     )
 
 
 def spec_rows(bronze: DataFrame) -> DataFrame:
     """Specification parameters of each product's current payload as name–value rows."""
     groups = current_details(bronze).select(
-        "product_id", F.posexplode(F.col("data").getField("parameterGroups")).alias("group_pos", "g")
+        "product_id", F.posexplode("groups").alias("group_pos", "g")
     )
     params = groups.select(
         "product_id", "group_pos", F.posexplode(F.col("g").getField("params")).alias("param_pos", "p")
@@ -227,7 +233,7 @@ def review_stats_enriched(bronze: DataFrame) -> DataFrame:
         href_product_id(json_path(F.col("raw_response"), "$.self.href")).alias("product_id"), "raw_response", *LATEST
     ).where(F.col("product_id").isNotNull())
     latest = latest_by_key(rows, ["product_id"], LATEST, values=["raw_response"]).select(
-        "product_id", parse_payload(F.col("raw_response"), schemas.REVIEW_STATS).alias("p")
+        "product_id", "raw_response", parse_payload(F.col("raw_response"), schemas.REVIEW_STATS).alias("p")
     )
     p = F.col("p")
     stats = stats_columns(p)
@@ -236,7 +242,7 @@ def review_stats_enriched(bronze: DataFrame) -> DataFrame:
         *stats[:6],
         typed(p.getField("showPurchaseCount"), "boolean").alias("showPurchaseCount"),
         *stats[6:],
-        *star_counts(p.getField("ratings")),
+        *star_counts(object_array(p.getField("ratings"), F.col("raw_response"), "$.ratings", schemas.STAR_COUNT)),
     )
 
 
@@ -249,7 +255,7 @@ def reviews_enriched(bronze: DataFrame) -> DataFrame:
     """
     page = F.col("_page")
     linked = parsed_pages(bronze_with_payload(bronze, "reviews"), *LATEST).select(
-        href_product_id(page.getField("self").getField("href")).alias("product_id"), "_page", *LATEST
+        href_product_id(page.getField("self").getField("href")).alias("product_id"), "_reviews", *LATEST
     )
     items = unnest_reviews(linked, ["product_id", *LATEST], with_position=True)
     r = F.col("r")

@@ -21,6 +21,7 @@ from vitrina.functions.json import is_json_object, json_path, parse_payload, str
 from vitrina.functions.scalar import breadcrumb_level, discount_pct
 from vitrina.operators.basic import bronze_with_payload, typed
 from vitrina.operators.dedup import latest_by_key
+from vitrina.plans.silver import breadcrumb
 from vitrina.session import snapshot_path
 from vitrina.sources import schemas, tables
 
@@ -46,7 +47,7 @@ def _candidate_rows(rows: DataFrame, text: str, time: str, is_capture: bool, tie
         original.alias("original_price"),
         discount_pct(original, price).alias("discount_pct"),
         typed(data.getField("is_in_stock"), "boolean").alias("is_in_stock"),
-        breadcrumb_level(data.getField("breadcrumb"), 0).alias("breadcrumb_section"),
+        breadcrumb_level(breadcrumb(data, F.col(text)), 0).alias("breadcrumb_section"),
         F.lit("capture" if is_capture else "bronze").alias("source"),
         F.col(time).alias("updated_at"),
         order.alias("_order"),

@@ -58,6 +58,8 @@ PRODUCT_DETAIL = T.StructType(
     ]
 )
 
+STAR_COUNT = _struct("value", "count")
+
 REVIEW_STATS = T.StructType(
     [
         T.StructField("self", _struct("href")),
@@ -68,7 +70,7 @@ REVIEW_STATS = T.StructType(
         T.StructField("recommendationRate", S),
         T.StructField("purchaseCountFormatted", S),
         T.StructField("showPurchaseCount", S),
-        T.StructField("ratings", T.ArrayType(_struct("value", "count"))),
+        T.StructField("ratings", T.ArrayType(STAR_COUNT)),
         T.StructField("complaint", _struct("rate", "description")),
     ]
 )
@@ -87,13 +89,21 @@ REVIEW_ITEM = T.StructType(
     ]
 )
 
-REVIEWS_PAGE = T.StructType(
-    [
-        T.StructField("self", _struct("href")),
-        T.StructField("paging", _struct("size", "limit", "offset")),
-        T.StructField("value", T.ArrayType(S)),
-    ]
-)
+
+
+def _reviews_page(item: T.DataType) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("self", _struct("href")),
+            T.StructField("paging", _struct("size", "limit", "offset")),
+            T.StructField("value", T.ArrayType(item)),
+        ]
+    )
+
+
+# Review pages with each review as text, for counting, and with parsed reviews.
+REVIEWS_PAGE = _reviews_page(S)
+PARSED_REVIEWS_PAGE = _reviews_page(REVIEW_ITEM)
 
 # Input tables, as stored.
 URL_QUEUE = "url string, processed boolean, created_at timestamp_ntz, commodity_id int"

@@ -22,14 +22,19 @@ ROOT_ELEMENT = r"<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 
 LOC_SCHEMA = "url array<struct<loc: array<string>>>, sitemap array<struct<loc: array<string>>>"
 COMMENT = r"(?s)<!--.*?-->"
-# CDATA text is taken as written: leave out an ampersand whose next CDATA mark is an end.
-OUTSIDE_CDATA = r"(?!(?:(?!<!\[CDATA\[)[\s\S])*?\]\]>)"
+# CDATA text is taken as written: the document is cut before each start mark and after each end mark.
+CDATA = "<![CDATA["
+CDATA_EDGES = r"(?=<!\[CDATA\[)|(?<=\]\]>)"
 KINDS = ("sitemapindex", "urlset")
 
 
 def escape_bare_ampersands(xml: Column) -> Column:
-    with_cdata = F.regexp_replace(xml, BARE_AMPERSAND + OUTSIDE_CDATA, "&amp;")
-    return F.when(F.contains(xml, F.lit("<![CDATA[")), with_cdata).otherwise(F.regexp_replace(xml, BARE_AMPERSAND, "&amp;"))
+    """``xml`` with each bare ampersand outside CDATA sections as ``&amp;``; reads the text a fixed number of times."""
+    def escaped(text: Column) -> Column:
+        return F.regexp_replace(text, BARE_AMPERSAND, "&amp;")
+
+    parts = F.transform(F.split(xml, CDATA_EDGES), lambda part: F.when(part.startswith(CDATA), part).otherwise(escaped(part)))
+    return F.when(F.contains(xml, F.lit(CDATA)), F.array_join(parts, "")).otherwise(escaped(xml))
 
 
 def root_kind(xml: Column) -> Column:
