@@ -44,17 +44,22 @@ def gold_price_features(products: DataFrame, stats: DataFrame) -> DataFrame:
     return left_enrich(priced_products(products), stats.select(*STATS_FEATURES), "product_id").select(*GOLD_COLUMNS)
 
 
+def gold_price_features_by_batch(bronze: DataFrame) -> DataFrame:
+    """`gold_price_features_latest` with the ``batch_id`` of each product's detail response."""
+    def latest(endpoint: str, *values: str) -> DataFrame:
+        return latest_by_key(bronze_valid(bronze, endpoint), ["commodity_id"], LATEST, values=["raw_response", *values])
+
+    products = flatten_products(latest("productDetail", "batch_id"), "batch_id")
+    stats = flatten_stats(latest("reviewStats"))
+    return left_enrich(priced_products(products), stats.select(*STATS_FEATURES), "product_id").select(*GOLD_COLUMNS, "batch_id")
+
+
 def gold_price_features_latest(bronze: DataFrame) -> DataFrame:
     """One row per product from its latest valid detail and statistics responses.
 
     The latest row is chosen on the raw text first and only the survivors are parsed.
     """
-    def latest(endpoint: str) -> DataFrame:
-        return latest_by_key(bronze_valid(bronze, endpoint), ["commodity_id"], LATEST, values=["raw_response"])
-
-    products = flatten_products(latest("productDetail"))
-    stats = flatten_stats(latest("reviewStats"))
-    return gold_price_features(products, stats)
+    return gold_price_features_by_batch(bronze).drop("batch_id")
 
 
 def gold_price_features_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ same batch replaces its rows instead of adding them again.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from vitrina.functions.json import canonical_json, is_single_json, json_encode,
 from vitrina.functions.text import PGRIK_TOKEN, UCIK_TOKEN, token_or_empty
 from vitrina.operators.basic import bronze_valid
 from vitrina.operators.dedup import earliest_by_key, latest_by_key
+from vitrina.operators.ranking import with_global_position
 from vitrina.plans import sqltext
 from vitrina.plans.discovery import BATCH_SIZE, queue_mark_processed, queue_ready_batch, write_queue_snapshot
 from vitrina.session import dataset_path, snapshot_path
@@ -23,6 +26,7 @@ from vitrina.sources.files import gathered, replace_partitions
 
 # Batch id of the stored capture run.
 CAPTURE_BATCH_ID = "20260328T010000Z"
+BATCH_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 REVIEW_PAGE_SIZE = 100
 BRONZE_PARTITIONS = ["endpoint", "batch_id"]
 
@@ -121,18 +125,34 @@ def capture_id(batch_id: str) -> Column:
     return F.xxhash64(F.lit(batch_id), *[F.col(c) for c in schemas.CAPTURE_COLUMNS])
 
 
+def numbered_captures(captures: DataFrame, batch_id: str) -> DataFrame:
+    """Distinct captures with a unique ``id``, the same in every replay of the batch.
+
+    Each batch owns the 2**31 numbers that begin at its start in seconds, so ids of batches can't collide, and
+    later batches have greater ids. Within a batch, captures are numbered in a total order; those of one product,
+    endpoint and time by their body.
+    """
+    start = datetime.strptime(batch_id, BATCH_ID_FORMAT).replace(tzinfo=timezone.utc)
+    order = ["commodity_id", "endpoint", "captured_at", "body", "source_url", "request_params", "http_status"]
+    unique = captures.select(*schemas.CAPTURE_COLUMNS).dropDuplicates(schemas.CAPTURE_COLUMNS)
+    placed = with_global_position(unique, [F.col(c) for c in order], "id")
+    return placed.withColumn("id", F.lit(int(start.timestamp()) << 31) + F.col("id"))
+
+
 def captures_to_bronze(captures: DataFrame, batch_id: str, deduplicate: bool = True) -> DataFrame:
     """Bronze rows of a capture run: identical captures once, unusable review pages dropped.
 
-    ``deduplicate=False`` is for inputs already free of repeats (such as a deduplicated stream).
+    ``deduplicate=False`` is for inputs already free of repeats (such as a deduplicated stream). Captures
+    without an ``id`` get a hash of their content, since a stream can't be numbered as a whole.
     """
-    unique = captures.select(*schemas.CAPTURE_COLUMNS)
+    own_id = F.col("id") if "id" in captures.columns else capture_id(batch_id)
+    unique = captures.select(*schemas.CAPTURE_COLUMNS, *[c for c in captures.columns if c == "id"])
     if deduplicate:
         unique = unique.dropDuplicates(schemas.CAPTURE_COLUMNS)
     outcome, status, payload = decode_outcome()
     drop = (F.col("endpoint") == "reviews") & (outcome != "json")
     return unique.where(~drop).select(
-        capture_id(batch_id).alias("id"),
+        own_id.alias("id"),
         "commodity_id", "source_url", "endpoint", "request_params",
         status.cast("int").alias("http_status"),
         payload.alias("raw_response"),
@@ -200,7 +220,7 @@ def ingest_captured_batch_job(spark: SparkSession, data_dir: str, batch_id: str
     """Store the capture run in bronze, then write the queue snapshot with its URLs processed."""
     captures = tables.captured_responses(spark, data_dir)
     path = dataset_path(spark, "bronze_raw_responses")
-    bronze_append(captures_to_bronze(captures, batch_id), path)
+    bronze_append(captures_to_bronze(numbered_captures(captures, batch_id), batch_id, deduplicate=False), path)
     write_queue_snapshot(spark, queue_mark_processed(tables.url_queue(spark, data_dir), captures))
     return read_bronze_dataset(spark, path).where(F.col("batch_id") == batch_id)
 

@@ -102,10 +102,10 @@ def stats_columns(payload) -> list:
     ]
 
 
-def flatten_products(rows: DataFrame) -> DataFrame:
-    """Typed product rows from ``(commodity_id, raw_response)`` rows."""
+def flatten_products(rows: DataFrame, *keep: str) -> DataFrame:
+    """Typed product rows from ``(commodity_id, raw_response)`` rows, with the columns ``keep`` of these."""
     data = parse_payload(F.col("raw_response"), schemas.PRODUCT_DETAIL).getField("data")
-    return rows.select(F.col("commodity_id").alias("product_id"), *product_columns(data, F.col("raw_response")))
+    return rows.select(F.col("commodity_id").alias("product_id"), *keep, *product_columns(data, F.col("raw_response")))
 
 
 def flatten_stats(rows: DataFrame) -> DataFrame:
@@ -322,22 +322,22 @@ def silver_flat_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_row_counts(written)
 
 
-def _write_enriched(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def write_enriched(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = snapshot_path(spark, f"enriched/{name}")
     path_overwrite(df, path)
     return spark.read.parquet(path)
 
 
 def products_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_enriched(spark, products_enriched(tables.bronze(spark, data_dir)), "products_enriched")
+    return write_enriched(spark, products_enriched(tables.bronze(spark, data_dir)), "products_enriched")
 
 
 def review_stats_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_enriched(spark, review_stats_enriched(tables.bronze(spark, data_dir)), "review_stats_enriched")
+    return write_enriched(spark, review_stats_enriched(tables.bronze(spark, data_dir)), "review_stats_enriched")
 
 
 def reviews_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_enriched(spark, reviews_enriched(tables.bronze(spark, data_dir)), "reviews_enriched")
+    return write_enriched(spark, reviews_enriched(tables.bronze(spark, data_dir)), "reviews_enriched")
 
 
 def spec_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,9 +352,9 @@ def silver_enriched_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three enriched tables to their paths and report row counts of what was written."""
     b = tables.bronze(spark, data_dir)
     written = {
-        "products_enriched": _write_enriched(spark, products_enriched(b), "products_enriched"),
-        "review_stats_enriched": _write_enriched(spark, review_stats_enriched(b), "review_stats_enriched"),
-        "reviews_enriched": _write_enriched(spark, reviews_enriched(b), "reviews_enriched"),
+        "products_enriched": write_enriched(spark, products_enriched(b), "products_enriched"),
+        "review_stats_enriched": write_enriched(spark, review_stats_enriched(b), "review_stats_enriched"),
+        "reviews_enriched": write_enriched(spark, reviews_enriched(b), "reviews_enriched"),
     }
     return layer_row_counts(written)
 

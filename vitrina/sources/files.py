@@ -85,16 +85,21 @@ def table_replace(df: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def table_ensure(
-    spark: SparkSession, name: str, columns: str, path: str, defaults: Mapping[str, str] | None = None
+    spark: SparkSession, name: str, columns: str, path: str, defaults: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Create a Parquet table if it does not exist, with column defaults; return it."""
+    """Create a Parquet table if it does not exist, with column defaults; return it.
+
+    Rows that a folder already holds belong to the table. Partition columns come last in it.
+    """
     defaults = defaults or {}
     parts = []
     for col_def in (c.strip() for c in columns.split(",")):
         col_name = col_def.split()[0]
         default = defaults.get(col_name)
         parts.append(f"{col_def} DEFAULT {default}" if default is not None else col_def)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(parts)}) USING parquet LOCATION '{path}'")
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(parts)}) USING parquet {partitions}LOCATION '{path}'")
     return spark.table(name)
 
 
