@@ -106,8 +106,25 @@ def test_a_word_before_a_number_is_enough():
         "Order 777123457, hotel 777123457.": [],
         "777 123 457? Yes, phone 777 123 457, or 777 123 457.": [("777 123 457", "phone")] * 3,
         "tel 777 123 457" + " and 777 123 457" * 30: [("777 123 457", "phone")] * 31,
+        "tel 777 123 457" + " and 777 123 457" * 999: [("777 123 457", "phone")] * 1000,
         "Visa 12345678": [],
     }
     for text, expected in texts.items():
         found = personal_data.added_spans(text, personal_data.pattern_spans(text))
         assert [(text[begin:end], kind) for begin, end, kind in found] == expected, text
+
+
+def test_many_repeats_do_not_outvote_a_pattern_find():
+    # Invented number and address.
+    for sure, again, kind in (("+420 777 123 457", "777 123 457", "phone"), ("jan.novak@shop.example", "jan.novak", "email")):
+        text = f"{sure}{f' or {again}' * 1000}"
+        found = personal_data.added_spans(text, personal_data.pattern_spans(text))
+        assert [(text[begin:end], k) for begin, end, k in found] == [(again, kind)] * 1000
+
+
+def test_items_without_an_id_are_matched(spark):
+    items = spark.createDataFrame([(None, "a tiny item"), ("b", "other words"), (None, "other words")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "A tiny item!"), (2, "some other words"), (3, "clean")], "doc_id long, text string")
+    found = {r["doc_id"]: [m["item_id"] for m in r["matches"]] for r in contamination.find_matches(docs, items).collect()}
+    assert {k: sorted(map(str, v)) for k, v in found.items()} == {1: ["None"], 2: ["None", "b"], 3: []}
+    assert [r["doc_id"] for r in contamination.clean_documents(docs, items).collect()] == [3]

@@ -12,7 +12,7 @@ suffix array. Words that no item has end a match, so only stretches of at least
 are sorted. The items are read in blocks of `BLOCK_BYTES`, and a worker holds the blocks in turn.
 
 Odd input: null texts and texts without words match nothing; items with null or wordless texts occur
-nowhere; repeated items are found under each of their ids, and a null id is left out; an empty table
+nowhere; repeated items are found under each of their ids, and items without an id under null; an empty table
 of items leaves every document clean; existing columns called like the results are replaced.
 """
 
@@ -40,7 +40,7 @@ def words_of(text: bytes) -> list[bytes]:
 class Items:
     """The windows of a block of benchmark items, ready to be looked up in sorted suffixes."""
 
-    def __init__(self, items: Sequence[tuple[str, bytes]], length: int = LENGTH):
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], length: int = LENGTH):
         self.length, self.numbers, self.names = length, {}, [name for name, _ in items]
         windows, sizes, owners, places = [], [], [], []
         for owner, (_, text) in enumerate(items):
@@ -96,18 +96,18 @@ class Items:
         for doc, head, last in zip(docs.tolist(), heads.tolist(), lasts.tolist()):
             size = at[last] + self.sizes[window[last]] - at[head]
             found[doc].append({"item_id": self.names[owner[head]], "start": int(at[head] - begins[doc]), "words": int(size)})
-        return counts, [sorted(own, key=lambda m: (m["start"], m["item_id"])) for own in found]
+        return counts, [sorted(own, key=lambda m: (m["start"], m["item_id"] or "")) for own in found]
 
 
 def blocks(items: DataFrame, length: int) -> Iterator[Items]:
     """The items ``(item_id, text)`` in blocks of bounded size; at least one block, maybe empty."""
     own, size, any_yet = [], 0, False
-    for row in items.where("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
+    for row in items.where("text IS NOT NULL").toLocalIterator():
         text = row["text"].encode()
         if own and size + len(text) > BLOCK_BYTES:
             yield Items(own, length)
             own, size, any_yet = [], 0, True
-        own.append((str(row["item_id"]), text))
+        own.append((None if row["item_id"] is None else str(row["item_id"]), text))
         size += len(text)
     if own or not any_yet:
         yield Items(own, length)

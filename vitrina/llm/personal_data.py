@@ -99,8 +99,9 @@ def mentions(text: str, found: list[Span]) -> list[Span]:
     names = sorted(n for n in names if len(n) > 5 and re.search(r"[._0-9]", n))
     if names:
         pattern = re.compile(r"(?<![\w@.+-])(?:" + "|".join(map(re.escape, reversed(names))) + r")(?![\w@+-])")
-        clear = lambda m: not taken[m.start():m.end()].any() and not any(b < m.end() and m.start() < e for b, e, _ in more)
-        more += [(m.start(), m.end(), "") for m in pattern.finditer(text) if clear(m)]
+        for begin, end, _ in more:
+            taken[begin:end] = True
+        more += [(m.start(), m.end(), "") for m in pattern.finditer(text) if not taken[m.start():m.end()].any()]
     return sorted(more)
 
 
@@ -149,12 +150,14 @@ def added_spans(text: str, found: list[Span]) -> list[Span]:
     edges += [(sure[keys[k]], k, SKIP) for k in np.flatnonzero(known == 0) if sure.get(keys[k], k) != k]
     a, b = (np.array([e[side] for e in edges], int) for side in (0, 1))
     source, target = np.concatenate([a, b]), np.concatenate([b, a])
+    settled = known[source] > 0
     gain = np.exp(np.tile([e[2] for e in edges], 2))[:, None] - 1
     messages, back = np.zeros((2 * len(edges), own.shape[1])), np.roll(np.arange(2 * len(edges)), len(edges))
     for _ in range(ROUNDS + len(nodes)):
         belief = own.copy()
         np.add.at(belief, target, messages)
         out = belief[source] - messages[back]
+        out[settled] = own[source[settled]]  # what a pattern found is certain, however many mentions speak against it
         out = np.exp(out - out.max(axis=1, keepdims=True))
         new = np.log(out.sum(axis=1, keepdims=True) + gain * out)
         new -= new.max(axis=1, keepdims=True)

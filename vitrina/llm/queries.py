@@ -61,9 +61,8 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars")
-    return sharding.place(docs, "doc_id", SHARDS)
+    """Every document with its shard."""
+    return sharding.place(read_table(spark, data_dir, "documents"), "doc_id", SHARDS)
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
