@@ -168,3 +168,19 @@ def test_batch_upsert_matches_brute_force(spark, sf001, odd):
         got = {r.product_id: (r.name, r.source, r.updated_at)
                for r in upsert.current_view(upsert.products_upsert_batch(bronze, caps)).collect()}
         assert got == _brute_force_current(bronze.collect(), caps.collect())
+
+
+def test_a_merge_writes_only_the_parts_it_touches(spark, sf001, tmp_path):
+    path, caps = str(tmp_path / "current"), tables.captured_responses(spark, sf001)
+    upsert.write_epoch(upsert.newest_per_product(upsert.bronze_detail_candidates(tables.bronze(spark, sf001))), path, 0)
+    before = upsert.read_epoch(spark, path).count()
+    one = upsert.newest_per_product(upsert.capture_detail_candidates(caps)).orderBy("product_id").limit(1)
+    for _ in range(2):  # the second time replaces what the first one wrote
+        upsert.merge_epoch(spark, path, one, 1)
+        assert len(list((tmp_path / "current" / "epoch=1").glob("part=*"))) == 1
+    row, merged = one.first(), upsert.read_epoch(spark, path)
+    assert merged.where(F.col("product_id") == row["product_id"]).first() == row
+    assert merged.count() == merged.select("product_id").distinct().count() and merged.count() - before in (0, 1)
+    assert upsert.read_epoch(spark, path, 0).count() == before
+    upsert.merge_epoch(spark, path, one.limit(0), 2)
+    assert not (tmp_path / "current" / "epoch=2").exists()

@@ -8,12 +8,18 @@ and capture ties to the greatest body. The winning order key is stored with each
 another order or split, gives the same table, and an older response arriving late never replaces a
 newer row.
 
-The target is a Parquet dataset of snapshots partitioned by ``epoch``: each merge writes the next
-epoch and never overwrites the snapshot it reads.
+The target is a Parquet dataset split into `PARTS` by a hash of the product id. Each merge belongs to an
+``epoch`` and writes new versions of the parts that its updates touch, and of no others. The table at an
+epoch consists of each part's newest version up to there, so a merge never overwrites what it reads, and a
+repeated merge replaces its own versions only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +30,16 @@ from vitrina.operators.dedup import latest_by_key
 from vitrina.plans.silver import breadcrumb
 from vitrina.session import snapshot_path
 from vitrina.sources import schemas, tables
+from vitrina.sources.files import replace_partitions
 
 CURRENT_COLUMNS = [
     "product_id", "name", "price", "original_price", "discount_pct", "is_in_stock", "breadcrumb_section",
     "source", "updated_at",
 ]
 TARGET_COLUMNS = [*CURRENT_COLUMNS, "_order"]
+#: Parts of a target; all merges into one must use the same number.
+PARTS = 32
+VERSION = ["epoch", "part"]
 
 
 def _candidate_rows(rows: DataFrame, text: str, time: str, is_capture: bool, tie_id, tie_body) -> DataFrame:
@@ -88,17 +98,34 @@ def current_view(target: DataFrame) -> DataFrame:
     return target.select(*CURRENT_COLUMNS)
 
 
+def with_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.pmod(F.xxhash64("product_id"), F.lit(PARTS)).cast("int"))
+
+
 def write_epoch(target: DataFrame, path: str, epoch: int) -> None:
-    """Write snapshot ``epoch`` of the target (replacing a half-written attempt of the same epoch)."""
-    (target.select(*TARGET_COLUMNS).withColumn("epoch", F.lit(epoch))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+    """Write the parts that ``target`` has rows of as their versions of ``epoch``."""
+    rows = with_part(target.select(*TARGET_COLUMNS)).withColumn("epoch", F.lit(epoch))
+    replace_partitions(rows, path, VERSION)
+
+
+def read_epoch(spark: SparkSession, path: str, epoch: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+    """The target at ``epoch``, or its latest state; only the given parts, if any are named.
+
+    Which versions count is known from at most `PARTS` rows, so that the scan reads their folders alone.
+    """
+    versions = spark.read.parquet(path)
+    wanted = F.lit(True) if epoch is None else F.col("epoch") <= epoch
+    newest = versions.where(wanted).groupBy("part").agg(F.max("epoch").alias("epoch")).collect()
+    chosen = [(F.col("part") == v["part"]) & (F.col("epoch") == v["epoch"]) for v in newest if parts is None or v["part"] in parts]
+    return versions.where(reduce(or_, chosen, F.lit(False))).select(*TARGET_COLUMNS)
 
 
-def read_epoch(spark: SparkSession, path: str, epoch: int | None = None) -> DataFrame:
-    """Snapshot ``epoch`` of the target, or the latest one."""
-    snapshots = spark.read.parquet(path)
-    wanted = F.lit(epoch) if epoch is not None else snapshots.agg(F.max("epoch")).scalar()
-    return snapshots.where(F.col("epoch") == wanted).select(*TARGET_COLUMNS)
+def merge_epoch(spark: SparkSession, path: str, updates: DataFrame, epoch: int) -> None:
+    """Merge ``updates`` into the target as it was before ``epoch``, and write the touched parts."""
+    newest = newest_per_product(updates).checkpoint(eager=True)
+    touched = {r["part"] for r in with_part(newest).select("part").distinct().collect()}  # at most `PARTS`
+    if touched:
+        write_epoch(merge_updates(read_epoch(spark, path, epoch - 1, touched), newest), path, epoch)
 
 
 def products_upsert_batch(bronze: DataFrame, captures: DataFrame) -> DataFrame:
@@ -107,10 +134,8 @@ def products_upsert_batch(bronze: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def products_upsert_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the target from bronze (epoch 0), merge the captures into epoch 1, return epoch 1."""
+    """Build the target from bronze (epoch 0), merge the captures (epoch 1), return the table."""
     path = snapshot_path(spark, "current_products")
     write_epoch(newest_per_product(bronze_detail_candidates(tables.bronze(spark, data_dir))), path, 0)
-    merged = merge_updates(read_epoch(spark, path, 0),
-                           capture_detail_candidates(tables.captured_responses(spark, data_dir)))
-    write_epoch(merged, path, 1)
+    merge_epoch(spark, path, capture_detail_candidates(tables.captured_responses(spark, data_dir)), 1)
     return current_view(read_epoch(spark, path, 1))

@@ -98,17 +98,14 @@ def start_capture_window_counts(stream: DataFrame, output: str, checkpoint: str,
 
 def start_product_upsert(stream: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Upsert each micro-batch of detail captures into the current-products snapshots at ``target``.
+    """Upsert each micro-batch of detail captures into the current-products table at ``target``.
 
-    Micro-batch ``n`` reads snapshot ``n`` and writes snapshot ``n + 1``; snapshot 0 must exist
-    (``seed_current_products``). A replayed micro-batch rewrites the same snapshot.
+    Micro-batch ``n`` is epoch ``n + 1`` of the table, whose epoch 0 must exist (``seed_current_products``).
+    It writes only the parts its products belong to; a replayed micro-batch writes the same versions again.
     """
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        previous = upsert.read_epoch(spark, target, epoch)
-        merged = upsert.merge_updates(previous, upsert.capture_detail_candidates(batch))
-        upsert.write_epoch(merged, target, epoch + 1)
+        upsert.merge_epoch(batch.sparkSession, target, upsert.capture_detail_candidates(batch), epoch + 1)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -116,7 +113,7 @@ def start_product_upsert(stream: DataFrame, target: str, checkpoint: str,
 
 
 def seed_current_products(bronze: DataFrame, target: str) -> None:
-    """Snapshot 0 of the current-products table, from bronze."""
+    """Epoch 0 of the current-products table, from bronze."""
     upsert.write_epoch(upsert.newest_per_product(upsert.bronze_detail_candidates(bronze)), target, 0)
 
 
