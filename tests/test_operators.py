@@ -6,12 +6,14 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from vitrina.operators import (
     box_stats,
     connected_components,
     corr_matrix,
+    graph,
     histogram,
     latest_by_key,
     spec_map,
@@ -165,3 +167,16 @@ def test_quantiles_keep_null_groups(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
     got = {r.g: (r.n, r.median) for r in value_summary(df, ["g"], "v", {"median": 0.5}).collect()}
     assert got == {None: (2, 2.0), "a": (1, 5.0)}
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_long_chains_need_few_rounds(spark, monkeypatch, shuffled):
+    names = list(range(1000))
+    if shuffled:
+        random.Random(2).shuffle(names)
+    rounds, usual = [], graph.smaller_labels
+    monkeypatch.setattr(graph, "smaller_labels", lambda *frames: rounds.append(1) or usual(*frames))
+    links = [(names[i + k], i) for i in range(999) for k in (0, 1)] + [(5000, None), (6000, 7)]
+    found = connected_components(spark.createDataFrame([*links, (7000, 7000)], "node int, link int"), "node", "link")
+    assert {(r["node"], r["component"]) for r in found.collect()} == {(n, 0) for n in [*names, 6000]} | {(7000, 7000)}
+    assert len(rounds) <= 12
