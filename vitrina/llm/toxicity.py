@@ -8,8 +8,9 @@ least one of its words is, or that it is toxic without any telling word.
 Learning: labels exist for documents only. Words and word beginnings that occur almost only in toxic
 documents, and too often there for chance, form the lexicon and label the words of those documents;
 the same words in clean documents are labelled clean. The field's weights then maximise the likelihood
-of these labels. It is fitted on at most `SAMPLE` labelled documents, chosen by a hash of their id, and
-on `WINDOWS` stretches of text from each; scoring covers every word of every text.
+of these labels. It is fitted on at most `SAMPLE` labelled documents, chosen by a hash of their id, around
+every telling word of theirs. All stretches of one document count as `WINDOWS` at most, so that a long text
+has no more say than others. Scoring covers every word of every text.
 
 Scoring needs no shuffle. Words outside the lexicon share one weight, so that a stretch of them is one
 matrix power, and most texts take a set lookup per word.
@@ -105,8 +106,8 @@ class Tagger:
         return result
 
 
-def fit_field(lines: np.ndarray, labels: np.ndarray, entries: int, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Emission and transition weights from equally long lines of word numbers and their states.
+def fit_field(lines: np.ndarray, labels: np.ndarray, times: np.ndarray, entries: int, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Emission and transition weights from equally long lines of word numbers, their states, and how often each line counts.
 
     Gradient ascent (Adam) on the penalised likelihood; the gradient is what the labels show minus
     what the field expects.
@@ -114,8 +115,9 @@ def fit_field(lines: np.ndarray, labels: np.ndarray, entries: int, rounds: int =
     emission, transition = np.zeros(entries + 1), np.zeros((2, 2))
     n, length = lines.shape
     before = np.concatenate([np.zeros((n, 1), np.int64), labels[:, :-1]], axis=1)
-    seen = np.bincount(lines.ravel(), labels.ravel(), entries + 1)
-    seen_pairs = np.bincount((2 * before + labels).ravel(), minlength=4).reshape(2, 2)
+    weight = np.repeat(times[:, None], length, axis=1)
+    seen = np.bincount(lines.ravel(), (labels * weight).ravel(), entries + 1)
+    seen_pairs = np.bincount((2 * before + labels).ravel(), weight.ravel(), minlength=4).reshape(2, 2)
     weights = np.concatenate([emission, transition.ravel()])
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for turn in range(1, rounds + 1):
@@ -133,8 +135,8 @@ def fit_field(lines: np.ndarray, labels: np.ndarray, entries: int, rounds: int =
         for k in range(length):
             both = forward[k][:, :, None] * step * (look[:, k] * backward[k + 1])[:, None, :]
             both /= both.sum(axis=(1, 2), keepdims=True)
-            toxic[:, k], pairs = both[:, :, 1].sum(axis=1), pairs + both.sum(axis=0)
-        expected = np.bincount(lines.ravel(), toxic.ravel(), entries + 1)
+            toxic[:, k], pairs = both[:, :, 1].sum(axis=1), pairs + np.tensordot(times, both, 1)
+        expected = np.bincount(lines.ravel(), (toxic * weight).ravel(), entries + 1)
         slope = np.concatenate([seen - expected, (seen_pairs - pairs).ravel()]) - 0.1 * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights + 0.2 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
@@ -173,15 +175,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> Tagger:
                 places, numbers, size = rough.hits(text or b"")
                 line = np.zeros(size + 2 * REACH + 1, np.int64)
                 line[np.array(places, np.int64) + REACH] = numbers
-                for at in places[:WINDOWS] or [size // 2]:
-                    lines.append((toxic, bool(places), line[at:at + 2 * REACH + 1]))
-            yield pd.DataFrame(lines, columns=["toxic", "telling", "line"])
+                for at in places or [size // 2]:
+                    lines.append((toxic, bool(places), min(1.0, WINDOWS / max(1, len(places))), line[at:at + 2 * REACH + 1]))
+            yield pd.DataFrame(lines, columns=["toxic", "telling", "times", "line"])
 
-    found = sample.mapInPandas(windows, "toxic int, telling boolean, line array<int>").toPandas()
+    every = sample.mapInPandas(windows, "toxic int, telling boolean, times double, line array<int>")
+    found = every.groupBy("toxic", "telling", "line").agg(F.sum("times").alias("times")).orderBy("toxic", "telling", "line").toPandas()
     lines = np.array(found["line"].to_list(), np.int64)
-    emission, transition = fit_field(lines, (lines > 0) * found["toxic"].to_numpy(np.int64)[:, None], len(lexicon))
-    silent = found.loc[~found["telling"], "toxic"]
-    return Tagger(lexicon, emission, transition, float((silent.sum() + 0.1) / (len(silent) + 1)))
+    emission, transition = fit_field(lines, (lines > 0) * found["toxic"].to_numpy(np.int64)[:, None], found["times"].to_numpy(), len(lexicon))
+    silent = found[~found["telling"]]
+    return Tagger(lexicon, emission, transition, float((silent["times"] @ silent["toxic"] + 0.1) / (silent["times"].sum() + 1)))
 
 
 def score(docs: DataFrame, tagger: Tagger, text: str = "text", least: float = 0.5) -> DataFrame:
