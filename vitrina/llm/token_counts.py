@@ -22,6 +22,7 @@ called like the result is replaced. Strings of special tokens inside a text coun
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 import unicodedata
@@ -171,6 +172,7 @@ class Transducer:
         self.states: dict[tuple, State] = {}
         self.start = self.state("start", Word(), "")
         self.runs = Runs(self.start)
+        gc.collect()  # states refer to each other
 
     def state(self, kind: str, word: Word, last: str) -> State:
         key = kind, word, last
@@ -279,7 +281,12 @@ def token_count(text: Column, tokenizer: str) -> Column:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         compiled = transducer(tokenizer)
         for texts in batches:
-            yield texts.map(compiled.count).astype("int64")
+            gc.disable()  # looking through the many lasting states again and again would cost a quarter of the time
+            try:
+                counts = texts.map(compiled.count).astype("int64")
+            finally:
+                gc.enable()
+            yield counts
 
     return count(F.coalesce(text, F.lit("")))
 
