@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from vitrina.plans import catalog, discovery, gold, ingest, monitoring, profile, reviews, silver
+from vitrina.plans import catalog, discovery, gold, gold_products, ingest, monitoring, profile, reviews, silver
 
 CASES = {
     "silver_product": (silver.silver_product_job, silver.SILVER_PRODUCT_SQL),
@@ -20,6 +20,9 @@ CASES = {
     "silver_enriched_layer": (silver.silver_enriched_layer_job, silver.SILVER_ENRICHED_LAYER_SQL),
     "gold_price_features": (gold.gold_price_features_job, gold.GOLD_PRICE_FEATURES_SQL),
     "gold_price_features_latest": (gold.gold_price_features_latest_job, gold.GOLD_PRICE_FEATURES_LATEST_SQL),
+    "gold_product": (gold_products.gold_product_job, gold_products.GOLD_PRODUCT_SQL),
+    "gold_top_product": (gold_products.gold_top_product_job, gold_products.GOLD_TOP_PRODUCT_SQL),
+    "gold_category_stats": (gold_products.gold_category_stats_job, gold_products.GOLD_CATEGORY_STATS_SQL),
     "table_profile": (profile.table_profile_job, profile.TABLE_PROFILE_SQL),
     "null_summary": (profile.null_summary_job, profile.NULL_SUMMARY_SQL),
     "price_describe": (profile.price_describe_job, profile.PRICE_DESCRIBE_SQL),

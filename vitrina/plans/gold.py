@@ -22,9 +22,9 @@ from vitrina.plans.silver import (
     flat_stats_sql,
     flatten_products,
     flatten_stats,
+    latest_valid_sql,
     silver_product,
     silver_review_stats,
-    valid_rows_sql,
     write_flat_table,
 )
 from vitrina.session import snapshot_path
@@ -94,14 +94,7 @@ WHERE p.price > 0 AND p.breadcrumb_section IS NOT NULL
 
 GOLD_PRICE_FEATURES_SQL = f"WITH p AS ({SILVER_PRODUCT_SQL}), s AS ({SILVER_REVIEW_STATS_SQL}) {_GOLD_SELECT}"
 
-
-def _latest_valid_sql(endpoint: str) -> str:
-    return f"""SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY commodity_id ORDER BY scraped_at DESC, id DESC) AS _rn
-  FROM ({valid_rows_sql(endpoint)})) WHERE _rn = 1"""
-
-
 GOLD_PRICE_FEATURES_LATEST_SQL = (
-    f"WITH p AS ({flat_product_sql(_latest_valid_sql('productDetail'))}), "
-    f"s AS ({flat_stats_sql(_latest_valid_sql('reviewStats'))}) {_GOLD_SELECT}"
+    f"WITH p AS ({flat_product_sql(latest_valid_sql('productDetail'))}), "
+    f"s AS ({flat_stats_sql(latest_valid_sql('reviewStats'))}) {_GOLD_SELECT}"
 )

@@ -389,6 +389,12 @@ def valid_rows_sql(endpoint: str) -> str:
             "AND http_status = 200 AND raw_response IS NOT NULL")
 
 
+def latest_valid_sql(endpoint: str) -> str:
+    return f"""SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY commodity_id ORDER BY scraped_at DESC, id DESC) AS _rn
+  FROM ({valid_rows_sql(endpoint)})) WHERE _rn = 1"""
+
+
 SILVER_PRODUCT_SQL = flat_product_sql(valid_rows_sql("productDetail"))
 
 
@@ -410,7 +416,7 @@ FROM v
 
 SILVER_REVIEW_STATS_SQL = flat_stats_sql(valid_rows_sql("reviewStats"))
 
-_REVIEW_ELEMENTS = f"""
+REVIEW_ELEMENTS_SQL = f"""
   SELECT b.commodity_id, b.scraped_at, b.id, b.batch_id, b.source_url, b.http_status, e.pos, e.r,
          {sqltext.href_id("b.j->>'$.self.href'")} AS href_product_id
   FROM (SELECT *, {sqltext.payload()} AS j FROM bronze_raw_responses
@@ -427,7 +433,7 @@ def _text_list(expr: str) -> str:
 
 
 SILVER_REVIEW_SQL = f"""
-WITH e AS ({_REVIEW_ELEMENTS})
+WITH e AS ({REVIEW_ELEMENTS_SQL})
 SELECT commodity_id AS product_id, r->>'$.name' AS author,
   {sqltext.as_double("r->>'$.rating'")} AS rating, r->>'$.description' AS review_text,
   r->>'$.reviewDate' AS review_date,
@@ -539,7 +545,7 @@ FROM s LEFT JOIN star_sums USING (product_id)
 """
 
 REVIEWS_ENRICHED_SQL = f"""
-WITH e AS ({_REVIEW_ELEMENTS}),
+WITH e AS ({REVIEW_ELEMENTS_SQL}),
 k AS (
   SELECT href_product_id AS product_id, r, r->>'$.name' AS author, r->>'$.reviewDate' AS review_date, r->>'$.commodityName' AS product_name,
          row_number() OVER (PARTITION BY r->>'$.name', r->>'$.reviewDate', r->>'$.commodityName'
