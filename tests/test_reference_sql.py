@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from vitrina.plans import catalog, discovery, gold, gold_products, ingest, monitoring, profile, reviews, silver
+from vitrina.plans import catalog, coverage, discovery, gold, gold_products, ingest, monitoring, profile, reviews, silver
 
 CASES = {
     "silver_product": (silver.silver_product_job, silver.SILVER_PRODUCT_SQL),
@@ -23,6 +23,8 @@ CASES = {
     "gold_product": (gold_products.gold_product_job, gold_products.GOLD_PRODUCT_SQL),
     "gold_top_product": (gold_products.gold_top_product_job, gold_products.GOLD_TOP_PRODUCT_SQL),
     "gold_category_stats": (gold_products.gold_category_stats_job, gold_products.GOLD_CATEGORY_STATS_SQL),
+    "missing_calls_plan": (coverage.missing_calls_plan_job, coverage.MISSING_CALLS_PLAN_SQL),
+    "silver_dictionary_check": (coverage.silver_dictionary_check_job, coverage.SILVER_DICTIONARY_CHECK_SQL),
     "table_profile": (profile.table_profile_job, profile.TABLE_PROFILE_SQL),
     "null_summary": (profile.null_summary_job, profile.NULL_SUMMARY_SQL),
     "price_describe": (profile.price_describe_job, profile.PRICE_DESCRIBE_SQL),
