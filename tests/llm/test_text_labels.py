@@ -125,6 +125,28 @@ def test_many_repeats_do_not_outvote_a_pattern_find():
 def test_items_without_an_id_are_matched(spark):
     items = spark.createDataFrame([(None, "a tiny item"), ("b", "other words"), (None, "other words")], "item_id string, text string")
     docs = spark.createDataFrame([(1, "A tiny item!"), (2, "some other words"), (3, "clean")], "doc_id long, text string")
-    found = {r["doc_id"]: [m["item_id"] for m in r["matches"]] for r in contamination.find_matches(docs, items).collect()}
+    found = {r["doc_id"]: r["item_ids"] for r in contamination.find_matches(docs, items).collect()}
     assert {k: sorted(map(str, v)) for k, v in found.items()} == {1: ["None"], 2: ["None", "b"], 3: []}
     assert [r["doc_id"] for r in contamination.clean_documents(docs, items).collect()] == [3]
+
+
+def test_equal_items_cost_as_much_as_one(spark):
+    # Made-up benchmark: 500 questions with the same one-word answer, in texts that repeat it.
+    items = spark.createDataFrame([(k, "Yes." if k else "no") for k in range(501)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "yes " * 300), (2, "maybe")], "doc_id long, text string")
+    found = contamination.find_matches(docs, items).orderBy("doc_id").collect()
+    assert [(len(r["matches"]), len(r["item_ids"])) for r in found] == [(300, 500), (0, 0)]
+
+
+def test_blocks_of_items_give_the_same_matches(spark, monkeypatch):
+    items = spark.createDataFrame([(k, f"made up item {k}") for k in range(4)], "item_id long, text string")
+    docs = spark.createDataFrame([(k, f"a made up item {k} and made up item {k + 1}") for k in range(6)], "doc_id long, text string")
+
+    def found():
+        rows = contamination.find_matches(docs, items).orderBy("doc_id").collect()
+        return [(sorted(map(tuple, r["matches"])), sorted(r["item_ids"])) for r in rows], contamination.clean_documents(docs, items).orderBy("doc_id").collect()
+
+    together = found()
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 40)
+    assert len(list(contamination.blocks(items, 10))) > 1 and found() == together
+    assert [r["doc_id"] for r in together[1]] == [4, 5]

@@ -9,7 +9,9 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 
 How it scales: documents are read once and never shuffled; each Arrow batch is a shard with its own
 suffix array. Words that no item has end a match, so only stretches of at least ``length`` item words
-are sorted. The items are read in blocks of `BLOCK_BYTES`, and a worker holds the blocks in turn.
+are sorted. Items with the same words are looked up as one. The items are searched in blocks of `BLOCK_BYTES`:
+one block at a time passes through the driver to the tasks, and the documents with its matches are stored before
+the next one, so that neither memory nor the plan grows with the number of items.
 
 Odd input: null texts and texts without words match nothing; items with null or wordless texts occur
 nowhere; repeated items are found under each of their ids, and items without an id under null; an empty table
@@ -25,9 +27,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.llm.common import stored
+
 LENGTH = 10
 BLOCK_BYTES = 16_000_000
-MATCHES = "struct<n_words: bigint, matches: array<struct<item_id: string, start: bigint, words: bigint>>>"
+MATCHES = "array<struct<item_id: string, start: bigint, words: bigint>>"
+FOUND = f"struct<n_words: bigint, matches: {MATCHES}, item_ids: array<string>>"
 
 #: Lower-cases A-Z and turns ASCII characters that are no letters or digits into spaces.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
@@ -38,10 +43,13 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class Items:
-    """The windows of a block of benchmark items, ready to be looked up in sorted suffixes."""
+    """The windows of a block of benchmark items, ready to be looked up in sorted suffixes.
+
+    Each item is a text with the ids of all items that have its words.
+    """
 
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], length: int = LENGTH):
-        self.length, self.numbers, self.names = length, {}, [name for name, _ in items]
+    def __init__(self, items: Sequence[tuple[list[str | None], bytes]], length: int = LENGTH):
+        self.length, self.numbers, self.names = length, {}, [names for names, _ in items]
         windows, sizes, owners, places = [], [], [], []
         for owner, (_, text) in enumerate(items):
             own = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
@@ -95,41 +103,63 @@ class Items:
         docs = np.searchsorted(begins, at[heads], "right") - 1
         for doc, head, last in zip(docs.tolist(), heads.tolist(), lasts.tolist()):
             size = at[last] + self.sizes[window[last]] - at[head]
-            found[doc].append({"item_id": self.names[owner[head]], "start": int(at[head] - begins[doc]), "words": int(size)})
-        return counts, [sorted(own, key=lambda m: (m["start"], m["item_id"] or "")) for own in found]
+            found[doc].append({"owner": int(owner[head]), "start": int(at[head] - begins[doc]), "words": int(size)})
+        return counts, found
+
+    def described(self, texts: Sequence[bytes | None]) -> pd.DataFrame:
+        """The columns of `FOUND` for each text."""
+        counts, found = self.search(texts)
+        ids = [[name for owner in sorted({m["owner"] for m in own}) for name in self.names[owner]] for own in found]
+        matches = [sorted(({"item_id": self.names[m["owner"]][0], "start": m["start"], "words": m["words"]} for m in own),
+                          key=lambda m: (m["start"], m["item_id"] or "")) for own in found]
+        return pd.DataFrame({"n_words": counts, "matches": matches, "item_ids": ids})
+
+
+def distinct_items(items: DataFrame) -> DataFrame:
+    """``(text, item_ids)``: each sequence of words once, with the ids of its items, null first."""
+    @F.pandas_udf("binary")
+    def folded(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: b" ".join(words_of(text)))
+
+    named = items.where("text IS NOT NULL").select(folded(F.col("text").cast("binary")).alias("text"), F.col("item_id").cast("string"))
+    ids = F.array_sort(F.collect_set(F.coalesce(F.concat(F.lit("="), "item_id"), F.lit(""))))
+    return named.where(F.octet_length("text") > 0).groupBy("text").agg(ids.alias("item_ids"))
 
 
 def blocks(items: DataFrame, length: int) -> Iterator[Items]:
-    """The items ``(item_id, text)`` in blocks of bounded size; at least one block, maybe empty."""
-    own, size, any_yet = [], 0, False
-    for row in items.where("text IS NOT NULL").toLocalIterator():
-        text = row["text"].encode()
-        if own and size + len(text) > BLOCK_BYTES:
+    """The items ``(item_id, text)`` in blocks of bounded size, one after the other."""
+    own, size = [], 0
+    for row in distinct_items(items).toLocalIterator():
+        text, names = bytes(row["text"]), [name[1:] if name else None for name in row["item_ids"]]
+        more = len(text) + sum(len(name or "") for name in names)
+        if own and size + more > BLOCK_BYTES:
             yield Items(own, length)
-            own, size, any_yet = [], 0, True
-        own.append((None if row["item_id"] is None else str(row["item_id"]), text))
-        size += len(text)
-    if own or not any_yet:
-        yield Items(own, length)
+            own, size = [], 0
+        own.append((names, text))
+        size += more
+    yield Items(own, length)
 
 
 def _searched(text: Column, items: Items) -> Column:
-    @F.pandas_udf(MATCHES)
+    @F.pandas_udf(FOUND)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            counts, found = items.search(texts.to_list())
-            yield pd.DataFrame({"n_words": counts, "matches": found})
+            yield items.described(texts.to_list())
 
     return search(text.cast("binary"))
 
 
 def find_matches(docs: DataFrame, items: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """``docs`` with ``n_words`` and ``matches``: item, first word (from 0) and number of words."""
-    found = [_searched(F.col(text), block) for block in blocks(items, length)]
-    names = [f"_matches_{k}" for k in range(len(found))]
-    searched = docs.withColumns(dict(zip(names, found)))
-    matches = F.concat(*[F.col(f"{n}.matches") for n in names])
-    return searched.withColumns({"n_words": F.col(f"{names[0]}.n_words"), "matches": matches}).drop(*names)
+    """``docs`` with ``n_words``, ``matches`` (item, first word from 0, number of words) and ``item_ids``.
+
+    A match of several items with the same words stands once, under the first id; ``item_ids`` has all.
+    """
+    found, none = None, {"matches": F.array().cast(MATCHES), "item_ids": F.array().cast("array<string>")}
+    for block in blocks(items, length):
+        earlier = docs.withColumns(none) if found is None else stored(found, "benchmark_matches")
+        searched = earlier.withColumn("_found", _searched(F.col(text), block))
+        found = searched.withColumns({"n_words": F.col("_found.n_words")} | {c: F.concat(c, f"_found.{c}") for c in none}).drop("_found")
+    return found
 
 
 def words_hit(matches: Column) -> Column:
@@ -143,6 +173,8 @@ def words_hit(matches: Column) -> Column:
 
 def clean_documents(docs: DataFrame, items: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """The rows of ``docs`` without any match, unchanged."""
+    clean = None
     for block in blocks(items, length):
-        docs = docs.where(F.size(_searched(F.col(text), block)["matches"]) == 0)
-    return docs
+        left = docs if clean is None else stored(clean, "clean_documents")
+        clean = left.where(F.size(_searched(F.col(text), block)["matches"]) == 0)
+    return clean

@@ -74,7 +74,7 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words are benchmark passages, and of how many items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = contamination.find_matches(docs, read_table(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
+    items = F.array_sort(F.array_distinct("item_ids"))
     return found.select(
         "doc_id", "n_words", contamination.words_hit(F.col("matches")).alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
