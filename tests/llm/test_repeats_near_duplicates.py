@@ -54,6 +54,13 @@ def test_texts_with_null_ids_keep_all_bytes(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_rows_with_one_id_keep_their_own_text(spark):
+    passage, unique = "a passage of an earlier document " * 3, "".join(map(chr, range(32, 127)))
+    docs = spark.createDataFrame([(1, passage), (2, passage), (2, unique), (2, "x" * 20), (2, None)], "doc_id long, text string")
+    found = sorted(bytes(r["kept"]).decode() for r in repeats.remove_repeats(docs).where("doc_id = 2").collect())
+    assert found == ["", "", unique, "x" * 20]
+
+
 def components(rows, words: int, threshold: float) -> dict[int, int]:
     sets = {}
     for doc, text in rows:

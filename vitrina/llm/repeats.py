@@ -18,13 +18,14 @@ one piece for each batch. The number of buckets grows with the text, so that a b
 Pieces and texts travel compressed. Marked ranges are joined back to the texts by id.
 
 Odd input: null and empty texts, and texts shorter than `LENGTH`, keep all bytes; rows with a null id
-are left as they are; rows that share an id count as one document, and the ranges found in any of them
-are removed from each; repeats within one document stay; very long texts are handled whole.
+are left as they are; rows that share an id count as one document, and each loses only what its own text
+repeats; repeats within one document stay; very long texts are handled whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -93,6 +94,12 @@ def _identity(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return np.fromiter((xxh3_64_intdigest(text[begin:end]) for begin, end in places), np.uint64, len(starts))
 
 
+def _checksums(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A checksum of each range's bytes, which tells rows with the same id apart."""
+    text, places = memoryview(data), zip(starts.tolist(), (starts + sizes).tolist())
+    return np.fromiter((crc32(text[begin:end]) for begin, end in places), np.int64, len(starts))
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The pieces' bytes, one after the other."""
     shift = starts - (np.cumsum(sizes) - sizes)
@@ -192,13 +199,15 @@ def search(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> tuple[np.nd
 
 
 def marked(batch: pd.DataFrame) -> pd.DataFrame:
-    """Ranges ``(doc_id, start, end)`` that a bucket marks."""
+    """Ranges ``(doc_id, start, end)`` that a bucket marks, each with the checksum of its bytes."""
     press, found, shares = ZstdDecompressor(), [], [[] for _ in range(SHARES)]
     for row in batch.itertuples(index=False):
         own = {name: np.frombuffer(press.decompress(getattr(row, name)), kind) for name, kind in PARTS.items()}
         text, sizes, docs, starts = own["text"], own["sizes"].astype(np.int64), np.cumsum(own["docs"]), own["starts"].astype(np.int64)
         # Copies of a piece in later documents of the same block are marked whole.
-        found.append((own["copy_docs"], own["copy_starts"].astype(np.int64), sizes[own["copies"]]))
+        repeated, copy = np.unique(own["copies"], return_inverse=True)
+        checks = _checksums(text, (np.cumsum(sizes) - sizes)[repeated], sizes[repeated])[copy]
+        found.append((own["copy_docs"], own["copy_starts"].astype(np.int64), sizes[own["copies"]], checks))
         piece = np.append(0, np.cumsum(own["shares"]))
         byte = np.append(0, np.cumsum(sizes))[piece]
         for k, kept in enumerate(shares):
@@ -208,10 +217,12 @@ def marked(batch: pd.DataFrame) -> pd.DataFrame:
         text, sizes, docs, starts = (np.concatenate(x) for x in zip(*kept))
         if len(sizes):
             piece, start, size = search(text, sizes, docs)
-            found.append((docs[piece], starts[piece] + start, size))
+            checks = _checksums(text, (np.cumsum(sizes) - sizes)[piece] + start, size)
+            found.append((docs[piece], starts[piece] + start, size, checks))
         kept.clear()
-    doc, start, size = (np.concatenate(x) for x in zip(*found))
-    return pd.DataFrame({"doc_id": doc, "start": start.astype(np.int32), "end": (start + size).astype(np.int32)})
+    doc, start, size, check = (np.concatenate(x) for x in zip(*found))
+    return pd.DataFrame({"doc_id": doc, "start": start.astype(np.int32), "end": (start + size).astype(np.int32),
+                         "bytes": check.astype(np.uint32).view(np.int32)})
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -223,7 +234,7 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``(doc_id, starts, ends)`` in bytes for the documents ``(doc_id long, text binary)`` with repeats."""
+    """``(doc_id, starts, ends, checks)`` in bytes for the documents ``(doc_id long, text binary)`` with repeats."""
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first()["n"]
     buckets = 1 + total // BUCKET_BYTES
 
@@ -237,8 +248,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     sent = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(
         send, "bucket long, " + ", ".join(f"{name} binary" for name in PARTS))
-    found = sent.repartition(min(buckets, 100_000), "bucket").groupBy("bucket").applyInPandas(marked, "doc_id long, start int, end int")
-    return found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    found = sent.repartition(min(buckets, 100_000), "bucket").groupBy("bucket").applyInPandas(marked, "doc_id long, start int, end int, bytes int")
+    ranges = F.collect_list(F.struct("start", "end", "bytes"))
+    return found.groupBy("doc_id").agg(ranges.alias("r")).select(
+        "doc_id", F.col("r.start").alias("starts"), F.col("r.end").alias("ends"), F.col("r.bytes").alias("checks"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,11 +265,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return texts.map(ZstdCompressor(level=3).compress)
 
     @F.pandas_udf("struct<kept: binary, spans: array<struct<start: bigint, end: bigint>>>")
-    def remove(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, starts: pd.Series, ends: pd.Series, checks: pd.Series) -> pd.DataFrame:
         press, rows = ZstdDecompressor(), []
-        for packed, begin, end in zip(texts, starts, ends):
-            value = press.decompress(packed)
-            spans = merged(begin, np.minimum(end, len(value))) if begin is not None else []
+        for packed, begin, end, check in zip(texts, starts, ends, checks):
+            value, spans = press.decompress(packed), []
+            if begin is not None:
+                own = _checksums(np.frombuffer(value, np.uint8), begin, end - begin) == check.view(np.uint32)
+                spans = merged(begin[own], end[own])
             kept, done = [], 0
             for a, b in spans:
                 kept.append(value[done:a])
@@ -265,5 +280,5 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return pd.DataFrame(rows, columns=["kept", "spans"])
 
     packed = own.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), pack("text").alias("text"))
-    joined = packed.join(ranges, "doc_id", "left").withColumn("r", remove("text", "starts", "ends"))
+    joined = packed.join(ranges, "doc_id", "left").withColumn("r", remove("text", "starts", "ends", "checks"))
     return joined.select("doc_id", "n_bytes", "r.kept", "r.spans")
