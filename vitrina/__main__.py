@@ -26,7 +26,8 @@ JOB_MODULES = [
     "vitrina.plans.discovery", "vitrina.plans.ingest", "vitrina.plans.silver", "vitrina.plans.gold",
     "vitrina.plans.profile", "vitrina.plans.catalog", "vitrina.plans.reviews", "vitrina.plans.monitoring",
     "vitrina.plans.upsert", "vitrina.plans.models", "vitrina.plans.history", "vitrina.plans.fields",
-    "vitrina.plans.capture_run", "vitrina.plans.payload_files", "vitrina.streaming.captures",
+    "vitrina.plans.capture_run", "vitrina.plans.payload_files", "vitrina.plans.gold_products",
+    "vitrina.plans.coverage", "vitrina.plans.review_stars", "vitrina.streaming.captures",
 ]
 
 

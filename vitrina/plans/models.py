@@ -1,9 +1,9 @@
 """Learning jobs on the gold features and on review texts, with Spark ML (trained on the cluster).
 
 ``price_model`` predicts ``log10(price)`` from catalog, producer, store, sales, warranty and review
-features. Categorical columns are indexed and one-hot encoded, numeric ones get a missing flag, and a
-ridge-regularised linear regression in log space learns the effects: with one-hot breadcrumb levels
-it amounts to shrunken per-category price levels. Products with ``product_id % 5 == 0`` are held out.
+features. Categorical values are hashed into indicator features, so that no list of values has to be
+gathered, numeric ones get a missing flag, and a ridge-regularised linear regression in log space learns
+the effects: with breadcrumb levels it amounts to shrunken per-category price levels. Products with ``product_id % 5 == 0`` are held out.
 
 ``review_rating_model`` predicts a review's stars from its text, pros and cons with hashed term
 frequencies weighted by IDF and a multinomial logistic regression; reviews are held out by a hash of
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ CATEGORICAL = ["breadcrumb_section", "breadcrumb_category", "breadcrumb_subcateg
                "producer_id"]
 NUMERIC = ["sales", "rating", "review_count", "avg_rating", "recommendation_rate", "complaint_rate"]
 HOLDOUT_MOD = 5
+#: Few enough for the regression to be solved in one pass over the data; values that share a feature share its effect.
+CATEGORY_FEATURES = 1 << 11
 
 
 def price_features(gold: DataFrame) -> DataFrame:
@@ -42,15 +44,12 @@ def price_features(gold: DataFrame) -> DataFrame:
 
 
 def price_pipeline(reg_param: float = 0.01, elastic_net: float = 0.0) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"{c}_txt", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    inputs = ([f"{c}_vec" for c in CATEGORICAL] + [f"{c}_val" for c in NUMERIC]
-              + [f"{c}_missing" for c in NUMERIC] + ["in_stock_val"])
+    hasher = FeatureHasher(inputCols=[f"{c}_txt" for c in CATEGORICAL], outputCol="categories", numFeatures=CATEGORY_FEATURES)
+    inputs = ["categories", *[f"{c}_val" for c in NUMERIC], *[f"{c}_missing" for c in NUMERIC], "in_stock_val"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                                   elasticNetParam=elastic_net, standardization=False, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, regression])
+    return Pipeline(stages=[hasher, assembler, regression])
 
 
 def price_model(gold_latest: DataFrame) -> DataFrame:
