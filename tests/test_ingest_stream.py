@@ -87,6 +87,16 @@ def test_stream_window_counts_match_batch(spark, sf001):
         (r.window.start, r.endpoint, r.captures) for r in want.collect())
 
 
+def test_stored_captures_are_streamed_from_a_file_or_a_folder(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables.captured_responses(spark, sf001).repartition(3).write.parquet(f"{folder}/captured_responses.parquet")
+    tables.bronze(spark, sf001).write.parquet(f"{folder}/bronze_raw_responses.parquet")
+    for job in (stream.capture_window_counts_job, stream.stream_product_upsert_job):
+        want = sorted(map(tuple, job(spark, sf001).collect()), key=str)
+        assert want and sorted(map(tuple, job(spark, folder).collect()), key=str) == want
+    assert stream.ingest_capture_stream_job(spark, folder).count() == stream.ingest_capture_stream_job(spark, sf001).count() > 0
+
+
 def test_stream_upsert_equals_batch_merge(spark, sf001):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _split_captures(spark, sf001, f"{run}/src")

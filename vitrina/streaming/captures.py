@@ -29,7 +29,7 @@ from vitrina.plans.ingest import BRONZE_PARTITIONS, CAPTURE_BATCH_ID, captures_t
 from vitrina.session import snapshot_path
 from vitrina.sources import schemas, tables
 
-CAPTURE_FILE = "captured_responses.parquet"
+CAPTURE_TABLE = "captured_responses"
 
 
 def read_capture_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -41,6 +41,15 @@ def read_capture_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     return reader.parquet(folder)
 
 
+def read_stored_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored capture table of ``data_dir``, be it one file or a folder of files.
+
+    A stream takes a plain path for a folder, so the name is given as a pattern that only it matches.
+    """
+    folder, name = tables.table_path(data_dir, CAPTURE_TABLE).rsplit("/", 1)
+    return spark.readStream.schema(schemas.CAPTURED_RESPONSES).parquet(f"{folder}/{{{name}}}")
+
+
 def capture_digest() -> Column:
     """SHA-256 of every captured column; equal digests mean identical captures.
 
@@ -123,15 +132,14 @@ def seed_current_products(bronze: DataFrame, target: str) -> None:
 def ingest_capture_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the capture table into a fresh bronze dataset and return the final rows."""
     run = snapshot_path(spark, "capture_stream_ingest")
-    query = start_capture_ingest(read_capture_stream(spark, data_dir, CAPTURE_FILE), f"{run}/bronze", f"{run}/checkpoint")
+    query = start_capture_ingest(read_stored_captures(spark, data_dir), f"{run}/bronze", f"{run}/checkpoint")
     query.awaitTermination()
     return read_bronze_dataset(spark, f"{run}/bronze")
 
 
 def capture_window_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = snapshot_path(spark, "capture_window_counts")
-    query = start_capture_window_counts(read_capture_stream(spark, data_dir, CAPTURE_FILE), f"{run}/counts",
-                                        f"{run}/checkpoint")
+    query = start_capture_window_counts(read_stored_captures(spark, data_dir), f"{run}/counts", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/counts")
 
@@ -140,6 +148,6 @@ def stream_product_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = snapshot_path(spark, "stream_product_upsert")
     target = f"{run}/current_products"
     seed_current_products(tables.bronze(spark, data_dir), target)
-    query = start_product_upsert(read_capture_stream(spark, data_dir, CAPTURE_FILE), target, f"{run}/checkpoint")
+    query = start_product_upsert(read_stored_captures(spark, data_dir), target, f"{run}/checkpoint")
     query.awaitTermination()
     return upsert.current_view(upsert.read_epoch(spark, target))
