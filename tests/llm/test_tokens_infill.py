@@ -55,6 +55,16 @@ def test_forgetting_states_changes_no_count(tokenizer, monkeypatch):
     assert [small.count(text) for _ in range(3)] == [token_counts.transducer(tokenizer).count(text)] * 3
 
 
+def test_words_that_keep_coming_are_read_once(tokenizer, monkeypatch):
+    read, texts = token_counts.read, []
+    monkeypatch.setattr(token_counts, "REMEMBERED", 5)
+    monkeypatch.setattr(token_counts, "read", lambda state, text: texts.append(text) or read(state, text))
+    small = token_counts.Transducer(tokenizer)
+    for n in range(20):
+        small.count(f" often rare{n} ")
+    assert texts.count("often ") == 1 and texts.count("rare7 ") == 1
+
+
 def test_texts_are_cut_at_lines_and_restored(spark, odd):
     made = [(-1, None), (-2, ""), (-3, "\n\n\r\n"), (-4, "a <S> b"), (-5, "x\ny" * 9), (-5, "x\ny" * 9), (None, "a\nb"), (-6, "\U0001f602\n" * 50)]
     docs = spark.createDataFrame(made, "doc_id long, text string").unionByName(spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text"))

@@ -10,7 +10,7 @@ could still cover, and, for each place in it where such a token could start, the
 and the count up to there. Two tokens may stand side by side exactly if no merge across their seam comes
 before the merges that built them, so the last token at each place follows from the earlier ones. States
 and transitions are built when first needed, as regular-expression engines do, and dropped when there are
-too many.
+too many. The counts of whole words are remembered apart from them: words that keep coming stay.
 
 Texts are read in pieces of bounded length. White space leads every state to the start, so a piece's
 effect on all states is small: the characters up to its first white space, the tokens after it, and the
@@ -35,8 +35,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE = 1 << 16
-#: States and words remembered in one Python worker.
-REMEMBERED = 500_000
+#: States remembered in one Python worker, and half the words.
+REMEMBERED = 250_000
 SPACE = re.compile("[ \t-\r\x85\xa0  -     　]+")
 KINDS = {"L": "letter", "N": "number"}
 #: How the tokenizer splits texts into words: these endings, runs of letters, single digits, runs of other characters.
@@ -134,15 +134,25 @@ def read(state: State, text: str) -> tuple[State, int]:
 
 
 class Runs(dict):
-    """Tokens of texts without white space; remembered, since most words come again."""
+    """Tokens of texts without white space; remembered, since most words come again.
+
+    Words are first looked up among the earlier ones, so that `age` drops only those not met since the last time.
+    """
 
     def __init__(self, start: State) -> None:
-        self.start = start
+        self.start, self.earlier = start, {}
 
     def __missing__(self, text: str) -> int:
-        tokens = self[text] = read(self.start, text + " ")[1]
+        tokens = self.earlier.get(text)
+        if tokens is None:
+            tokens = read(self.start, text + " ")[1]
+        self[text] = tokens
         return tokens
 
+    def age(self) -> None:
+        self.earlier = dict(self)
+        self.clear()
+
 
 class StateMap(NamedTuple):
     """What reading a piece of text does to any state.
@@ -166,13 +176,15 @@ class Transducer:
         self.merges, self.letters = Merges(spec["model"]["merges"]), byte_letters()
         special = [re.escape(token["content"]) for token in spec["added_tokens"]]
         self.special = re.compile("|".join(special) or r"(?!)")
-        self.forget()
-
-    def forget(self) -> None:
         self.states: dict[tuple, State] = {}
         self.start = self.state("start", Word(), "")
         self.runs = Runs(self.start)
-        gc.collect()  # states refer to each other
+
+    def forget(self) -> None:
+        """Drop all states but the start."""
+        for state in self.states.values():
+            state.clear()  # states refer to each other, which would keep them in memory
+        self.states = {("start", Word(), ""): self.start}
 
     def state(self, kind: str, word: Word, last: str) -> State:
         key = kind, word, last
@@ -185,19 +197,21 @@ class Transducer:
 
     def last_token(self, word: Word, letter: str) -> tuple[str, int]:
         """The last token of the word with one more byte, and by how much the token count grows."""
-        end = word.end + letter
-        for start in range(len(end) - 1, -1, -1):  # exactly one token fits
-            token, place = end[start:], word.places[start]
-            if place and token in self.merges.tokens and (place[0] is None or self.merges.apart(place[0], token)):
+        end, tokens, apart = word.end + letter, self.merges.tokens, self.merges.apart
+        for start, place in enumerate(word.places):  # exactly one token fits
+            if place and (token := end[start:]) in tokens and (place[0] is None or apart(place[0], token)):
                 return token, place[1] + 1
         raise AssertionError(f"no token ends {end!r}")
 
     def push(self, word: Word, letter: str) -> tuple[Word, int]:
         token, grown = self.last_token(word, letter)
-        end, places, begun = word.end + letter, [*word.places, (token, grown)], self.merges.begun
-        while end not in begun:
-            end, places = end[1:], places[1:]
-        return Word(end, tuple([p and (p[0], p[1] - grown) if end[k:] in begun else None for k, p in enumerate(places)])), grown
+        end, places, begun = word.end + letter, [], self.merges.begun
+        for start, place in enumerate((*word.places, (token, grown))):
+            if end[start:] in begun:
+                places.append(place and (place[0], place[1] - grown))
+            elif places:
+                places.append(None)
+        return Word(end[len(end) + 1 - len(places):], tuple(places)), grown
 
     def extend(self, kind: str, word: Word, last: str, text: str) -> tuple[State, int]:
         emitted = 0
@@ -256,8 +270,10 @@ class Transducer:
 
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
-        if len(self.states) + len(self.runs) > REMEMBERED:
+        if len(self.states) > REMEMBERED:
             self.forget()
+        if len(self.runs) > REMEMBERED:
+            self.runs.age()
         parts = self.special.split(text)
         tokens = len(parts) - 1
         for part in parts:
