@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import xml.etree.ElementTree as ET
 from datetime import datetime
@@ -135,10 +136,8 @@ def brute_force_url_id(url: str):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_resolve_diff_and_discover_match_brute_force(spark, folder):
-    from conftest import data_root
-
-    data_dir = f"{data_root()}/{folder}"
+def test_resolve_diff_and_discover_match_brute_force(spark, folder, sf001):
+    data_dir = f"{os.path.dirname(sf001)}/{folder}"
     docs = tables.sitemap_docs(spark, data_dir)
     queue = tables.url_queue(spark, data_dir)
     pages = brute_force_pages(docs.collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import assert_same, duck
@@ -81,9 +83,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
-    from conftest import data_root
-
-    data_dir = f"{data_root()}/{folder}"
+def test_matches_reference_sql(spark, name, folder, sf001):
+    data_dir = f"{os.path.dirname(sf001)}/{folder}"
     job, sql = CASES[name]
     assert_same(job(spark, data_dir), duck(data_dir), sql)
