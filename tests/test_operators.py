@@ -22,6 +22,7 @@ from vitrina.operators import (
     value_summary,
     with_global_position,
 )
+from vitrina.operators import basic
 from vitrina.plans.catalog import price_change_events
 from vitrina.sources import schemas
 
@@ -180,3 +181,11 @@ def test_long_chains_need_few_rounds(spark, monkeypatch, shuffled):
     found = connected_components(spark.createDataFrame([*links, (7000, 7000)], "node int, link int"), "node", "link")
     assert {(r["node"], r["component"]) for r in found.collect()} == {(n, 0) for n in [*names, 6000]} | {(7000, 7000)}
     assert len(rounds) <= 12
+
+
+def test_keys_repeated_on_both_sides_are_joined_in_parts(spark):
+    left = spark.range(1000).selectExpr("CASE WHEN id < 900 THEN 1 WHEN id < 990 THEN id END AS k", "id % 7 AS a")
+    right = spark.range(60).selectExpr("IF(id < 50, 1, 900 + id) AS k", "id AS b")
+    pairs = basic.left_enrich_repeated(left, right, "k", rows=50)
+    assert sorted(map(tuple, pairs.collect()), key=str) == sorted(map(tuple, basic.left_enrich(left, right, "k").collect()), key=str)
+    assert pairs.where("k = 1").select(F.spark_partition_id()).distinct().count() > 3
